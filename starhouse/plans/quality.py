@@ -164,7 +164,12 @@ def battery(now_col: Column) -> list[Check]:
     ]
 
 
-CHECK_NAMES = [c.name for c in battery(F.lit(None))]
+CHECK_NAMES = [
+    "row_count_reconciliation_student", "row_count_reconciliation_donor",
+    "row_count_reconciliation_employee", "row_count_reconciliation_donation",
+    "null_check_donation_amount", "null_check_donor_email", "duplicate_donation_id_source",
+    "orphaned_donation_donor_fk", "orphaned_staff_hours_employee_fk", "donation_amount_outliers",
+    "student_age_range_check", "staff_hours_range_check", "staging_freshness_student"]
 
 
 def _now_col(now: dt.datetime) -> Column:

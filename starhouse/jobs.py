@@ -364,3 +364,97 @@ def write_risk_scores(spark, folder, run_id: str = "stand-in-run",
     features = feats.student_risk_features(warehouse(spark, folder))
     scored = features.select("student_id", mdl.stand_in_probability().alias("probability"))
     return mdl.score_rows(scored, run_id, algorithm, now)
+
+
+# Operations -------------------------------------------------------------------------
+def validate_warehouse(spark, folder):
+    from starhouse.plans.validation import validate_warehouse as check
+    return check(warehouse(spark, folder))
+
+
+def defect_profile(spark, folder):
+    from starhouse.plans.defects import defect_profile as profile
+    return profile(feeds(spark, folder))
+
+
+def apply_program_lookup(spark, folder):
+    """The lookup applied to the code-only program dimension, with a changed flag."""
+    from starhouse.plans import dimensions as dims
+    from starhouse.plans.batches import tag_batches
+    f = feeds(spark, folder)
+    tagged = tag_batches(f)
+    codes_only = dims.load_dim_program(None, tagged.student, None).checkpoint(eager=True)
+    first = codes_only.filter(F.col("program_key") != -1).agg(F.min("first_batch")).first()[0]
+    named = dims.apply_program_lookup(codes_only, f.course_lookup, first or "")
+    before = codes_only.select("program_key", F.col("program_name").alias("_n0"),
+                               F.col("program_area").alias("_a0"))
+    out = named.join(before, "program_key", "left").select(
+        "program_code", "program_name", "program_area",
+        (~F.col("program_name").eqNullSafe(F.col("_n0"))
+         | ~F.col("program_area").eqNullSafe(F.col("_a0"))).alias("changed"))
+    return out.orderBy("program_name", "program_code")
+
+
+def load_staging_batch(spark, folder, batch_id: str | None = None, root: str | None = None):
+    from starhouse.session import new_output_dir
+    from starhouse.sources.staging import load_staging_batch as stage
+    f = feeds(spark, folder)
+    batch_id = batch_id or batch_id_of_newest_run(f)
+    return stage(spark, f, batch_id, root or new_output_dir(spark, "staging")).steps
+
+
+def batch_id_of_newest_run(f: Feeds) -> str:
+    from starhouse.plans.batches import run_orders
+    return run_orders(f)[-1][1]
+
+
+def warehouse_refresh(spark, folder, root: str | None = None, now: dt.datetime = DEFAULT_NOW):
+    """Refresh the newest run on top of the published state of every earlier run."""
+    from starhouse.plans import refresh as rf
+    from starhouse.plans.batches import run_orders
+    from starhouse.session import new_output_dir
+    f = feeds(spark, folder)
+    root = root or new_output_dir(spark, "warehouse")
+    runs = run_orders(f)
+    if len(runs) > 1:
+        rf.publish_warehouse(load_warehouse(spark, f, through=runs[-2][0]), root, runs[-2][1])
+    return rf.warehouse_refresh(spark, f, runs[-1][1], root, now)
+
+
+def replay_feed_batches(spark, folder):
+    from starhouse.plans.replay import replay_feed_batches as replay
+    return replay(spark, feeds(spark, folder))
+
+
+def resume_after_failed_batch(spark, folder, root: str | None = None):
+    """Stop the newest run's refresh part-way through publishing, rerun it, and compare
+    the published tables with one clean load of every run. (Runs that lack one of the
+    five feeds cannot be staged, so the drill stops on the newest run.)"""
+    from starhouse.plans import refresh as rf
+    from starhouse.plans.batches import run_orders
+    from starhouse.session import new_output_dir
+    f = feeds(spark, folder)
+    runs = run_orders(f)
+    return rf.resume_after_failed_batch(spark, f, root or new_output_dir(spark, "resume"),
+                                        runs, stop_at=len(runs) - 1)
+
+
+def export_donor_summary_csv(spark, folder, as_of: dt.date = DEFAULT_AS_OF,
+                             path: str | None = None):
+    """Write the donor giving summary as a CSV folder and return what the files hold."""
+    from starhouse.session import new_output_dir
+    from starhouse.sources.export import export_csv, read_exported_csv
+    summary = rpt.donor_giving_summary(warehouse(spark, folder), as_of)
+    path = path or new_output_dir(spark, "export") + "/donor_giving_summary"
+    export_csv(summary, path)
+    return read_exported_csv(spark, path, summary.columns)
+
+
+def train_and_score_risk(spark, folder, run_id: str | None = None,
+                         now: dt.datetime = DEFAULT_NOW, root: str | None = None):
+    """The whole model job; returns the scores it appended to the score history."""
+    from starhouse.plans.risk_job import train_and_score
+    from starhouse.session import new_output_dir
+    run = train_and_score(spark, warehouse(spark, folder), run_id or str(uuid.uuid4()), now,
+                          root or new_output_dir(spark, "risk"), candidates(spark, folder))
+    return run.scores

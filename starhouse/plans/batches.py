@@ -30,18 +30,27 @@ def order_text(started_at, batch_id):
 
 
 def tag_batches(feeds: Feeds, runs: DataFrame | None = None,
-                through: str | None = None) -> Feeds:
-    """Add ``batch_order`` to every feed row; keep only runs up to ``through`` if given.
+                through: str | None = None, after: str | None = None) -> Feeds:
+    """Add ``batch_order`` to every feed row; keep only runs after ``after`` and up to
+    ``through`` when given.
 
     The run table has one row per load run, so it is broadcast.
     """
     runs = runs if runs is not None else run_starts(feeds)
     if through is not None:
         runs = runs.filter(F.col(BATCH_ORDER) <= F.lit(through))
+    if after is not None:
+        runs = runs.filter(F.col(BATCH_ORDER) > F.lit(after))
     small = F.broadcast(runs.select("load_batch_id", BATCH_ORDER))
     return feeds.map(lambda _, df: df.join(small, "load_batch_id", "inner"))
 
 
+def run_orders(feeds: Feeds) -> list[tuple[str, str]]:
+    """(batch_order, load_batch_id) of every load run, oldest first: one row per run."""
+    rows = run_starts(feeds).select(BATCH_ORDER, "load_batch_id").collect()
+    return sorted((r[0], r[1]) for r in rows)
+
+
 def batch_order_of(feeds: Feeds, batch_id: str | None = None) -> str:
     """The ``batch_order`` of a run (default: the newest). Reads one row per run."""
     runs = run_starts(feeds)

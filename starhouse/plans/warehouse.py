@@ -62,13 +62,15 @@ class Warehouse:
 
 
 def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None = None,
-                   through: str | None = None, checkpoint: bool = True) -> Warehouse:
-    """Apply tagged feed rows (all runs up to ``through``) to ``current``.
+                   through: str | None = None, after: str | None = None,
+                   checkpoint: bool = True) -> Warehouse:
+    """Apply the feed rows of the runs after ``after`` and up to ``through`` (default:
+    all runs) to ``current``.
 
     Dimensions load before facts, as within one run; each dimension is materialised
     before the facts resolve against it, so every plan stays short.
     """
-    tagged = tag_batches(feeds, run_starts(feeds), through)
+    tagged = tag_batches(feeds, run_starts(feeds), through, after)
     cur = current.tables() if current is not None else {}
 
     def keep(df: DataFrame) -> DataFrame:

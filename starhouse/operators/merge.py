@@ -97,7 +97,10 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
     cur = current.select(*cols, *([surrogate] if surrogate else []))
     new = changes.select(*cols).withColumn("_in", F.lit(True))
     joined = cur.alias("c").join(new.alias("n"), list(keys), "full_outer")
-    picked = [F.when(F.col("n._in"), F.col(f"n.{v}")).otherwise(F.col(f"c.{v}")).alias(v)
+    # The newer batch wins, so a batch that arrives late cannot undo a later one.
+    take_new = F.col("n._in") & (F.col(f"c.{BATCH_ORDER}").isNull()
+                                 | (F.col(f"n.{BATCH_ORDER}") >= F.col(f"c.{BATCH_ORDER}")))
+    picked = [F.when(take_new, F.col(f"n.{v}")).otherwise(F.col(f"c.{v}")).alias(v)
               for v in (*values, BATCH_ORDER)]
     merged = joined.select(
         *keys, *picked,

@@ -31,6 +31,7 @@ DEFAULT_NOW = qc.DEFAULT_NOW
 
 _warehouses: dict = {}
 _candidates: dict = {}
+_feeds: dict = {}
 
 
 def _session_key(spark: SparkSession, folder: str, *extra) -> tuple:
@@ -38,8 +39,12 @@ def _session_key(spark: SparkSession, folder: str, *extra) -> tuple:
 
 
 def feeds(spark: SparkSession, folder: str) -> Feeds:
-    apply_job_settings(spark)
-    return Feeds.read(spark, folder)
+    """The folder's feeds, read once per session (the reads are lazy plans)."""
+    key = _session_key(spark, folder)
+    if key not in _feeds:
+        apply_job_settings(spark)
+        _feeds[key] = Feeds.read(spark, folder)
+    return _feeds[key]
 
 
 def warehouse(spark: SparkSession, folder: str, batch_id: str | None = None) -> Warehouse:
@@ -384,8 +389,7 @@ def apply_program_lookup(spark, folder):
     f = feeds(spark, folder)
     tagged = tag_batches(f)
     codes_only = dims.load_dim_program(None, tagged.student, None).checkpoint(eager=True)
-    first = codes_only.filter(F.col("program_key") != -1).agg(F.min("first_batch")).first()[0]
-    named = dims.apply_program_lookup(codes_only, f.course_lookup, first or "")
+    named = dims.apply_program_lookup(codes_only, f.course_lookup)
     before = codes_only.select("program_key", F.col("program_name").alias("_n0"),
                                F.col("program_area").alias("_a0"))
     out = named.join(before, "program_key", "left").select(

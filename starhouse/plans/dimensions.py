@@ -60,7 +60,9 @@ def load_dim_donor(current: DataFrame | None, donor_feed: DataFrame
     accepted, rejections = reject_repeated_keys(rows, ["donor_id"], "dim_donor")
     changes = latest_per_key(accepted, ["donor_id"], DONOR_VALUES)
     table = upsert(current, changes, ["donor_id"], DONOR_VALUES, "donor_key")
-    return with_member(table, UNKNOWN_DONOR, "donor_key"), rejections
+    if current is None:
+        table = with_member(table, UNKNOWN_DONOR, "donor_key")
+    return table, rejections
 
 
 def load_dim_department(current: DataFrame | None, employee_feed: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def load_dim_department(current: DataFrame | None, employee_feed: DataFrame) ->
              .agg(F.min(BATCH_ORDER).alias(FIRST_BATCH)))
     table = insert_missing(current, names, ["department_name"], "department_key")
     table = table.select("department_key", "department_name", FIRST_BATCH)
-    return with_member(table, UNKNOWN_DEPARTMENT, "department_key")
+    if current is None:
+        table = with_member(table, UNKNOWN_DEPARTMENT, "department_key")
+    return table
 
 
 def load_dim_employee(current: DataFrame | None, employee_feed: DataFrame,
@@ -95,30 +99,33 @@ def load_dim_employee(current: DataFrame | None, employee_feed: DataFrame,
         "department_key", F.coalesce(F.col("department_key"), F.lit(-1).cast("bigint"))
     ).drop("_dept", "_dept_first")
     table = upsert(current, changes, ["employee_id"], EMPLOYEE_VALUES, "employee_key")
-    return with_member(table, UNKNOWN_EMPLOYEE, "employee_key"), rejections
+    if current is None:
+        table = with_member(table, UNKNOWN_EMPLOYEE, "employee_key")
+    return table, rejections
 
 
 def load_dim_program(current: DataFrame | None, student_feed: DataFrame,
                      course_lookup: DataFrame | None = None) -> DataFrame:
-    """Insert distinct non-blank course texts as programs, then apply the course lookup."""
+    """Insert distinct non-blank course texts as programs, then apply the course lookup.
+
+    Lookup rows are reference data that exist before any run, so codes that only the
+    lookup knows are inserted as present from the start.
+    """
     codes = (student_feed.filter(present("course"))
              .groupBy(F.col("course").alias("program_code"))
              .agg(F.min(BATCH_ORDER).alias(FIRST_BATCH))
              .withColumn("_source", F.lit(0)))
-    if current is not None:
-        current = current.filter(F.col("program_key") != -1)
-        current = current.withColumn("_source", F.lit(0)) if "_source" not in current.columns \
-            else current
-    table = insert_missing(current, codes, ["program_code"], "program_key",
+    members = current.filter(F.col("program_key") != -1) if current is not None else None
+    table = insert_missing(members, codes, ["program_code"], "program_key",
                            order=[FIRST_BATCH, "_source", "program_code"])
-    table = table.withColumns({
-        "program_name": F.coalesce(F.col("program_name"), F.col("program_code"))
-        if "program_name" in table.columns else F.col("program_code"),
-        "program_area": F.col("program_area") if "program_area" in table.columns
-        else F.lit(None).cast("string")})
+    if "program_name" not in table.columns:
+        table = table.withColumns({"program_name": F.col("program_code"),
+                                   "program_area": F.lit(None).cast("string")})
+    else:
+        table = table.withColumn("program_name",
+                                 F.coalesce(F.col("program_name"), F.col("program_code")))
     if course_lookup is not None:
-        first_run = codes.agg(F.min(FIRST_BATCH)).first()[0] or ""
-        table = apply_program_lookup(table, course_lookup, first_run)
+        table = apply_program_lookup(table, course_lookup)
     table = table.select("program_key", "program_code", "program_name", "program_area",
                          FIRST_BATCH, "_source")
     return with_member(table, {**UNKNOWN_PROGRAM, "_source": 0}, "program_key")
@@ -168,4 +175,6 @@ def load_dim_student(current: DataFrame | None, student_feed: DataFrame
     accepted, rejections = reject_repeated_keys(rows, ["student_id"], "dim_student")
     changes = latest_per_key(accepted, ["student_id"], STUDENT_VALUES)
     table = upsert(current, changes, ["student_id"], STUDENT_VALUES, "student_key")
-    return with_member(table, UNKNOWN_STUDENT, "student_key"), rejections
+    if current is None:
+        table = with_member(table, UNKNOWN_STUDENT, "student_key")
+    return table, rejections

@@ -105,7 +105,7 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None
         dim_employee=dim_employee, dim_program=dim_program, dim_student=dim_student,
         fact_student_term=keep(term), fact_student_outcome=keep(outcome),
         fact_donation=keep(donation), fact_staff_hours=keep(hours),
-        rejections=keep(rejected))
+        rejections=rejected)
 
 
 def known_members(df: DataFrame, surrogate: str) -> DataFrame:

@@ -126,8 +126,7 @@ dim_program AS (
            l.program_area, p.first_batch, p.src
     FROM program_codes p LEFT JOIN course_lookup l ON l.course_code = p.program_code
     UNION ALL
-    SELECT l.course_code, l.program_name, l.program_area,
-           (SELECT COALESCE(min(first_batch), '') FROM program_codes), 1
+    SELECT l.course_code, l.program_name, l.program_area, '', 1
     FROM course_lookup l WHERE l.course_code NOT IN (SELECT program_code FROM program_codes))
   UNION ALL SELECT -1, NULL, 'Unknown', 'Unknown', ''),
 student_rows AS (SELECT * FROM stg_student WHERE {_present('student_id')}),

@@ -15,8 +15,15 @@ def export_csv(df: DataFrame, path: str) -> None:
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
+# Null marker for reading that never occurs in text: with it, an unquoted empty field
+# reads as NULL and a quoted empty field ("") as an empty string.
+NEVER_IN_TEXT = "\u0000"
+
+
 def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an exported folder back with every column as text."""
+    """Read an exported folder back with every column as text, NULLs and empty strings
+    kept apart."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True)
+            .option("nullValue", NEVER_IN_TEXT).csv(path))

@@ -18,6 +18,7 @@ from starhouse.plans import features as feats
 from starhouse.plans import model as mdl
 from starhouse.plans.audit import RunLog, utc_now
 from starhouse.plans.warehouse import Warehouse
+from starhouse.session import path_exists
 
 PIPELINE = "train_and_score_risk_model"
 
@@ -38,10 +39,9 @@ def append_scores(rows: DataFrame, path: str) -> DataFrame:
     if bad:
         raise ScoreValidationError(f"invalid score rows, for example {bad[0]}")
     spark = rows.sparkSession
-    try:
+    top = 0
+    if path_exists(spark, path):
         top = spark.read.parquet(path).agg(F.max("risk_score_key")).first()[0] or 0
-    except Exception:
-        top = 0
     keyed = number_rows(rows, [F.col("student_id")], out="risk_score_key", start=int(top) + 1)
     out = keyed.select(*[f.name for f in mdl.SCORE_HISTORY_SCHEMA.fields])
     out.write.mode("append").parquet(path)

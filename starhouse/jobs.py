@@ -159,6 +159,12 @@ def table_row_counts(spark, folder):
     return rpt.table_row_counts(warehouse(spark, folder))
 
 
+def load_rejections(spark, folder):
+    """Runs refused per table because a key repeated in them (empty when none)."""
+    from starhouse.plans.warehouse import load_rejections as rejections
+    return rejections(warehouse(spark, folder))
+
+
 def unknown_member_counts(spark, folder):
     return rpt.unknown_member_counts(warehouse(spark, folder))
 

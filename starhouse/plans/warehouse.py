@@ -111,3 +111,14 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None
 def known_members(df: DataFrame, surrogate: str) -> DataFrame:
     """A dimension without its Unknown member."""
     return df.filter(F.col(surrogate) != -1)
+
+
+def load_rejections(wh: Warehouse) -> DataFrame:
+    """Runs refused per table because a key repeated in them, with those keys."""
+    order = F.col("batch_order")
+    return wh.rejections.select(
+        "table_name",
+        F.substring_index(order, "#", -1).alias("load_batch_id"),
+        F.to_timestamp(F.substring_index(order, "#", 1), "yyyy-MM-dd'T'HH:mm:ss")
+        .cast("timestamp_ntz").alias("run_started_at"),
+        "key_columns", "key_values", F.col("rows").cast("bigint").alias("rows"))

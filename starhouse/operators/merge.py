@@ -53,13 +53,6 @@ def reject_repeated_keys(rows: DataFrame, keys: Sequence[str], table: str,
     return accepted, Rejections(table, tuple(keys), repeated)
 
 
-def smallest_per_batch(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
-                       order: str = BATCH_ORDER) -> DataFrame:
-    """One row per key and batch: the smallest by the given values, compared in order."""
-    agg = rows.groupBy(*keys, order).agg(F.min(F.struct(*values)).alias("_r"))
-    return agg.select(*keys, order, *[F.col(f"_r.{v}").alias(v) for v in values])
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
                    order: str = BATCH_ORDER) -> DataFrame:
     """One row per key: the values of its newest batch, plus the first batch it was seen.

@@ -10,19 +10,29 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.merge import BATCH_ORDER
 from starhouse.sources.feeds import Feeds
 
 
+BATCH_RANK = "batch_rank"
+
+
 def run_starts(feeds: Feeds) -> DataFrame:
-    """load_batch_id, run_started_at, batch_order: one row per load run (a small table)."""
+    """load_batch_id, run_started_at, batch_order, batch_rank: one row per load run.
+
+    ``batch_rank`` numbers the runs of this table 1, 2, ... in order; it is only
+    meaningful within one load (the table has one row per run, so the window over it
+    is small).
+    """
     stamps = [df.select("load_batch_id", "loaded_at_utc") for _, df in feeds.feed_items()]
     runs = (reduce(DataFrame.unionByName, stamps)
             .groupBy("load_batch_id").agg(F.min("loaded_at_utc").alias("run_started_at")))
-    return runs.withColumn(BATCH_ORDER, order_text(F.col("run_started_at"), F.col("load_batch_id")))
+    runs = runs.withColumn(BATCH_ORDER, order_text(F.col("run_started_at"),
+                                                   F.col("load_batch_id")))
+    return runs.withColumn(BATCH_RANK, F.dense_rank().over(Window.orderBy(BATCH_ORDER)))
 
 
 def order_text(started_at, batch_id):
@@ -41,7 +51,7 @@ def tag_batches(feeds: Feeds, runs: DataFrame | None = None,
         runs = runs.filter(F.col(BATCH_ORDER) <= F.lit(through))
     if after is not None:
         runs = runs.filter(F.col(BATCH_ORDER) > F.lit(after))
-    small = F.broadcast(runs.select("load_batch_id", BATCH_ORDER))
+    small = F.broadcast(runs.select("load_batch_id", BATCH_ORDER, BATCH_RANK))
     return feeds.map(lambda _, df: df.join(small, "load_batch_id", "inner"))
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.parsing import present, safe_date, safe_flag, safe_number
 from starhouse.operators.merge import (
-    BATCH_ORDER, FIRST_BATCH, Rejections, latest_per_key, reject_repeated_keys,
-    smallest_per_batch, upsert)
+    BATCH_ORDER, FIRST_BATCH, Rejections, latest_per_key, reject_repeated_keys, upsert)
 
 CALENDAR_FIRST_YEAR = 2015
 CALENDAR_LAST_YEAR = 2030
@@ -143,12 +142,19 @@ def valid_gifts(donation_feed: DataFrame) -> DataFrame:
 
 def load_fact_donation(current: DataFrame | None, donation_feed: DataFrame,
                        dim_donor: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Drop gifts without an id or a parseable amount, keep one row per id and batch
-    (the smallest by the staged texts), newest batch wins; outliers stay."""
-    gifts = valid_gifts(donation_feed).select("donation_id", *DONATION_TEXT,
-                                              "load_batch_id", BATCH_ORDER)
-    once = smallest_per_batch(gifts, ["donation_id"], [*DONATION_TEXT, "load_batch_id"])
-    latest = latest_per_key(once, ["donation_id"], [*DONATION_TEXT, "load_batch_id"])
+    """Drop gifts without an id or a parseable amount, keep one row per id: the newest
+    run's, and within a run the smallest by the staged texts. Outliers stay.
+
+    Both choices are one aggregate on donation_id (combined map-side): the row with
+    the smallest (minus run rank, staged texts).
+    """
+    gifts = valid_gifts(donation_feed)
+    rank = (F.col("batch_rank") if "batch_rank" in gifts.columns else F.lit(0))
+    pick = F.struct((-rank).alias("_r"), *DONATION_TEXT)
+    latest = gifts.groupBy("donation_id").agg(
+        F.min_by(F.struct(*DONATION_TEXT, "load_batch_id", BATCH_ORDER), pick).alias("_row"),
+        F.min(BATCH_ORDER).alias(FIRST_BATCH))
+    latest = latest.select("donation_id", "_row.*", FIRST_BATCH)
     typed = latest.select(
         "donation_id", "donor_id", safe_date("donation_date").alias("_date"), "campaign",
         "payment_method", safe_flag("is_recurring").alias("is_recurring"),

@@ -44,10 +44,12 @@ class Staging:
 def staging_for(feeds: Feeds, batch_id: str | None = None) -> Staging:
     """Rows of the given run, or of each feed's newest run when no id is given."""
     def pick(df: DataFrame) -> DataFrame:
-        if batch_id is not None:
-            return df.filter(F.col("load_batch_id") == batch_id)
-        newest = df.agg(F.max_by("load_batch_id", "loaded_at_utc").alias("_id"))
-        return df.join(F.broadcast(newest), df["load_batch_id"] == newest["_id"]).drop("_id")
+        # the run id is looked up first (one value), so the filter on it is a literal
+        # that reaches the Parquet scan
+        run = batch_id
+        if run is None:
+            run = df.agg(F.max_by("load_batch_id", "loaded_at_utc")).first()[0]
+        return df.filter(F.col("load_batch_id") == F.lit(run))
     return Staging(pick(feeds.donor), pick(feeds.donation), pick(feeds.employee),
                    pick(feeds.student))
 

@@ -236,12 +236,30 @@ def duplicate_donation_id(spark, folder, batch_id: str | None = None,
     return qc.duplicate_donation_id(staging, log_batch_id or str(uuid.uuid4()))
 
 
+def history_root(spark: SparkSession) -> str:
+    """Where appended history (quality results, scores, run log) is kept by default."""
+    from starhouse.session import checkpoint_root
+    return f"{checkpoint_root(spark)}/starhouse-history"
+
+
 def run_quality_checks(spark, folder, batch_id: str | None = None,
-                       now: dt.datetime = DEFAULT_NOW, fail_on_error: bool = False):
+                       now: dt.datetime = DEFAULT_NOW, fail_on_error: bool = False,
+                       history: str | None = None):
+    """The 13-check battery for a run (default: each feed's newest), appended to the
+    quality history; returns this run's result rows."""
+    from starhouse.plans.refresh import append_check_results
     f = feeds(spark, folder)
     run_id = batch_id or f.student.agg(F.max_by("load_batch_id", "loaded_at_utc")).first()[0]
-    return qc.run_quality_checks(warehouse(spark, folder, batch_id), qc.staging_for(f, batch_id),
-                                 run_id, now, fail_on_error)
+    rows = qc.run_quality_checks(warehouse(spark, folder, batch_id),
+                                 qc.staging_for(f, batch_id), run_id, now)
+    rows = rows.checkpoint(eager=True)
+    append_check_results(rows, f"{history or history_root(spark)}/check_results")
+    if fail_on_error:
+        failed = [r.check_name for r in rows.filter(
+            (F.col("severity") == "Error") & ~F.col("check_passed")).collect()]
+        if failed:
+            raise qc.QualityGateError(f"Error checks failed: {', '.join(failed)}")
+    return rows
 
 
 # History reports --------------------------------------------------------------------
@@ -369,12 +387,21 @@ def score_students(spark, folder):
     return mdl.score_students(candidates(spark, folder), feats.student_risk_features(wh))
 
 
-def write_risk_scores(spark, folder, run_id: str = "stand-in-run",
-                      now: dt.datetime = DEFAULT_NOW, algorithm: str = mdl.LOGISTIC):
-    """Score rows from the stand-in probability, validated before they are returned."""
+def write_risk_scores(spark, folder, run_id: str | None = None,
+                      now: dt.datetime = DEFAULT_NOW, algorithm: str = mdl.LOGISTIC,
+                      history: str | None = None):
+    """Score rows from a stand-in probability per student ((digits of the id) mod 10007
+    / 10007): class and tier first, then the rounded probability; validated and
+    appended to the score history. Returns the stored rows of this run."""
+    from starhouse.plans.risk_job import append_scores
+    run_id = run_id or f"stand-in-{uuid.uuid4()}"
     features = feats.student_risk_features(warehouse(spark, folder))
     scored = features.select("student_id", mdl.stand_in_probability().alias("probability"))
-    return mdl.score_rows(scored, run_id, algorithm, now)
+    rows = mdl.score_rows(scored, run_id, algorithm, now)
+    path = f"{history or history_root(spark)}/score_history"
+    append_scores(rows, path)
+    return spark.read.parquet(path).filter(F.col("model_run_id") == run_id).select(
+        *mdl.SCORE_COLUMNS)
 
 
 # Operations -------------------------------------------------------------------------
@@ -419,16 +446,22 @@ def batch_id_of_newest_run(f: Feeds) -> str:
 
 
 def warehouse_refresh(spark, folder, root: str | None = None, now: dt.datetime = DEFAULT_NOW):
-    """Refresh the newest run on top of the published state of every earlier run."""
+    """Refresh the newest complete run on top of the published state of every earlier
+    run; returns the refresh's log rows."""
     from starhouse.plans import refresh as rf
-    from starhouse.plans.batches import run_orders
+    from starhouse.plans.batches import complete_runs, run_orders
     from starhouse.session import new_output_dir
     f = feeds(spark, folder)
     root = root or new_output_dir(spark, "warehouse")
-    runs = run_orders(f)
-    if len(runs) > 1:
-        rf.publish_warehouse(load_warehouse(spark, f, through=runs[-2][0]), root, runs[-2][1])
-    return rf.warehouse_refresh(spark, f, runs[-1][1], root, now)
+    complete = complete_runs(f)
+    if not complete:
+        raise rf.StagingError("no load run carries all five feeds")
+    order, batch_id = complete[-1]
+    earlier = [run for run in run_orders(f) if run[0] < order]
+    if earlier:
+        rf.publish_warehouse(load_warehouse(spark, f, through=earlier[-1][0]), root,
+                             earlier[-1][1])
+    return rf.warehouse_refresh(spark, f, batch_id, root, now)
 
 
 def replay_feed_batches(spark, folder):
@@ -437,16 +470,19 @@ def replay_feed_batches(spark, folder):
 
 
 def resume_after_failed_batch(spark, folder, root: str | None = None):
-    """Stop the newest run's refresh part-way through publishing, rerun it, and compare
-    the published tables with one clean load of every run. (Runs that lack one of the
-    five feeds cannot be staged, so the drill stops on the newest run.)"""
+    """Stop the refresh of the newest complete run part-way through publishing, rerun
+    it, catch up any later runs, and compare the published tables with one clean load
+    of every run. (Runs lacking one of the five feeds cannot be staged.)"""
     from starhouse.plans import refresh as rf
-    from starhouse.plans.batches import run_orders
+    from starhouse.plans.batches import complete_runs, run_orders
     from starhouse.session import new_output_dir
     f = feeds(spark, folder)
     runs = run_orders(f)
+    complete = complete_runs(f)
+    if not complete:
+        raise rf.StagingError("no load run carries all five feeds")
     return rf.resume_after_failed_batch(spark, f, root or new_output_dir(spark, "resume"),
-                                        runs, stop_at=len(runs) - 1)
+                                        runs, stop_at=runs.index(complete[-1]))
 
 
 def export_donor_summary_csv(spark, folder, as_of: dt.date = DEFAULT_AS_OF,

@@ -51,7 +51,11 @@ def tag_batches(feeds: Feeds, runs: DataFrame | None = None,
         runs = runs.filter(F.col(BATCH_ORDER) <= F.lit(through))
     if after is not None:
         runs = runs.filter(F.col(BATCH_ORDER) > F.lit(after))
-    small = F.broadcast(runs.select("load_batch_id", BATCH_ORDER, BATCH_RANK))
+    # One row per run: read once and joined as a local table, so the feeds are not
+    # rescanned for the run table by every load that uses them.
+    selected = runs.select("load_batch_id", BATCH_ORDER, BATCH_RANK)
+    small = F.broadcast(selected.sparkSession.createDataFrame(
+        selected.collect(), selected.schema))
     return feeds.map(lambda _, df: df.join(small, "load_batch_id", "inner"))
 
 
@@ -61,6 +65,18 @@ def run_orders(feeds: Feeds) -> list[tuple[str, str]]:
     return sorted((r[0], r[1]) for r in rows)
 
 
+def complete_runs(feeds: Feeds) -> list[tuple[str, str]]:
+    """(batch_order, load_batch_id) of the runs that carry rows in all five feeds,
+    oldest first. Only these can be staged, since staging is all or nothing."""
+    present = [df.select("load_batch_id").distinct().withColumn("_feed", F.lit(name))
+               for name, df in feeds.feed_items()]
+    full = (reduce(DataFrame.unionByName, present).groupBy("load_batch_id")
+            .agg(F.count_distinct("_feed").alias("_n"))
+            .filter(F.col("_n") == len(present)).select("load_batch_id"))
+    ids = {r[0] for r in full.collect()}
+    return [run for run in run_orders(feeds) if run[1] in ids]
+
+
 def batch_order_of(feeds: Feeds, batch_id: str | None = None) -> str:
     """The ``batch_order`` of a run (default: the newest). Reads one row per run."""
     runs = run_starts(feeds)

@@ -58,8 +58,9 @@ FROM (SELECT
    JOIN fact_student_outcome o ON o.student_key = s.student_key
    WHERE s.student_key <> -1 AND o.outcome_status IN ('Dropout', 'Graduate')) AS t)"""
 
+# Without the run id, which is fresh for every run.
 WRITE_RISK_SCORES_SQL = WAREHOUSE_CTES + """
-SELECT s.student_id, 'stand-in-run' AS model_run_id, 'v2' AS model_version,
+SELECT s.student_id, 'v2' AS model_version,
        'logistic_regression' AS model_algorithm, TIMESTAMP '2026-02-10 00:00:00' AS scored_at_utc,
        CAST(round(CAST(m AS DECIMAL(20,0)) / 10007, 4) AS DECIMAL(6,4)) AS predicted_probability,
        CAST(CASE WHEN 2 * m >= 10007 THEN 1 ELSE 0 END AS TINYINT) AS predicted_class,

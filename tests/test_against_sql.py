@@ -65,7 +65,6 @@ CASES = {
     "student_risk_training": fs.STUDENT_RISK_TRAINING_SQL,
     "label_distribution": fs.LABEL_DISTRIBUTION_SQL,
     "feature_coverage": fs.FEATURE_COVERAGE_SQL,
-    "write_risk_scores": fs.WRITE_RISK_SCORES_SQL,
 }
 
 
@@ -79,3 +78,11 @@ def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
     assert df.columns == cols
     problem = diff([tuple(r) for r in df.collect()], expected)
     assert not problem, problem
+
+
+def test_stand_in_scores_match_sql_apart_from_the_fresh_run_id(spark, sf001, tmp_path):
+    df = jobs.write_risk_scores(spark, sf001, history=str(tmp_path)).drop("model_run_id")
+    cols, expected = duckdb_rows(sf001, fs.WRITE_RISK_SCORES_SQL)
+    assert df.columns == cols
+    problem = diff([tuple(r) for r in df.collect()], expected)
+    assert not problem, problem

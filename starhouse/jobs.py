@@ -433,16 +433,20 @@ def apply_program_lookup(spark, folder):
 
 
 def load_staging_batch(spark, folder, batch_id: str | None = None, root: str | None = None):
+    """Stage one run's five feeds (default: the newest run that has all five), all or
+    nothing, logging each feed's step; returns one row per feed."""
     from starhouse.session import new_output_dir
     from starhouse.sources.staging import load_staging_batch as stage
     f = feeds(spark, folder)
-    batch_id = batch_id or batch_id_of_newest_run(f)
+    batch_id = batch_id or newest_complete_run(f)
     return stage(spark, f, batch_id, root or new_output_dir(spark, "staging")).steps
 
 
-def batch_id_of_newest_run(f: Feeds) -> str:
-    from starhouse.plans.batches import run_orders
-    return run_orders(f)[-1][1]
+def newest_complete_run(f: Feeds) -> str:
+    """The newest run carrying all five feeds, else simply the newest run."""
+    from starhouse.plans.batches import complete_runs, run_orders
+    complete = complete_runs(f)
+    return (complete or run_orders(f))[-1][1]
 
 
 def warehouse_refresh(spark, folder, root: str | None = None, now: dt.datetime = DEFAULT_NOW):
@@ -482,7 +486,8 @@ def resume_after_failed_batch(spark, folder, root: str | None = None):
     if not complete:
         raise rf.StagingError("no load run carries all five feeds")
     return rf.resume_after_failed_batch(spark, f, root or new_output_dir(spark, "resume"),
-                                        runs, stop_at=runs.index(complete[-1]))
+                                        runs, stop_at=runs.index(complete[-1]),
+                                        clean=warehouse(spark, folder))
 
 
 def export_donor_summary_csv(spark, folder, as_of: dt.date = DEFAULT_AS_OF,

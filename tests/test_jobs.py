@@ -68,3 +68,14 @@ def test_selected_model_clears_the_auc_floor(spark, sf001):
     scores = jobs.score_students(spark, sf001)
     assert scores.filter((F.col("probability") >= 0.5) != (F.col("predicted_class") == 1)
                          ).count() == 0
+
+
+def test_approximate_donor_counts_stay_within_five_percent(spark, sf001):
+    exact = {r.fiscal_year: r for r in jobs.donations_by_fiscal_year(spark, sf001).collect()}
+    approx = {r.fiscal_year: r for r in
+              jobs.approx_unique_donors_by_fiscal_year(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for year, row in approx.items():
+        assert row.gift_count == exact[year].gift_count
+        truth = exact[year].unique_donor_count
+        assert abs(row.unique_donor_count_approx - truth) <= 0.05 * truth

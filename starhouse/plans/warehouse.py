@@ -19,6 +19,7 @@ from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
 from starhouse.plans.batches import run_starts, tag_batches
 from starhouse.plans.calendar import build_dim_date
+from starhouse.session import new_output_dir
 from starhouse.sources.feeds import Feeds
 
 DIMENSIONS = ("dim_student", "dim_program", "dim_donor", "dim_department", "dim_employee")
@@ -49,12 +50,10 @@ class Warehouse:
         """Apply ``fn(name, df)`` to every table."""
         return replace(self, **{n: fn(n, df) for n, df in self.tables().items()})
 
-    def checkpoint(self) -> "Warehouse":
-        """Materialise every table in the shared checkpoint folder (cuts lineage)."""
-        wh = self.map(lambda _, df: df.checkpoint(eager=True))
-        if self.rejections is not None:
-            wh = replace(wh, rejections=self.rejections.checkpoint(eager=True))
-        return wh
+    def materialize(self, root: str) -> "Warehouse":
+        """Write every table as Parquet under ``root`` and read it back (cuts lineage;
+        later scans read only the columns and row groups they need)."""
+        return self.map(lambda name, df: materialize(df, f"{root}/{name}"))
 
     def register_views(self, prefix: str = "") -> None:
         for name, df in self.tables().items():
@@ -72,21 +71,23 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None
     """
     tagged = tag_batches(feeds, run_starts(feeds), through, after)
     cur = current.tables() if current is not None else {}
+    root = new_output_dir(spark, "warehouse-tables") if checkpoint else None
 
-    def keep(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if checkpoint else df
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return materialize(df, f"{root}/{name}") if checkpoint else df
 
-    dim_date = keep(build_dim_date(spark, cur.get("dim_date")))
+    dim_date = keep("dim_date", build_dim_date(spark, cur.get("dim_date")))
     dim_donor, rej_donor = dims.load_dim_donor(cur.get("dim_donor"), tagged.donor)
-    dim_donor = keep(dim_donor)
-    dim_department = keep(dims.load_dim_department(cur.get("dim_department"), tagged.employee))
+    dim_donor = keep("dim_donor", dim_donor)
+    dim_department = keep("dim_department", dims.load_dim_department(
+        cur.get("dim_department"), tagged.employee))
     dim_employee, rej_employee = dims.load_dim_employee(
         cur.get("dim_employee"), tagged.employee, dim_department)
-    dim_employee = keep(dim_employee)
-    dim_program = keep(dims.load_dim_program(cur.get("dim_program"), tagged.student,
-                                             feeds.course_lookup))
+    dim_employee = keep("dim_employee", dim_employee)
+    dim_program = keep("dim_program", dims.load_dim_program(
+        cur.get("dim_program"), tagged.student, feeds.course_lookup))
     dim_student, rej_student = dims.load_dim_student(cur.get("dim_student"), tagged.student)
-    dim_student = keep(dim_student)
+    dim_student = keep("dim_student", dim_student)
     term, rej_term = facts.load_fact_student_term(
         cur.get("fact_student_term"), tagged.student, dim_student, dim_program)
     outcome, rej_outcome = facts.load_fact_student_outcome(
@@ -103,11 +104,20 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None
     return Warehouse(
         dim_date=dim_date, dim_donor=dim_donor, dim_department=dim_department,
         dim_employee=dim_employee, dim_program=dim_program, dim_student=dim_student,
-        fact_student_term=keep(term), fact_student_outcome=keep(outcome),
-        fact_donation=keep(donation), fact_staff_hours=keep(hours),
+        fact_student_term=keep("fact_student_term", term),
+        fact_student_outcome=keep("fact_student_outcome", outcome),
+        fact_donation=keep("fact_donation", donation),
+        fact_staff_hours=keep("fact_staff_hours", hours),
         rejections=rejected)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the shared checkpoint area and read it
+    back: lineage is cut, and readers get column pruning and filter pushdown."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def known_members(df: DataFrame, surrogate: str) -> DataFrame:
     """A dimension without its Unknown member."""
     return df.filter(F.col(surrogate) != -1)

@@ -39,6 +39,16 @@ def test_history_scans_prune_columns_and_push_filters(spark, sf001):
 
 
 def test_quality_battery_scans_each_table_once(spark, sf001):
-    plan = _plan(jobs.run_quality_checks(spark, sf001))
-    # four staged feeds, three dimensions and two facts: one aggregate each
-    assert plan.count("HashAggregate(keys=[], functions=[partial_") >= 9
+    from starhouse.plans import quality as qc
+    wh = jobs.warehouse(spark, sf001)
+    battery = qc.run_quality_checks(wh, qc.staging_for(jobs.feeds(spark, sf001)), "run")
+    # four staged feeds, three dimensions and two facts: one scan each
+    assert len(_scans(battery)) == 9
+
+
+def test_reports_read_only_the_fact_columns_they_use(spark, sf001):
+    scans = _scans(jobs.donations_by_fiscal_year(spark, sf001))
+    fact = [cols for cols, _ in scans if "amount" in cols]
+    assert [sorted(c) for c in fact] == [["amount", "date_key", "donor_key"]]
+    scans = _scans(jobs.donation_reconciliation(spark, sf001))
+    assert [sorted(c) for c, _ in scans] == [["amount", "date_key"]]

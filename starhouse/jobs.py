@@ -151,6 +151,10 @@ def donor_lifecycle_by_region(spark, folder):
     return rpt.donor_lifecycle_by_region(warehouse(spark, folder))
 
 
+def donor_retention_by_fiscal_year(spark, folder):
+    return rpt.donor_retention_by_fiscal_year(warehouse(spark, folder))
+
+
 def staff_hours_by_department(spark, folder):
     return rpt.staff_hours_by_department(warehouse(spark, folder))
 

@@ -156,6 +156,34 @@ def donor_lifecycle_by_region(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) ->
         F.sum("lifetime_giving").cast("decimal(32,2)").alias("lifetime_giving"))
 
 
+def donor_retention_by_fiscal_year(wh: Warehouse) -> DataFrame:
+    """Per fiscal year with dated gifts from known donors: donors, how many are new,
+    retained from the year before, or back after a gap; donors of the year before who
+    did not give again; and the retention rate in percent (NULL with no prior donors).
+
+    Gifts collapse to one row per donor and year first (map-side), so the per-donor
+    window only sees a donor's distinct giving years.
+    """
+    years = (wh.fact_donation.filter((F.col("date_key") != -1) & (F.col("donor_key") != -1))
+             .join(_fiscal_days(wh), "date_key").select("donor_key", "fiscal_year").distinct())
+    prev = F.lag("fiscal_year").over(Window.partitionBy("donor_key").orderBy("fiscal_year"))
+    flagged = years.withColumn("_prev", prev)
+    per_year = flagged.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.col("_prev").isNull()).alias("new_donors"),
+        F.count_if(F.col("_prev") == F.col("fiscal_year") - 1).alias("retained_donors"),
+        F.count_if(F.col("_prev") < F.col("fiscal_year") - 1).alias("reactivated_donors"))
+    prior = per_year.select((F.col("fiscal_year") + 1).alias("fiscal_year"),
+                            F.col("donors").alias("_prior"))
+    out = per_year.join(prior, "fiscal_year", "left")
+    return out.select(
+        F.col("fiscal_year").cast("smallint"), "donors", "new_donors", "retained_donors",
+        "reactivated_donors",
+        (F.coalesce(F.col("_prior"), F.lit(0)) - F.col("retained_donors"))
+        .alias("lapsed_donors"),
+        ratio("retained_donors", "_prior", 2, 5, 100).alias("retention_rate_pct"))
+
+
 def staff_hours_by_department(wh: Warehouse) -> DataFrame:
     """Per known department and fiscal year (unknown dates as 1900): employees with a
     log, total hours and mean hours per log."""

@@ -148,3 +148,24 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
        CAST(((month(d) - 7 + 12) % 12) // 3 + 1 AS TINYINT) AS fiscal_quarter
 FROM (SELECT CAST(d AS DATE) AS d
       FROM range(DATE '2015-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d))"""
+
+DONOR_RETENTION_BY_FISCAL_YEAR_SQL = WAREHOUSE_CTES + f""",
+donor_years AS (
+  SELECT DISTINCT g.donor_key, f.fiscal_year
+  FROM fact_donation g JOIN fiscal f USING (date_key)
+  WHERE g.date_key <> -1 AND g.donor_key <> -1),
+flagged AS (
+  SELECT *, lag(fiscal_year) OVER (PARTITION BY donor_key ORDER BY fiscal_year) AS prev
+  FROM donor_years),
+per_year AS (
+  SELECT fiscal_year, count(*) AS donors,
+         count(*) FILTER (WHERE prev IS NULL) AS new_donors,
+         count(*) FILTER (WHERE prev = fiscal_year - 1) AS retained_donors,
+         count(*) FILTER (WHERE prev < fiscal_year - 1) AS reactivated_donors
+  FROM flagged GROUP BY fiscal_year)
+SELECT CAST(y.fiscal_year AS SMALLINT) AS fiscal_year, y.donors, y.new_donors, y.retained_donors,
+       y.reactivated_donors, COALESCE(p.donors, 0) - y.retained_donors AS lapsed_donors,
+       CASE WHEN p.donors > 0 THEN
+         CAST({_pct_2dp('y.retained_donors', 'p.donors')} AS DECIMAL(5,2)) END
+         AS retention_rate_pct
+FROM per_year y LEFT JOIN per_year p ON p.fiscal_year = y.fiscal_year - 1"""

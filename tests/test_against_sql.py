@@ -35,6 +35,7 @@ CASES = {
     "donor_giving_summary": rs.DONOR_GIVING_SUMMARY_SQL,
     "top_donors": rs.TOP_DONORS_SQL,
     "donor_lifecycle_by_region": rs.DONOR_LIFECYCLE_BY_REGION_SQL,
+    "donor_retention_by_fiscal_year": rs.DONOR_RETENTION_BY_FISCAL_YEAR_SQL,
     "staff_hours_by_department": rs.STAFF_HOURS_BY_DEPARTMENT_SQL,
     "row_count_reconciliation_student": qs.ROW_COUNT_RECONCILIATION_STUDENT_SQL,
     "row_count_reconciliation_donor": qs.ROW_COUNT_RECONCILIATION_DONOR_SQL,

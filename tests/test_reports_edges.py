@@ -88,3 +88,20 @@ def test_top_donors_ties_break_on_donor_id(wh):
     top = rpt.top_donors(wh, k=3, as_of=AS_OF).collect()
     assert [r.rank for r in top] == [1, 2, 3]
     assert top[0].donor_id == "DON1"
+
+
+def test_donor_retention_counts_new_retained_reactivated_and_lapsed(spark):
+    # made-up giving histories by fiscal year (July starts the next year)
+    donors = [{"run": "run1", "donor_id": d} for d in ("DON1", "DON2", "DON3")]
+    gifts = [_gift("run1", gid, donor, date, "10.00") for gid, donor, date in [
+        ("G1", "DON1", "2022-08-01"), ("G2", "DON1", "2023-08-01"),   # FY2023, FY2024
+        ("G3", "DON2", "2021-08-01"), ("G4", "DON2", "2023-09-01"),   # FY2022, FY2024
+        ("G5", "DON3", "2022-09-01"),                                 # FY2023 only
+        ("G6", "DON9", "2023-10-01")]]                                # unknown donor
+    wh = load_warehouse(spark, make_feeds(spark, donors=donors, gifts=gifts))
+    rows = {r.fiscal_year: r for r in rpt.donor_retention_by_fiscal_year(wh).collect()}
+    fy24 = rows[2024]
+    assert (fy24.donors, fy24.new_donors, fy24.retained_donors, fy24.reactivated_donors,
+            fy24.lapsed_donors) == (2, 0, 1, 1, 1)
+    assert fy24.retention_rate_pct == Decimal("50.00")
+    assert rows[2022].retention_rate_pct is None

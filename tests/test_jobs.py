@@ -79,3 +79,20 @@ def test_approximate_donor_counts_stay_within_five_percent(spark, sf001):
         assert row.gift_count == exact[year].gift_count
         truth = exact[year].unique_donor_count
         assert abs(row.unique_donor_count_approx - truth) <= 0.05 * truth
+
+
+def test_program_lookup_is_idempotent_and_equals_the_program_dimension(spark, sf0001):
+    from starhouse.plans import dimensions as dims
+    from starhouse.plans.batches import tag_batches
+    applied = jobs.apply_program_lookup(spark, sf0001)
+    rows = [(r.program_code, r.program_name, r.program_area) for r in applied.collect()]
+    dim = jobs.load_dim_program(spark, sf0001).filter(F.col("program_code").isNotNull())
+    assert sorted(rows, key=str) == sorted(map(tuple, dim.collect()), key=str)
+    assert [r[1] for r in rows] == sorted(r[1] for r in rows)   # listed by program_name
+    f = jobs.feeds(spark, sf0001)
+    codes = dims.load_dim_program(None, tag_batches(f).student, None)
+    once = dims.apply_program_lookup(codes, f.course_lookup).checkpoint(eager=True)
+    twice = dims.apply_program_lookup(once, f.course_lookup)
+    cols = ["program_key", "program_code", "program_name", "program_area"]
+    assert sorted(map(tuple, once.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, twice.select(*cols).collect()), key=str)

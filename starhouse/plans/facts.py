@@ -84,7 +84,7 @@ def load_fact_student_term(current: DataFrame | None, student_feed: DataFrame,
     """Two term rows per student row (even when all measures are NULL), upserted on
     (student_key, term_number)."""
     rows = student_feed.filter(present("student_id"))
-    accepted, rejections = reject_repeated_keys(
+    _, rejections = reject_repeated_keys(
         rows.select("student_id", BATCH_ORDER), ["student_id"], "fact_student_term")
     rows = rows.join(F.broadcast(rejections.rows.select(BATCH_ORDER).distinct()),
                      BATCH_ORDER, "left_anti")

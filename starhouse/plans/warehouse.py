@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.merge import Rejections
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
 from starhouse.plans.batches import run_starts, tag_batches

@@ -1,7 +1,5 @@
 import tempfile
 
-from pyspark.sql import functions as F
-
 from starhouse.plans import reports as rpt
 from starhouse.plans.warehouse import load_rejections, load_warehouse
 from starhouse.sources.ingest import (
@@ -52,4 +50,3 @@ def test_report_views_answer_sql(spark):
     row = spark.sql("SELECT fiscal_year, total_raised FROM vw_donations_by_fiscal_year").first()
     assert (row.fiscal_year, str(row.total_raised)) == (2025, "10.00")
     assert spark.sql("SELECT count(*) AS n FROM vw_date").first().n == 5844
-    assert F is not None

@@ -4,7 +4,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from starhouse.functions.measures import risk_tier
 from starhouse.operators.metrics import confusion_metrics, roc_auc_by_group
 from starhouse.operators.sampling import class_quotas, stratified_split
 from starhouse.plans import model as mdl
@@ -68,7 +67,6 @@ def test_tiers_use_unrounded_probability_and_store_four_places(spark):
         [("S", Decimal("1.5"), 1, "High")],
         "student_id string, predicted_probability decimal(6,4), predicted_class tinyint, "
         "risk_tier string")).count() == 1
-    assert risk_tier is not None
 
 
 def test_scaler_maps_constant_columns_to_zero(spark):

@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from starhouse.functions.parsing import (
     is_blank, normalize_nulls, safe_date, safe_flag, safe_number)
 
@@ -55,4 +53,3 @@ def test_safe_date_layouts_and_impossible_dates(spark):
 def test_is_blank(spark):
     df = _one_col(spark, ["", "   ", "IT ", None]).select(is_blank("v").alias("b"))
     assert [r.b for r in df.collect()] == [True, True, False, True]
-    assert F is not None

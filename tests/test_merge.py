@@ -78,3 +78,21 @@ def test_number_rows_is_dense_and_independent_of_partitioning(spark):
         by_group.setdefault(r.g, []).append(r.n)
     for g, ns in by_group.items():
         assert sorted(ns) == list(range(1, len(ns) + 1))
+
+
+def test_broadcast_and_full_outer_merges_agree(spark):
+    from starhouse.operators.merge import latest_per_key, upsert
+    base = spark.createDataFrame(
+        [("A", "a1", "r1", "r1"), ("B", "b1", "r1", "r1"), ("C", "c1", "r1", "r1")],
+        "k string, v string, batch_order string, first_batch string")
+    current = upsert(None, base, ["k"], ["v"], "sk")
+    rows = spark.createDataFrame([("B", None, "r2"), ("D", "d2", "r2"), ("A", "a0", "r0")],
+                                 "k string, v string, batch_order string")
+    changes = latest_per_key(rows, ["k"], ["v"])
+    small = upsert(current, changes, ["k"], ["v"], "sk")
+    large = upsert(current, changes, ["k"], ["v"], "sk", broadcast_limit=0)
+    a = sorted(map(tuple, small.select("k", "v", "sk", "batch_order").collect()), key=str)
+    b = sorted(map(tuple, large.select("k", "v", "sk", "batch_order").collect()), key=str)
+    assert a == b
+    assert a == sorted([("A", "a1", 1, "r1"), ("B", None, 2, "r2"), ("C", "c1", 3, "r1"),
+                        ("D", "d2", 4, "r2")], key=str)

@@ -44,23 +44,14 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and durable intermediates.
 
-    It comes from ``spark.checkpoint.dir`` (or an already set checkpoint directory).
-    Jobs never fall back to a machine-local folder: a missing setting is an error.
+    It comes from ``spark.checkpoint.dir`` (or an already set checkpoint directory). A
+    session without one gets a folder in its warehouse directory, the other place that all
+    executors of a cluster share.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.session import new_output_dir
 
+T = TypeVar("T")
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
@@ -32,3 +38,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def kept_in_worker(name: str, make: Callable[[], T]) -> T:
+    """An object that lives as long as the Python worker, so that its later tasks find it again.
+
+    Memory of it counts for the executor for good: keep it small, or clear it now and then.
+    """
+    store = vars(sys).setdefault("_starhouse_worker_objects", {})
+    if name not in store:
+        store[name] = make()
+    return store[name]
+
+
+def text_runs(batch: pa.RecordBatch, column: str, characters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch in runs of about ``characters``, with the place of each run; null is empty."""
+    run, size, start = [], 0, 0
+    for i, value in enumerate(batch.column(column)):
+        text = value.as_py() or ""
+        run.append(text)
+        size += len(text)
+        if size >= characters:
+            yield start, run
+            run, size, start = [], 0, i + 1
+    if run:
+        yield start, run

@@ -96,6 +96,13 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, pivots: int =
     return deal_groups(rows, "fp", block_rows).mapInArrow(compare, "a long, b long")
 
 
+def with_roots(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``prints`` with ``root``, one fingerprint for all that are linked to ``fp``."""
+    roots = connected_components(near_fingerprints(prints.select("fp").distinct(), max_bits))
+    return (prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+            .withColumn("root", F.coalesce("root", "fp")))
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: its id, ``fp`` (long) and ``component_id``.
@@ -106,11 +113,8 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as empty, and all texts without words share fingerprint zero. Rows with a null id take
     part and get the smallest id that is not null, or null. Other columns are not returned.
     """
-    prints = materialize(
-        docs.select(F.col(id_col), fingerprint(F.col(text_col), width).alias("fp")), "simhash")
-    roots = connected_components(near_fingerprints(prints.select("fp").distinct(), max_bits))
-    rooted = (prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
+    rooted = with_roots(materialize(
+        docs.select(F.col(id_col), fingerprint(F.col(text_col), width).alias("fp")), "simhash"), max_bits)
     lowest = rooted.groupBy("root").agg(F.min(id_col).alias("component_id"))
     return rooted.join(lowest, "root").select(id_col, "fp", "component_id")
 
@@ -123,11 +127,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Filtering stage: of each group of near-duplicates only the document with the smallest id stays.
+    """Filtering stage: one document of each near-duplicate group stays, the one with the smallest id.
 
-    Rows with a null id stay, and so does every row of an id that occurs more than once if
-    that id is its group's smallest.
+    Exactly one row of a group stays even if its rows repeat or have no id.
     """
-    found = simhash_groups(docs)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = materialize(docs.withColumns({"row_number": F.monotonically_increasing_id(),
+                                         "fp": fingerprint(F.col("text"))}), "simhash-stage")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_number"))
+    kept = (with_roots(rows.select("row_number", "doc_id", "fp")).groupBy("root")
+            .agg(first.alias("first")).select("first.row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.common import kept_in_worker, materialize, read_table, text_runs, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 
 
 class Slots(NamedTuple):
@@ -70,28 +73,54 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Slots]:
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, with known words looked up.
 
-    For a tokenizer whose pre-tokens never cross white space. Words are split at blanks and
-    line feeds only; any other white space in a word is left to the tokenizer.
+    For tokenizers that normalise to NFC and lower case, split by a pattern that never
+    crosses white space, and map bytes to letters. Words are split at blanks and line feeds
+    only; any other white space in a word is left to the tokenizer. New words of Latin
+    letters go through the tokenizer's pattern and its merge model directly, which is much
+    faster than its whole pipeline; all others take the pipeline.
     """
 
+    LATIN_END = "\u0130"
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
+        as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {n: as_letters(chr(n))[0][0] for n in range(128, ord(self.LATIN_END))}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {"": b""}
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: set[str]) -> None:
+        known, others, merge = self.known, [], self.tokenizer.model.tokenize
+        for word in words:
+            plain = word.isascii()
+            if not ((plain or max(word) < self.LATIN_END) and word.isprintable() and "<" not in word):
+                others.append(word)
+                continue
+            if word.isalpha():
+                parts = [word.lower()]
+            elif word[-1] in ",." and word[:-1].isalpha():
+                parts = [word[:-1].lower(), word[-1]]
+            else:
+                parts = self.pattern.findall(word.lower())
+            for part in parts:
+                if part not in known:
+                    tokens = merge(part if plain else part.translate(self.letters))
+                    known[part] = array("I", [t.id for t in tokens]).tobytes()
+            known[word] = b"".join([known[part] for part in parts])
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found, strict=True))
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, text_col: str,
                  end_id: int) -> DataFrame:

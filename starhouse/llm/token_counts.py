@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from operator import mul
+from itertools import count
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import kept_in_worker, read_table, shuffle_partitions, tokenizer_file
+from starhouse.llm.common import read_table, text_runs, tokenizer_file
 
+BUCKETS = 256
+RUN_CHARACTERS = 1 << 22
 KNOWN_PRETOKENS = 600_000
 TOKEN_LIMIT = 4096
 
@@ -31,89 +33,122 @@ class PieceCounter:
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
         self.known: dict[str, int] = {}
 
-    def count(self, pretokens: list[str]) -> list[int]:
+    def count(self, pretokens: list[str]) -> np.ndarray:
+        if len(self.known) > KNOWN_PRETOKENS:
+            self.known.clear()
         new = [p for p in pretokens if p not in self.known]
         if new:
             # The model puts a blank before each text itself; a lone blank is one piece.
             self.known.update((p, len(ids) or 1) for p, ids in zip(
                 new, self.model.encode([p[1:] for p in new], num_threads=1), strict=True))
-        return [self.known[p] for p in pretokens]
+        return np.fromiter(map(self.known.__getitem__, pretokens), np.int64, len(pretokens))
 
 
 def pretoken_counts(rows: DataFrame, buckets: int) -> DataFrame:
-    """Per document (``row``) and bucket the distinct pre-tokens in one string, repeated ones first.
+    """Pre-token frequencies of runs of documents, dealt to ``buckets`` by the pre-tokens' hashes.
 
-    ``times`` has the counts of the repeated ones as 32-bit numbers. A pre-token's bucket
-    follows from its hash. The first row of a document also has its ``id`` and ``n_bytes``.
+    A row has the distinct pre-tokens of a run that belong to one bucket: ``words`` in one
+    string with their lengths in ``sizes``; ``posts``, the number of documents that hold
+    each; and for each of those ``docs``, its place in the run, and ``times``, how often.
+    The row of bucket 0 also has the run's ``ids`` and ``n_bytes``.
     """
+    kind = rows.schema["id"].dataType.simpleString()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                owner, bucket, words, times, size = [], [], [], [], []
-                for i, value in enumerate(part.column("text")):
-                    text = value.as_py() or ""
-                    found = Counter(PRETOKEN.findall(" " + text.replace("▁", " ") if text else ""))
-                    dealt, again = defaultdict(list), defaultdict(list)
-                    for word, n in found.items():
-                        b = crc32(word.encode()) % buckets
-                        if n > 1:
-                            again[b].append((word, n))
-                        else:
-                            dealt[b].append(word)
-                    used = sorted(dealt.keys() | again.keys()) or [0]
-                    for b in used:
-                        repeated = again.get(b, ())
-                        words.append("".join([w for w, _ in repeated] + dealt.get(b, [])))
-                        times.append(array("I", [n for _, n in repeated]).tobytes())
-                    owner += [i] * len(used)
-                    bucket += used
-                    size += [len(text.encode())] + [None] * (len(used) - 1)
-                ids = part.column("id").take(pa.array([i if s is not None else None for i, s in zip(owner, size, strict=True)], pa.int64()))
+            for first, texts in text_runs(batch, "text", RUN_CHARACTERS):
+                number = defaultdict(count().__next__)
+                held = [np.fromiter(map(number.__getitem__, PRETOKEN.findall(" " + t.replace("▁", " ") if t else "")),
+                                    np.int64) for t in texts]
+                words = list(number)
+                owner = np.repeat(np.arange(len(texts)), [len(h) for h in held])
+                pairs, times = np.unique(np.concatenate(held) * len(texts) + owner, return_counts=True)
+                word, doc = np.divmod(pairs, len(texts))
+                posts = np.bincount(word, minlength=len(words))
+                bucket = np.fromiter((crc32(w.encode()) % buckets for w in words), np.int64, len(words))
+                by_bucket, by_pair = np.argsort(bucket, kind="stable"), np.argsort(bucket[word], kind="stable")
+                word_cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+                pair_cuts = np.searchsorted(bucket[word][by_pair], np.arange(buckets + 1))
+                made = defaultdict(list)
+                for b in range(buckets):
+                    own = by_bucket[word_cuts[b]:word_cuts[b + 1]]
+                    if not len(own) and b:
+                        continue
+                    part = by_pair[pair_cuts[b]:pair_cuts[b + 1]]
+                    chosen = [words[i] for i in own]
+                    made["bucket"].append(b)
+                    made["words"].append("".join(chosen))
+                    made["sizes"].append(np.fromiter(map(len, chosen), "<u4").tobytes())
+                    made["posts"].append(posts[own].astype("<u4").tobytes())
+                    made["docs"].append(doc[part].astype("<u4").tobytes())
+                    made["times"].append(times[part].astype("<u4").tobytes())
+                rest = len(made["bucket"]) - 1
+                ids = batch.column("id").slice(first, len(texts)).to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row + i for i in owner], pa.int64()), ids, pa.array(size, pa.int64()),
-                     pa.array(bucket, pa.int32()), pa.array(words, pa.string()), pa.array(times, pa.binary())],
-                    ["row", "id", "n_bytes", "bucket", "words", "times"])
-                row += part.num_rows
+                    [pa.array([run] * (rest + 1), pa.int64()), pa.array([len(texts)] * (rest + 1), pa.int32()),
+                     pa.array([ids] + [None] * rest, pa.list_(batch.schema.field("id").type)),
+                     pa.array([[len(t.encode()) for t in texts]] + [None] * rest, pa.list_(pa.int64())),
+                     pa.array(made["bucket"], pa.int32()), pa.array(made["words"], pa.string()),
+                     *(pa.array(made[c], pa.binary()) for c in ("sizes", "posts", "docs", "times"))],
+                    ["run", "texts", "ids", "n_bytes", "bucket", "words", "sizes", "posts", "docs", "times"])
+                run += 1
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"row long, id {kind}, n_bytes long, bucket int, words string, times binary")
+    return rows.mapInArrow(deal, f"run long, texts int, ids array<{kind}>, n_bytes array<long>, bucket int, "
+                                 "words string, sizes binary, posts binary, docs binary, times binary")
 
 
-def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
+                 buckets: int = BUCKETS) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes`` and ``n_tokens``.
 
     The counts are those of the SentencePiece model in the file ``model`` (blanks as they
-    are, one put before the text). Documents send their pre-token frequencies to the
-    pre-tokens' buckets. There each distinct pre-token is split into pieces once, and the
-    counts are joined to the frequencies and summed; sums per document are added up last. A
-    frequent word comes once per document, so no bucket is much larger than others. Null
-    texts count as empty and have no tokens; null and repeated ids are kept as they are.
+    are, one put before the text). Runs of documents send their pre-token frequencies to
+    the pre-tokens' ``buckets``. There each distinct pre-token is split into pieces once, and
+    the numbers of pieces are joined to the frequencies and summed per document; last, the
+    sums of all buckets are added. A frequent word comes once per run, so no bucket is much
+    larger than others. Null texts count as empty and have no tokens; null and repeated ids
+    are kept as they are.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    buckets = shuffle_partitions(docs.sparkSession)
+    kind = rows.schema["id"].dataType.simpleString()
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = kept_in_worker(f"pieces {model}", lambda: PieceCounter(model))
-        counter.known.clear()
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PieceCounter(model)
         for batch in batches:
-            if len(counter.known) > KNOWN_PRETOKENS:
-                counter.known.clear()
             sums = []
-            for words, times in zip(batch.column("words").to_pylist(), batch.column("times").to_pylist(), strict=True):
-                pieces = counter.count(PRETOKEN.findall(words))
-                sums.append(sum(pieces) + sum(map(mul, pieces, array("I", times))) - sum(pieces[:len(times) // 4]))
+            for row in batch.select(["texts", "words", "sizes", "posts", "docs", "times"]).to_pylist():
+                sizes, posts, doc, times = (np.frombuffer(row[c], "<u4") for c in ("sizes", "posts", "docs", "times"))
+                ends = np.cumsum(sizes, dtype=np.int64)
+                words = [row["words"][a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+                pieces = np.repeat(counter.count(words), posts) * times
+                sums.append(np.bincount(doc, pieces, row["texts"]).astype("<i8").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("row", "id", "n_bytes")), pa.array(sums, pa.int64())],
-                ["row", "id", "n_bytes", "n_tokens"])
+                [*(batch.column(c) for c in ("run", "ids", "n_bytes")), pa.array(sums, pa.binary())],
+                ["run", "ids", "n_bytes", "sums"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    sums = pretoken_counts(rows, buckets).repartition(buckets, "bucket").mapInArrow(
-        total, f"row long, id {kind}, n_bytes long, n_tokens long")
-    return sums.groupBy("row").agg(F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"),
-                                   F.sum("n_tokens").alias("n_tokens")).drop("row")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, ids, sizes, total = None, None, None, 0
+
+        def rows_of_run():
+            return pa.RecordBatch.from_arrays([ids, sizes, pa.array(total)], ["id", "n_bytes", "n_tokens"])
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch.column("run")[i].as_py() != run:
+                    if run is not None:
+                        yield rows_of_run()
+                    run, total = batch.column("run")[i].as_py(), 0
+                total = total + np.frombuffer(batch.column("sums")[i].as_py(), "<i8")
+                if batch.column("ids")[i].is_valid:
+                    ids, sizes = batch.column("ids")[i].values, batch.column("n_bytes")[i].values
+        if run is not None:
+            yield rows_of_run()
+
+    sums = pretoken_counts(rows, buckets).repartition("bucket").mapInArrow(
+        weigh, f"run long, ids array<{kind}>, n_bytes array<long>, sums binary")
+    return (sums.repartition("run").sortWithinPartitions("run")
+            .mapInArrow(add_up, f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.common import read_table, text_runs, tokenizer_file
 
-BUCKETS = 256
+BUCKETS = 64
 RUN_CHARACTERS = 1 << 22
 KNOWN_PRETOKENS = 600_000
 TOKEN_LIMIT = 4096

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.common import read_table, text_runs, tokenizer_file
+from starhouse.llm.frequencies import COLUMNS, FREQUENCIES, deal_words, pack_words, sums_per_text, unpack_words
 
 BUCKETS = 64
 RUN_CHARACTERS = 1 << 22
@@ -31,71 +29,41 @@ class PieceCounter:
     def __init__(self, model: str):
         import sentencepiece
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
 
-    def count(self, pretokens: list[str]) -> np.ndarray:
+    def count(self, pretokens: list[bytes]) -> np.ndarray:
         if len(self.known) > KNOWN_PRETOKENS:
             self.known.clear()
         new = [p for p in pretokens if p not in self.known]
         if new:
             # The model puts a blank before each text itself; a lone blank is one piece.
             self.known.update((p, len(ids) or 1) for p, ids in zip(
-                new, self.model.encode([p[1:] for p in new], num_threads=1), strict=True))
+                new, self.model.encode([p[1:].decode() for p in new], num_threads=1), strict=True))
         return np.fromiter(map(self.known.__getitem__, pretokens), np.int64, len(pretokens))
 
 
 def pretoken_counts(rows: DataFrame, buckets: int) -> DataFrame:
-    """Pre-token frequencies of runs of documents, dealt to ``buckets`` by the pre-tokens' hashes.
-
-    A row has the distinct pre-tokens of a run that belong to one bucket: ``words`` in one
-    string with their lengths in ``sizes``; ``posts``, the number of documents that hold
-    each; and for each of those ``docs``, its place in the run, and ``times``, how often.
-    The row of bucket 0 also has the run's ``ids`` and ``n_bytes``.
-    """
+    """Pre-token frequencies of runs of documents; the row of bucket 0 also has the run's ids and sizes."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in text_runs(batch, "text", RUN_CHARACTERS):
-                number = defaultdict(count().__next__)
-                held = [np.fromiter(map(number.__getitem__, PRETOKEN.findall(" " + t.replace("▁", " ") if t else "")),
-                                    np.int64) for t in texts]
-                words = list(number)
-                owner = np.repeat(np.arange(len(texts)), [len(h) for h in held])
-                pairs, times = np.unique(np.concatenate(held) * len(texts) + owner, return_counts=True)
-                word, doc = np.divmod(pairs, len(texts))
-                posts = np.bincount(word, minlength=len(words))
-                bucket = np.fromiter((crc32(w.encode()) % buckets for w in words), np.int64, len(words))
-                by_bucket, by_pair = np.argsort(bucket, kind="stable"), np.argsort(bucket[word], kind="stable")
-                word_cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-                pair_cuts = np.searchsorted(bucket[word][by_pair], np.arange(buckets + 1))
-                made = defaultdict(list)
-                for b in range(buckets):
-                    own = by_bucket[word_cuts[b]:word_cuts[b + 1]]
-                    if not len(own) and b:
-                        continue
-                    part = by_pair[pair_cuts[b]:pair_cuts[b + 1]]
-                    chosen = [words[i] for i in own]
-                    made["bucket"].append(b)
-                    made["words"].append("".join(chosen))
-                    made["sizes"].append(np.fromiter(map(len, chosen), "<u4").tobytes())
-                    made["posts"].append(posts[own].astype("<u4").tobytes())
-                    made["docs"].append(doc[part].astype("<u4").tobytes())
-                    made["times"].append(times[part].astype("<u4").tobytes())
-                rest = len(made["bucket"]) - 1
+                split = (PRETOKEN.findall(" " + t.replace("▁", " ") if t else "") for t in texts)
+                dealt = [(b, *pack_words(*words)) for b, *words in deal_words(split, buckets)]
+                bucket, *packed = zip(*dealt, strict=True)
+                rest = [None] * (len(dealt) - 1)
                 ids = batch.column("id").slice(first, len(texts)).to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([run] * (rest + 1), pa.int64()), pa.array([len(texts)] * (rest + 1), pa.int32()),
-                     pa.array([ids] + [None] * rest, pa.list_(batch.schema.field("id").type)),
-                     pa.array([[len(t.encode()) for t in texts]] + [None] * rest, pa.list_(pa.int64())),
-                     pa.array(made["bucket"], pa.int32()), pa.array(made["words"], pa.string()),
-                     *(pa.array(made[c], pa.binary()) for c in ("sizes", "posts", "docs", "times"))],
-                    ["run", "texts", "ids", "n_bytes", "bucket", "words", "sizes", "posts", "docs", "times"])
+                    [pa.array([run] * len(dealt), pa.int64()), pa.array([len(texts)] * len(dealt), pa.int32()),
+                     pa.array([ids, *rest], pa.list_(batch.schema.field("id").type)),
+                     pa.array([[len(t.encode()) for t in texts], *rest], pa.list_(pa.int64())),
+                     pa.array(bucket, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)],
+                    ["run", "texts", "id", "n_bytes", "bucket", *COLUMNS])
                 run += 1
 
-    return rows.mapInArrow(deal, f"run long, texts int, ids array<{kind}>, n_bytes array<long>, bucket int, "
-                                 "words string, sizes binary, posts binary, docs binary, times binary")
+    return rows.mapInArrow(deal, f"run long, texts int, id array<{kind}>, n_bytes array<long>, bucket int, {FREQUENCIES}")
 
 
 def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
@@ -117,38 +85,19 @@ def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
         counter = PieceCounter(model)
         for batch in batches:
             sums = []
-            for row in batch.select(["texts", "words", "sizes", "posts", "docs", "times"]).to_pylist():
-                sizes, posts, doc, times = (np.frombuffer(row[c], "<u4") for c in ("sizes", "posts", "docs", "times"))
-                ends = np.cumsum(sizes, dtype=np.int64)
-                words = [row["words"][a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+            for row in batch.select(["texts", *COLUMNS]).to_pylist():
+                words, posts, doc, times = unpack_words(row)
                 pieces = np.repeat(counter.count(words), posts) * times
-                sums.append(np.bincount(doc, pieces, row["texts"]).astype("<i8").tobytes())
+                sums.append(np.bincount(doc, pieces, row["texts"]).astype("<f8").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("run", "ids", "n_bytes")), pa.array(sums, pa.binary())],
-                ["run", "ids", "n_bytes", "sums"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, ids, sizes, total = None, None, None, 0
-
-        def rows_of_run():
-            return pa.RecordBatch.from_arrays([ids, sizes, pa.array(total)], ["id", "n_bytes", "n_tokens"])
-
-        for batch in batches:
-            for i in range(batch.num_rows):
-                if batch.column("run")[i].as_py() != run:
-                    if run is not None:
-                        yield rows_of_run()
-                    run, total = batch.column("run")[i].as_py(), 0
-                total = total + np.frombuffer(batch.column("sums")[i].as_py(), "<i8")
-                if batch.column("ids")[i].is_valid:
-                    ids, sizes = batch.column("ids")[i].values, batch.column("n_bytes")[i].values
-        if run is not None:
-            yield rows_of_run()
+                [*(batch.column(c) for c in ("run", "id", "n_bytes")), pa.array(sums, pa.binary())],
+                ["run", "id", "n_bytes", "sums"])
 
     sums = pretoken_counts(rows, buckets).repartition("bucket").mapInArrow(
-        weigh, f"run long, ids array<{kind}>, n_bytes array<long>, sums binary")
-    return (sums.repartition("run").sortWithinPartitions("run")
-            .mapInArrow(add_up, f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col))
+        weigh, f"run long, id array<{kind}>, n_bytes array<long>, sums binary")
+    return sums.repartition("run").sortWithinPartitions("run").mapInArrow(
+        lambda batches: sums_per_text(batches, ["id", "n_bytes"], {"n_tokens": "i8"}),
+        f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

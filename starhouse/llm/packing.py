@@ -93,10 +93,14 @@ class WordEncoder:
         self.letters = {n: as_letters(chr(n))[0][0] for n in range(128, ord(self.LATIN_END))}
         self.known: dict[str, bytes] = {"": b""}
 
+    def forget(self) -> None:
+        """Free the known words; the tokenizer stays."""
+        self.known = {"": b""}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
+            self.forget()
         self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -153,6 +157,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str, te
                      pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()),
                      pa.array(nth, pa.int64())],
                     ["id", "piece", "start", "length", "ids", "part", "nth"])
+        encoder.forget()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

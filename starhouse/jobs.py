@@ -511,5 +511,5 @@ def train_and_score_risk(spark, folder, run_id: str | None = None,
     from starhouse.plans.risk_job import train_and_score
     from starhouse.session import new_output_dir
     run = train_and_score(spark, warehouse(spark, folder), run_id or str(uuid.uuid4()), now,
-                          root or new_output_dir(spark, "risk"), candidates(spark, folder))
+                          root or new_output_dir(spark, "risk"), lambda: candidates(spark, folder))
     return run.scores

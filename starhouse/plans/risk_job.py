@@ -8,6 +8,7 @@ Scores are appended only after every step succeeded; a failure logs
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ def append_scores(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     top = 0
     if path_exists(spark, path):
+        runs = rows.select("model_run_id").distinct()
+        if spark.read.parquet(path).join(runs, "model_run_id", "left_semi").take(1):
+            raise ScoreValidationError("this model run has already stored its scores")
         top = spark.read.parquet(path).agg(F.max("risk_score_key")).first()[0] or 0
     keyed = number_rows(rows, [F.col("student_id")], out="risk_score_key", start=int(top) + 1)
     out = keyed.select(*[f.name for f in mdl.SCORE_HISTORY_SCHEMA.fields])
@@ -49,7 +53,7 @@ def append_scores(rows: DataFrame, path: str) -> DataFrame:
 
 
 def train_and_score(spark: SparkSession, wh: Warehouse, run_id: str, now: dt.datetime,
-                    root: str, candidates: mdl.Candidates | None = None,
+                    root: str, fit: Callable[[], mdl.Candidates] | None = None,
                     trees: int = mdl.TREES) -> RiskRun:
     log = RunLog(spark, f"{root}/run_log", run_id, PIPELINE)
     step, started = "load_training", utc_now()
@@ -62,8 +66,7 @@ def train_and_score(spark: SparkSession, wh: Warehouse, run_id: str, now: dt.dat
         log.log(step, "rpt.vw_student_risk_features", started, utc_now(), "Succeeded",
                 rows_read=scoring.count())
         step, started = "train_models", utc_now()
-        if candidates is None:
-            candidates = mdl.fit_candidates(mdl.split_training(training), trees)
+        candidates = fit() if fit else mdl.fit_candidates(mdl.split_training(training), trees)
         log.log(step, "model", started, utc_now(), "Succeeded", rows_read=training.count())
         step, started = "score_students", utc_now()
         scored = mdl.score_students(candidates, scoring).checkpoint(eager=True)

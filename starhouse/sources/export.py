@@ -12,6 +12,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     (text.write.mode("errorifexists").option("header", True).option("quote", '"')
      .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 

@@ -57,4 +57,4 @@ def test_csv_round_trip_keeps_commas_quotes_and_nulls(spark):
         ("DON1", 'Mbeki, Stroud "and" Sons', None), ("DON2", "", "2024-01-02"), ("DON3", " Ann ", None)]
     raw = {r.donor_id: r.donor_name for r in read_raw_csv(spark, path).collect()}
     # a raw feed reader treats an empty cell as missing
-    assert raw == {"DON1": 'Mbeki, Stroud "and" Sons', "DON2": None, "DON3": raw["DON3"]}
+    assert raw == {"DON1": 'Mbeki, Stroud "and" Sons', "DON2": None, "DON3": " Ann "}

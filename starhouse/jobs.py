@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.plans import features as feats
+from starhouse.plans import giving
 from starhouse.plans import history as hist
+from starhouse.plans import members
 from starhouse.plans import model as mdl
 from starhouse.plans import published as pub
 from starhouse.plans import quality as qc
+from starhouse.plans import refresh as rf
 from starhouse.plans import reports as rpt
-from starhouse.plans.batches import batch_order_of
+from starhouse.plans.batches import batch_order_of, run_orders, tag_batches
+from starhouse.plans.views import register_report_views, view_sizes
 from starhouse.plans.warehouse import Warehouse, load_warehouse
-from starhouse.session import apply_job_settings
-from starhouse.sources.feeds import Feeds, read_table
+from starhouse.session import apply_job_settings, checkpoint_root, new_output_dir
+from starhouse.sources.feeds import HISTORY_TABLES, Feeds, read_table
 
 DEFAULT_AS_OF = rpt.DEFAULT_AS_OF
 DEFAULT_NOW = qc.DEFAULT_NOW
@@ -155,6 +159,22 @@ def donor_retention_by_fiscal_year(spark, folder):
     return rpt.donor_retention_by_fiscal_year(warehouse(spark, folder))
 
 
+def recurring_giving_share(spark, folder):
+    return giving.recurring_giving_share(warehouse(spark, folder))
+
+
+def giving_restatements_by_run(spark, folder):
+    return giving.giving_restatements_by_run(tag_batches(feeds(spark, folder)).donation)
+
+
+def member_load_times(spark, folder):
+    return members.member_load_times(warehouse(spark, folder), feeds(spark, folder))
+
+
+def missing_timesheets(spark, folder, as_of: dt.date = DEFAULT_AS_OF, weeks: int = 104):
+    return members.missing_timesheets(warehouse(spark, folder), as_of, weeks)
+
+
 def staff_hours_by_department(spark, folder):
     return rpt.staff_hours_by_department(warehouse(spark, folder))
 
@@ -234,35 +254,31 @@ def staging_freshness_student(spark, folder):
     return quality_check(spark, folder, "staging_freshness_student")
 
 
-def duplicate_donation_id(spark, folder, batch_id: str | None = None,
-                          log_batch_id: str | None = None):
-    staging = qc.staging_for(feeds(spark, folder), batch_id)
-    return qc.duplicate_donation_id(staging, log_batch_id or str(uuid.uuid4()))
-
-
 def history_root(spark: SparkSession) -> str:
     """Where appended history (quality results, scores, run log) is kept by default."""
-    from starhouse.session import checkpoint_root
     return f"{checkpoint_root(spark)}/starhouse-history"
 
 
+def duplicate_donation_id(spark, folder, batch_id: str | None = None,
+                          log_batch_id: str | None = None, history: str | None = None):
+    """Repeated gift ids in a run's staged rows (default: the newest), appended to the
+    quality history under an id of its own."""
+    row = qc.duplicate_donation_id(qc.staging_for(feeds(spark, folder), batch_id),
+                                   log_batch_id or str(uuid.uuid4())).checkpoint(eager=True)
+    rf.append_check_results(row, f"{history or history_root(spark)}/check_results")
+    return row.drop("checked_at_utc")
+
+
 def run_quality_checks(spark, folder, batch_id: str | None = None,
                        now: dt.datetime = DEFAULT_NOW, fail_on_error: bool = False,
-                       history: str | None = None):
-    """The 13-check battery for a run (default: each feed's newest), appended to the
-    quality history; returns this run's result rows."""
-    from starhouse.plans.refresh import append_check_results
-    f = feeds(spark, folder)
-    run_id = batch_id or f.student.agg(F.max_by("load_batch_id", "loaded_at_utc")).first()[0]
-    rows = qc.run_quality_checks(warehouse(spark, folder, batch_id),
-                                 qc.staging_for(f, batch_id), run_id, now)
-    rows = rows.checkpoint(eager=True)
-    append_check_results(rows, f"{history or history_root(spark)}/check_results")
+                       history: str | None = None, run_id: str | None = None):
+    """The 13-check battery for the run ``run_id`` (default: each feed's newest), appended to
+    the quality history under ``batch_id`` (default: a new id); returns its rows."""
+    rows = rf.store_battery(
+        warehouse(spark, folder, run_id), qc.staging_for(feeds(spark, folder), run_id),
+        batch_id or str(uuid.uuid4()), now, f"{history or history_root(spark)}/check_results")
     if fail_on_error:
-        failed = [r.check_name for r in rows.filter(
-            (F.col("severity") == "Error") & ~F.col("check_passed")).collect()]
-        if failed:
-            raise qc.QualityGateError(f"Error checks failed: {', '.join(failed)}")
+        qc.require_passed(rows)
     return rows
 
 
@@ -300,6 +316,15 @@ def risk_tier_distribution(spark, folder):
     return hist.risk_tier_distribution(read_table(spark, folder, "score_history"))
 
 
+def risk_tier_changes(spark, folder):
+    return hist.risk_tier_changes(read_table(spark, folder, "score_history"))
+
+
+def risk_fairness_by_group(spark, folder):
+    return hist.risk_fairness_by_group(read_table(spark, folder, "score_history"),
+                                       warehouse(spark, folder))
+
+
 def program_risk_vs_actual(spark, folder):
     return hist.program_risk_vs_actual(read_table(spark, folder, "score_history"),
                                        warehouse(spark, folder))
@@ -360,25 +385,29 @@ def standardize_features(spark, folder):
     return mdl.fit_scaler(train)
 
 
-def candidates(spark, folder, trees: int = mdl.TREES) -> mdl.Candidates:
-    key = _session_key(spark, folder, "models", trees)
+def candidate(spark, folder, name: str, trees: int = mdl.TREES) -> mdl.Candidate:
+    key = _session_key(spark, folder, name, trees)
     if key not in _candidates:
-        _candidates[key] = mdl.fit_candidates(_split(spark, folder), trees)
+        _candidates[key] = mdl.fit_candidate(_split(spark, folder), name, trees)
     return _candidates[key]
 
 
+def candidates(spark, folder, trees: int = mdl.TREES) -> mdl.Candidates:
+    return mdl.Candidates({name: candidate(spark, folder, name, trees)
+                           for name in (mdl.LOGISTIC, mdl.BOOSTED)})
+
+
 def train_logistic_model(spark, folder):
-    c = candidates(spark, folder)
-    coef = c.logistic.coefficients.toArray().tolist()
-    rows = [(f, float(v)) for f, v in zip(mdl.FEATURES, coef)]
-    rows.append(("intercept", float(c.logistic.intercept)))
+    model = candidate(spark, folder, mdl.LOGISTIC).model
+    rows = [(f, float(v)) for f, v in zip(mdl.FEATURES, model.coefficients.toArray().tolist())]
+    rows.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
 def train_boosted_trees(spark, folder):
-    c = candidates(spark, folder)
+    fitted = candidate(spark, folder, mdl.BOOSTED)
     return spark.createDataFrame(
-        [(mdl.BOOSTED, c.boosted.getNumTrees, mdl.TREE_DEPTH, c.metrics[mdl.BOOSTED]["auc"])],
+        [(mdl.BOOSTED, fitted.model.getNumTrees, mdl.TREE_DEPTH, fitted.metrics["auc"])],
         "model_algorithm string, n_trees int, max_depth int, test_auc double")
 
 
@@ -422,7 +451,6 @@ def defect_profile(spark, folder):
 def apply_program_lookup(spark, folder):
     """The lookup applied to the code-only program dimension, with a changed flag."""
     from starhouse.plans import dimensions as dims
-    from starhouse.plans.batches import tag_batches
     f = feeds(spark, folder)
     tagged = tag_batches(f)
     codes_only = dims.load_dim_program(None, tagged.student, None).checkpoint(eager=True)
@@ -437,39 +465,24 @@ def apply_program_lookup(spark, folder):
 
 
 def load_staging_batch(spark, folder, batch_id: str | None = None, root: str | None = None):
-    """Stage one run's five feeds (default: the newest run that has all five), all or
-    nothing, logging each feed's step; returns one row per feed."""
-    from starhouse.session import new_output_dir
+    """Stage one run's five feeds (default: the newest run), all or nothing, logging each
+    feed's step; returns one row per feed."""
     from starhouse.sources.staging import load_staging_batch as stage
     f = feeds(spark, folder)
-    batch_id = batch_id or newest_complete_run(f)
-    return stage(spark, f, batch_id, root or new_output_dir(spark, "staging")).steps
-
-
-def newest_complete_run(f: Feeds) -> str:
-    """The newest run carrying all five feeds, else simply the newest run."""
-    from starhouse.plans.batches import complete_runs, run_orders
-    complete = complete_runs(f)
-    return (complete or run_orders(f))[-1][1]
+    return stage(spark, f, batch_id or run_orders(f)[-1][1],
+                 root or new_output_dir(spark, "staging")).steps
 
 
 def warehouse_refresh(spark, folder, root: str | None = None, now: dt.datetime = DEFAULT_NOW):
-    """Refresh the newest complete run on top of the published state of every earlier
-    run; returns the refresh's log rows."""
-    from starhouse.plans import refresh as rf
-    from starhouse.plans.batches import complete_runs, run_orders
-    from starhouse.session import new_output_dir
+    """Refresh the newest run on top of the published state of every earlier run; returns
+    the refresh's log rows."""
     f = feeds(spark, folder)
-    root = root or new_output_dir(spark, "warehouse")
-    complete = complete_runs(f)
-    if not complete:
-        raise rf.StagingError("no load run carries all five feeds")
-    order, batch_id = complete[-1]
-    earlier = [run for run in run_orders(f) if run[0] < order]
+    root = root or new_output_dir(spark, "refresh")
+    *earlier, (_, newest) = run_orders(f)
     if earlier:
-        rf.publish_warehouse(load_warehouse(spark, f, through=earlier[-1][0]), root,
-                             earlier[-1][1])
-    return rf.warehouse_refresh(spark, f, batch_id, root, now)
+        before = rf.load_for_publishing(spark, f, root, through=earlier[-1][0])
+        rf.publish_warehouse(before, root, earlier[-1][1])
+    return rf.warehouse_refresh(spark, f, newest, root, now)
 
 
 def replay_feed_batches(spark, folder):
@@ -478,26 +491,38 @@ def replay_feed_batches(spark, folder):
 
 
 def resume_after_failed_batch(spark, folder, root: str | None = None):
-    """Stop the refresh of the newest complete run part-way through publishing, rerun
-    it, catch up any later runs, and compare the published tables with one clean load
-    of every run. (Runs lacking one of the five feeds cannot be staged.)"""
-    from starhouse.plans import refresh as rf
-    from starhouse.plans.batches import complete_runs, run_orders
-    from starhouse.session import new_output_dir
+    """Stop the refresh of the newest run part-way, run it again, and compare the published
+    tables with one clean load of every run."""
     f = feeds(spark, folder)
-    runs = run_orders(f)
-    complete = complete_runs(f)
-    if not complete:
-        raise rf.StagingError("no load run carries all five feeds")
     return rf.resume_after_failed_batch(spark, f, root or new_output_dir(spark, "resume"),
-                                        runs, stop_at=runs.index(complete[-1]),
-                                        clean=warehouse(spark, folder))
+                                        run_orders(f), clean=warehouse(spark, folder))
+
+
+def back_out_run(spark, folder, batch_id: str | None = None, root: str | None = None):
+    """Publish the warehouse without one run (default: the second-newest); returns the
+    changes per table."""
+    from starhouse.plans.backout import back_out_run as back_out
+    f = feeds(spark, folder)
+    return back_out(spark, f, batch_id or run_orders(f)[-2][1], warehouse(spark, folder),
+                    root or new_output_dir(spark, "back-out"))
+
+
+def publish_reporting_views(spark, folder):
+    """Create or replace the twelve reporting views; returns each with its size."""
+    names = register_report_views(warehouse(spark, folder), read_table(spark, folder, "check_results"),
+                                  read_table(spark, folder, "score_history"))
+    return view_sizes(spark, names)
+
+
+def validate_history_tables(spark, folder):
+    from starhouse.plans.validation import validate_history_tables as check
+    histories = {name: read_table(spark, folder, name) for name in HISTORY_TABLES}
+    return check(histories, warehouse(spark, folder).dim_student)
 
 
 def export_donor_summary_csv(spark, folder, as_of: dt.date = DEFAULT_AS_OF,
                              path: str | None = None):
     """Write the donor giving summary as a CSV folder and return what the files hold."""
-    from starhouse.session import new_output_dir
     from starhouse.sources.export import export_csv, read_exported_csv
     summary = rpt.donor_giving_summary(warehouse(spark, folder), as_of)
     path = path or new_output_dir(spark, "export") + "/donor_giving_summary"
@@ -509,7 +534,6 @@ def train_and_score_risk(spark, folder, run_id: str | None = None,
                          now: dt.datetime = DEFAULT_NOW, root: str | None = None):
     """The whole model job; returns the scores it appended to the score history."""
     from starhouse.plans.risk_job import train_and_score
-    from starhouse.session import new_output_dir
     run = train_and_score(spark, warehouse(spark, folder), run_id or str(uuid.uuid4()), now,
                           root or new_output_dir(spark, "risk"), lambda: candidates(spark, folder))
     return run.scores

@@ -19,10 +19,6 @@ from starhouse.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
-def _default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(df: DataFrame, order: Sequence[Column | str], out: str = "row_number",
                 groups: Sequence[str] = (), start: Column | int = 1,
                 num_partitions: int | None = None) -> DataFrame:
@@ -35,8 +31,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out: str = "row_nu
     checkpoint_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_cols = [F.col(g) for g in groups] + order_cols
-    n = num_partitions or _default_partitions(df)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Without a count, adaptive execution merges small partitions.
+    count = [num_partitions] if num_partitions else []
+    ranged = df.repartitionByRange(*count, *sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.checkpoint(eager=True)
     mask = (1 << _POSITION_BITS) - 1
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())

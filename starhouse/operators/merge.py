@@ -73,36 +73,19 @@ def _next_key(current: DataFrame | None, surrogate: str) -> int:
     return max(int(top or 0), 0) + 1
 
 
-# Most rows one load run may change for its keys to be broadcast (checked by a count).
-BROADCAST_CHANGES_ROW_LIMIT = 2_000_000
-
-
 def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-           values: Sequence[str], surrogate: str | None = None,
-           broadcast_limit: int = BROADCAST_CHANGES_ROW_LIMIT) -> DataFrame:
+           values: Sequence[str], surrogate: str | None = None) -> DataFrame:
     """SCD type 1: a changed key overwrites every value (NULLs included), new keys are
     inserted, nothing is deleted. Existing surrogate keys never change; new ones
     continue above the current maximum in (first batch, business key) order.
 
     ``changes`` is :func:`latest_per_key` output (keys, values, batch_order, first_batch).
-    When the changes number at most ``broadcast_limit`` rows, their keys are broadcast:
-    untouched current rows pass through a map-side anti-join without a shuffle and only
-    the touched rows are merged. Larger changes take a full outer join.
     """
     cols = [*keys, *values, BATCH_ORDER, FIRST_BATCH]
+    new = changes.select(*cols)
     if current is None:
-        merged = changes.select(*cols)
-        if surrogate:
-            merged = number_rows(merged, [F.col(FIRST_BATCH), *keys], out=surrogate)
-        return merged
-    out_cols = [*cols, *([surrogate] if surrogate else [])]
-    cur = current.select(*out_cols)
-    new = changes.select(*cols).checkpoint(eager=True)
-    untouched = None
-    if new.count() <= broadcast_limit:
-        changed_keys = F.broadcast(new.select(*keys))
-        untouched = cur.join(changed_keys, list(keys), "left_anti")
-        cur = cur.join(changed_keys, list(keys), "left_semi")
+        return number_rows(new, [FIRST_BATCH, *keys], out=surrogate) if surrogate else new
+    cur = current.select(*cols, *([surrogate] if surrogate else []))
     joined = cur.alias("c").join(new.withColumn("_in", F.lit(True)).alias("n"), list(keys),
                                  "full_outer")
     # The newer batch wins, so a batch that arrives late cannot undo a later one.
@@ -112,16 +95,14 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
               for v in (*values, BATCH_ORDER)]
     merged = joined.select(
         *keys, *picked,
-        F.coalesce(F.col(f"c.{FIRST_BATCH}"), F.col(f"n.{FIRST_BATCH}")).alias(FIRST_BATCH),
+        F.least(F.col(f"c.{FIRST_BATCH}"), F.col(f"n.{FIRST_BATCH}")).alias(FIRST_BATCH),
         *([F.col(f"c.{surrogate}").alias(surrogate)] if surrogate else []))
-    if surrogate:
-        merged = merged.checkpoint(eager=True)
-        kept = merged.filter(F.col(surrogate).isNotNull())
-        added = number_rows(merged.filter(F.col(surrogate).isNull()).drop(surrogate),
-                            [F.col(FIRST_BATCH), *keys], out=surrogate,
-                            start=_next_key(current, surrogate))
-        merged = kept.unionByName(added)
-    return merged.unionByName(untouched) if untouched is not None else merged
+    if not surrogate:
+        return merged
+    merged = merged.checkpoint(eager=True)
+    added = number_rows(merged.filter(F.col(surrogate).isNull()).drop(surrogate),
+                        [FIRST_BATCH, *keys], out=surrogate, start=_next_key(current, surrogate))
+    return merged.filter(F.col(surrogate).isNotNull()).unionByName(added)
 
 
 def insert_missing(current: DataFrame | None, candidates: DataFrame, keys: Sequence[str],

@@ -39,24 +39,25 @@ def order_text(started_at, batch_id):
     return F.concat(F.date_format(started_at, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("#"), batch_id)
 
 
-def tag_batches(feeds: Feeds, runs: DataFrame | None = None,
-                through: str | None = None, after: str | None = None) -> Feeds:
+def tag_batches(feeds: Feeds, through: str | None = None, after: str | None = None) -> Feeds:
     """Add ``batch_order`` to every feed row; keep only runs after ``after`` and up to
     ``through`` when given.
 
-    The run table has one row per load run, so it is broadcast.
+    The run table has one row per load run. It is read once, joined as a local table, and
+    the chosen run ids are a literal filter that reaches the Parquet scans.
     """
-    runs = runs if runs is not None else run_starts(feeds)
-    if through is not None:
-        runs = runs.filter(F.col(BATCH_ORDER) <= F.lit(through))
-    if after is not None:
-        runs = runs.filter(F.col(BATCH_ORDER) > F.lit(after))
-    # One row per run: read once and joined as a local table, so the feeds are not
-    # rescanned for the run table by every load that uses them.
-    selected = runs.select("load_batch_id", BATCH_ORDER, BATCH_RANK)
-    small = F.broadcast(selected.sparkSession.createDataFrame(
-        selected.collect(), selected.schema))
-    return feeds.map(lambda _, df: df.join(small, "load_batch_id", "inner"))
+    runs = run_starts(feeds).select("load_batch_id", BATCH_ORDER, BATCH_RANK)
+    chosen = [r for r in runs.collect() if (through is None or r[BATCH_ORDER] <= through)
+              and (after is None or r[BATCH_ORDER] > after)]
+    small = F.broadcast(runs.sparkSession.createDataFrame(chosen, runs.schema))
+    ids = [r["load_batch_id"] for r in chosen]
+
+    def tag(_: str, df: DataFrame) -> DataFrame:
+        if through is not None or after is not None:
+            df = df.filter(F.col("load_batch_id").isin(ids))
+        return df.join(small, "load_batch_id")
+
+    return feeds.map(tag)
 
 
 def run_orders(feeds: Feeds) -> list[tuple[str, str]]:
@@ -65,18 +66,6 @@ def run_orders(feeds: Feeds) -> list[tuple[str, str]]:
     return sorted((r[0], r[1]) for r in rows)
 
 
-def complete_runs(feeds: Feeds) -> list[tuple[str, str]]:
-    """(batch_order, load_batch_id) of the runs that carry rows in all five feeds,
-    oldest first. Only these can be staged, since staging is all or nothing."""
-    present = [df.select("load_batch_id").distinct().withColumn("_feed", F.lit(name))
-               for name, df in feeds.feed_items()]
-    full = (reduce(DataFrame.unionByName, present).groupBy("load_batch_id")
-            .agg(F.count_distinct("_feed").alias("_n"))
-            .filter(F.col("_n") == len(present)).select("load_batch_id"))
-    ids = {r[0] for r in full.collect()}
-    return [run for run in run_orders(feeds) if run[1] in ids]
-
-
 def batch_order_of(feeds: Feeds, batch_id: str | None = None) -> str:
     """The ``batch_order`` of a run (default: the newest). Reads one row per run."""
     runs = run_starts(feeds)

@@ -106,55 +106,54 @@ def load_dim_employee(current: DataFrame | None, employee_feed: DataFrame,
 
 def load_dim_program(current: DataFrame | None, student_feed: DataFrame,
                      course_lookup: DataFrame | None = None) -> DataFrame:
-    """Insert distinct non-blank course texts as programs, then apply the course lookup.
+    """Insert the lookup's codes and every distinct non-blank course text as programs,
+    named by the lookup.
 
-    Lookup rows are reference data that exist before any run, so codes that only the
-    lookup knows are inserted as present from the start.
+    The lookup exists before any run, so its codes are numbered first; a program therefore
+    has the same key whether runs are loaded together or one by one.
     """
     codes = (student_feed.filter(present("course"))
              .groupBy(F.col("course").alias("program_code"))
-             .agg(F.min(BATCH_ORDER).alias(FIRST_BATCH))
-             .withColumn("_source", F.lit(0)))
+             .agg(F.min(BATCH_ORDER).alias(FIRST_BATCH)))
+    if course_lookup is not None:
+        listed = course_lookup.select(F.col("course_code").alias("program_code"),
+                                      F.lit("").alias(FIRST_BATCH))
+        codes = listed.unionByName(codes).groupBy("program_code").agg(
+            F.min(FIRST_BATCH).alias(FIRST_BATCH))
     members = current.filter(F.col("program_key") != -1) if current is not None else None
-    table = insert_missing(members, codes, ["program_code"], "program_key",
-                           order=[FIRST_BATCH, "_source", "program_code"])
-    if "program_name" not in table.columns:
-        table = table.withColumns({"program_name": F.col("program_code"),
+    table = insert_missing(members, codes, ["program_code"], "program_key")
+    if current is None:
+        table = table.withColumns({"program_name": F.lit(None).cast("string"),
                                    "program_area": F.lit(None).cast("string")})
-    else:
-        table = table.withColumn("program_name",
-                                 F.coalesce(F.col("program_name"), F.col("program_code")))
+    table = table.withColumn("program_name", F.coalesce("program_name", "program_code"))
     if course_lookup is not None:
-        table = apply_program_lookup(table, course_lookup)
-    table = table.select("program_key", "program_code", "program_name", "program_area",
-                         FIRST_BATCH, "_source")
-    return with_member(table, {**UNKNOWN_PROGRAM, "_source": 0}, "program_key")
+        table = _named_by_lookup(table, course_lookup)
+    table = table.select("program_key", "program_code", "program_name", "program_area", FIRST_BATCH)
+    return with_member(table, UNKNOWN_PROGRAM, "program_key")
 
 
-def apply_program_lookup(programs: DataFrame, course_lookup: DataFrame,
-                         applied_at: str = "") -> DataFrame:
+def _named_by_lookup(programs: DataFrame, course_lookup: DataFrame) -> DataFrame:
+    """Name and area from the lookup where it has the code. It is a small fixed table."""
+    lookup = F.broadcast(course_lookup.select(
+        F.col("course_code").alias("program_code"), F.lit(True).alias("_listed"),
+        F.col("program_name").alias("_name"), F.col("program_area").alias("_area")))
+    return programs.join(lookup, "program_code", "left").withColumns({
+        "program_name": F.coalesce("_name", "program_name"),
+        "program_area": F.when(F.col("_listed"), F.col("_area")).otherwise(F.col("program_area")),
+    }).drop("_listed", "_name", "_area")
+
+
+def apply_program_lookup(programs: DataFrame, course_lookup: DataFrame) -> DataFrame:
     """Name and group programs by the lookup, matching the durable program_code.
 
     Matched codes take the lookup's name and area and keep their keys; lookup codes with
     no member are inserted with new keys; other members keep their values. Applying it
-    again changes nothing. The lookup is a small fixed table, so it is broadcast.
+    again changes nothing.
     """
-    lookup = F.broadcast(course_lookup.select(
-        F.col("course_code").alias("program_code"),
-        F.col("program_name").alias("_lk_name"), F.col("program_area").alias("_lk_area")))
-    members = programs.filter(F.col("program_key") != -1)
-    named = members.join(lookup, "program_code", "left").select(
-        "program_key", "program_code",
-        F.coalesce(F.col("_lk_name"), F.col("program_name")).alias("program_name"),
-        F.when(F.col("_lk_name").isNotNull(), F.col("_lk_area"))
-        .otherwise(F.col("program_area")).alias("program_area"),
-        FIRST_BATCH, "_source")
-    unused = (lookup.join(members.select("program_code"), "program_code", "left_anti")
-              .select("program_code", F.col("_lk_name").alias("program_name"),
-                      F.col("_lk_area").alias("program_area"),
-                      F.lit(applied_at).alias(FIRST_BATCH), F.lit(1).alias("_source")))
-    return insert_missing(named, unused, ["program_code"], "program_key",
-                          order=[FIRST_BATCH, "_source", "program_code"])
+    members = _named_by_lookup(programs.filter(F.col("program_key") != -1), course_lookup)
+    listed = course_lookup.select(F.col("course_code").alias("program_code"), "program_name",
+                                  "program_area", F.lit("").alias(FIRST_BATCH))
+    return insert_missing(members, listed, ["program_code"], "program_key")
 
 
 def student_attributes(student_rows: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ from starhouse.functions.parsing import present, safe_date, safe_flag, safe_numb
 from starhouse.operators.merge import (
     BATCH_ORDER, FIRST_BATCH, Rejections, latest_per_key, reject_repeated_keys, upsert)
 
-CALENDAR_FIRST_YEAR = 2015
-CALENDAR_LAST_YEAR = 2030
-
 TERM_MEASURES = {
     "units_credited": ("credited", "smallint"),
     "units_enrolled": ("enrolled", "smallint"),

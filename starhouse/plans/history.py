@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import pass_fail, ratio, second_boundaries
+from starhouse.plans.features import student_risk_features
 from starhouse.plans.warehouse import Warehouse
 
 SEVERITY_RANK = {"Error": 1, "Warning": 2}
@@ -129,3 +130,56 @@ def labelled_scores(score_history: DataFrame, wh: Warehouse) -> DataFrame:
     return score_history.join(outcomes, "student_id").select(
         "model_run_id", "student_id", "predicted_probability", "predicted_class",
         F.when(F.col("outcome_status") == "Dropout", 1).otherwise(0).alias("actual"))
+
+
+def risk_tier_changes(score_history: DataFrame) -> DataFrame:
+    """Each student's score in the newest model run next to the one before it.
+
+    One aggregate per student finds both: the newest run's row, and the newest row of any
+    other run.
+    """
+    newest = score_history.agg(F.max_by("model_run_id", F.struct("scored_at_utc", "risk_score_key"))
+                               .alias("_run"))
+    in_newest = F.col("model_run_id") == F.col("_run")
+    score = F.struct("risk_tier", "predicted_probability")
+    order = F.struct("scored_at_utc", "risk_score_key")
+    pairs = (score_history.withColumn("_one", F.lit(1)).join(
+        F.broadcast(newest.withColumn("_one", F.lit(1))), "_one").groupBy("student_id").agg(
+            F.max_by(F.when(in_newest, score), F.when(in_newest, F.col("risk_score_key"))).alias("now"),
+            F.max_by(F.when(~in_newest, score), F.when(~in_newest, order)).alias("before")))
+    rank = {c: F.array_position(F.array(*map(F.lit, ("Low", "Medium", "High"))), F.col(f"{c}.risk_tier"))
+            for c in ("now", "before")}
+    change = (F.when(F.col("before").isNull(), "new").when(rank["now"] > rank["before"], "up")
+              .when(rank["now"] < rank["before"], "down").otherwise("same"))
+    return pairs.filter("now is not null").select(
+        "student_id", "now.risk_tier", F.col("now.predicted_probability").alias("dropout_probability"),
+        F.col("before.risk_tier").alias("previous_risk_tier"),
+        F.col("before.predicted_probability").alias("previous_probability"),
+        (F.col("now.predicted_probability") - F.col("before.predicted_probability"))
+        .cast("decimal(7,4)").alias("probability_change"), change.alias("tier_change"))
+
+
+AUDITED_GROUPS = ("is_male", "is_international", "is_displaced", "is_scholarship_holder", "is_debtor",
+                  "tuition_fees_up_to_date", "is_daytime_attendance")
+
+
+def risk_fairness_by_group(score_history: DataFrame, wh: Warehouse) -> DataFrame:
+    """How often the newest scores miss dropouts or raise false alarms, per group of students.
+
+    Only students who have dropped out or graduated count.
+    """
+    scores = student_risk_latest(score_history, wh).filter(
+        F.col("actual_outcome").isin("Dropout", "Graduate"))
+    groups = student_risk_features(wh).select("student_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("int").alias("attribute_value"))
+        for c in AUDITED_GROUPS])))
+    dropout, flagged = F.col("actual_outcome") == "Dropout", F.col("predicted_dropout") == 1
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(F.count_if(part & whole), F.count_if(whole)), F.lit(0.0))
+
+    return scores.join(groups, "student_id").groupBy("attribute", "attribute_value").agg(
+        F.count(F.lit(1)).alias("students"), F.count_if(dropout).alias("dropouts"),
+        F.count_if(flagged).alias("flagged"),
+        F.avg(F.col("dropout_probability").cast("double")).alias("mean_probability"),
+        share(flagged, dropout).alias("recall"), share(flagged, ~dropout).alias("false_alarm_rate"))

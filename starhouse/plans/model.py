@@ -116,43 +116,51 @@ def evaluate(scored: DataFrame, label: str = LABEL) -> dict:
             "recall": m["recall"]}
 
 
-@dataclass
+@dataclass(frozen=True)
+class Candidate:
+    """A fitted model, the scaler of its inputs if it needs one, and its test metrics."""
+
+    model: Model
+    scaler: Scaler | None
+    metrics: dict
+
+    def score(self, features: DataFrame) -> DataFrame:
+        return predict(self.model, features, self.scaler)
+
+
+def fit_candidate(split: DataFrame, name: str, trees: int = TREES) -> Candidate:
+    """Fit one model on the train split and measure it on the test split."""
+    train = split.filter(F.col("split") == "train")
+    scaler = Scaler.fit(train) if name == LOGISTIC else None
+    model = train_logistic(scaler.transform(train)) if scaler else train_boosted_trees(train, trees)
+    return Candidate(model, scaler, evaluate(
+        predict(model, split.filter(F.col("split") == "test"), scaler)))
+
+
+@dataclass(frozen=True)
 class Candidates:
-    scaler: Scaler
-    logistic: Model
-    boosted: Model
-    metrics: dict[str, dict]
+    """The fitted candidates by name."""
+
+    fitted: dict[str, Candidate]
 
     @property
     def winner(self) -> str:
         """Higher test AUC wins; a tie goes to the logistic model."""
-        return BOOSTED if self.metrics[BOOSTED]["auc"] > self.metrics[LOGISTIC]["auc"] \
-            else LOGISTIC
+        return max((LOGISTIC, BOOSTED), key=lambda name: self.fitted[name].metrics["auc"])
 
     def comparison(self, spark) -> DataFrame:
-        rows = [(name, m["auc"], m["f1"], m["precision"], m["recall"], name == self.winner)
-                for name, m in ((LOGISTIC, self.metrics[LOGISTIC]),
-                                (BOOSTED, self.metrics[BOOSTED]))]
+        rows = [(name, *(c.metrics[m] for m in ("auc", "f1", "precision", "recall")),
+                 name == self.winner) for name, c in self.fitted.items()]
         schema = "model_algorithm string, auc double, f1 double, precision double, " \
                  "recall double, selected boolean"
         return spark.createDataFrame(rows, schema)
 
     def score(self, features: DataFrame) -> DataFrame:
-        if self.winner == LOGISTIC:
-            return predict(self.logistic, features, self.scaler)
-        return predict(self.boosted, features)
+        return self.fitted[self.winner].score(features)
 
 
 def fit_candidates(split: DataFrame, trees: int = TREES) -> Candidates:
-    """Fit both candidates on the train split and score them on the test split."""
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    scaler = Scaler.fit(train)
-    logistic = train_logistic(scaler.transform(train))
-    boosted = train_boosted_trees(train, trees)
-    metrics = {LOGISTIC: evaluate(predict(logistic, test, scaler)),
-               BOOSTED: evaluate(predict(boosted, test))}
-    return Candidates(scaler, logistic, boosted, metrics)
+    return Candidates({name: fit_candidate(split, name, trees) for name in (LOGISTIC, BOOSTED)})
 
 
 def score_students(candidates: Candidates, features: DataFrame) -> DataFrame:

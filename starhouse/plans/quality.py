@@ -187,7 +187,8 @@ def run_checks(wh: Warehouse, staging: Staging, now: dt.datetime = DEFAULT_NOW,
     needed = sorted({m for c in checks for m in c.measures})
     sources = {"stg.student": staging.student, "stg.donor": staging.donor,
                "stg.employee": staging.employee, "stg.donation": staging.donation,
-               **wh.tables()}
+               **{name: getattr(wh, name) for name in {measures[m][0] for m in needed}
+                  if not name.startswith("stg.")}}
     by_source: dict[str, list[str]] = {}
     for m in needed:
         by_source.setdefault(measures[m][0], []).append(m)
@@ -217,29 +218,27 @@ def run_checks(wh: Warehouse, staging: Staging, now: dt.datetime = DEFAULT_NOW,
 
 
 class QualityGateError(RuntimeError):
-    """Raised when fail_on_error is set and an Error-severity check failed."""
+    """An Error check failed in a run that must not go on then."""
 
 
 def run_quality_checks(wh: Warehouse, staging: Staging, batch_id: str,
-                       now: dt.datetime = DEFAULT_NOW, fail_on_error: bool = False
-                       ) -> DataFrame:
-    """The whole battery stamped with the run's batch id and check time.
-
-    Failed Error checks are reported, not raised, unless ``fail_on_error`` is set.
-    """
-    rows = run_checks(wh, staging, now).select(
+                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The whole battery stamped with its batch id and check time."""
+    return run_checks(wh, staging, now).select(
         F.lit(batch_id).alias("load_batch_id"), *RESULT_COLUMNS,
         _now_col(now).alias("checked_at_utc"))
-    if fail_on_error:
-        rows = rows.checkpoint(eager=True)
-        bad = rows.filter((F.col("severity") == "Error") & ~F.col("check_passed"))
-        failed = [r["check_name"] for r in bad.select("check_name").collect()]
-        if failed:
-            raise QualityGateError(f"Error checks failed: {', '.join(failed)}")
-    return rows
 
 
-def duplicate_donation_id(staging: Staging, log_batch_id: str) -> DataFrame:
+def require_passed(rows: DataFrame) -> None:
+    """Raise if a check of severity Error failed."""
+    failed = [r["check_name"] for r in rows.filter(
+        (F.col("severity") == "Error") & ~F.col("check_passed")).select("check_name").collect()]
+    if failed:
+        raise QualityGateError(f"Error checks failed: {', '.join(failed)}")
+
+
+def duplicate_donation_id(staging: Staging, log_batch_id: str,
+                          now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The staged duplicate-id count, logged under a batch id of its own."""
     agg = staging.donation.agg(F.count(F.lit(1)).alias("n"),
                                F.count_distinct("donation_id").alias("d"))
@@ -250,4 +249,4 @@ def duplicate_donation_id(staging: Staging, log_batch_id: str) -> DataFrame:
         F.lit("stg.donation_raw").alias("target_object"), F.lit("Warning").alias("severity"),
         F.lit("0 duplicates").alias("expected_value"), dup.cast("string").alias("actual_value"),
         dup.cast("bigint").alias("failed_row_count"), (dup == 0).alias("check_passed"),
-        F.lit(log_batch_id).alias("load_batch_id"))
+        F.lit(log_batch_id).alias("load_batch_id"), _now_col(now).alias("checked_at_utc"))

@@ -263,24 +263,3 @@ def unknown_member_counts(wh: Warehouse) -> DataFrame:
     hours = wh.fact_staff_hours.agg(F.count_if(F.col("employee_key") == -1).alias("n")).select(
         F.lit("staff_hours rows on Unknown employee").alias("check_name"), "n")
     return gifts.unionByName(hours)
-
-
-
-# Reporting views analysts can query in SQL, by view name.
-REPORT_VIEWS = {
-    "vw_student_summary": student_summary,
-    "vw_dropout_rate_by_program": dropout_rate_by_program,
-    "vw_donations_by_fiscal_year": donations_by_fiscal_year,
-    "vw_donations_by_fiscal_year_clean": donations_by_fiscal_year_clean,
-    "vw_donation_exclusions": donation_exclusions,
-    "vw_donor_giving_summary": donor_giving_summary,
-    "vw_staff_hours_by_department": staff_hours_by_department,
-    "vw_date": calendar_view,
-}
-
-
-def register_report_views(wh: Warehouse) -> list[str]:
-    """Create or replace the reporting views over ``wh`` as temporary views."""
-    for name, build in REPORT_VIEWS.items():
-        build(wh).createOrReplaceTempView(name)
-    return list(REPORT_VIEWS)

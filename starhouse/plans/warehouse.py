@@ -8,118 +8,154 @@ paths share the same keyed merges, so they agree row for row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.operators.merge import Rejections
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
-from starhouse.plans.batches import run_starts, tag_batches
+from starhouse.plans.batches import tag_batches
 from starhouse.plans.calendar import build_dim_date
 from starhouse.session import new_output_dir
 from starhouse.sources.feeds import Feeds
 
 DIMENSIONS = ("dim_student", "dim_program", "dim_donor", "dim_department", "dim_employee")
 FACTS = ("fact_student_term", "fact_student_outcome", "fact_donation", "fact_staff_hours")
+TABLES = ("dim_date", *DIMENSIONS, *FACTS)
 SURROGATES = {"dim_student": "student_key", "dim_program": "program_key",
               "dim_donor": "donor_key", "dim_department": "department_key",
               "dim_employee": "employee_key", "dim_date": "date_key"}
+BUSINESS_KEYS = {"dim_student": "student_id", "dim_program": "program_code", "dim_donor": "donor_id",
+                 "dim_department": "department_name", "dim_employee": "employee_id"}
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    dim_date: DataFrame
-    dim_donor: DataFrame
-    dim_department: DataFrame
-    dim_employee: DataFrame
-    dim_program: DataFrame
-    dim_student: DataFrame
-    fact_student_term: DataFrame
-    fact_student_outcome: DataFrame
-    fact_donation: DataFrame
-    fact_staff_hours: DataFrame
-    rejections: DataFrame | None = None
+    """The tables of the star schema, one attribute each, as Parquet folders under ``path``.
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "rejections"}
+    ``rejections`` lists the keys for which tables refused a run.
+    """
 
-    def map(self, fn) -> "Warehouse":
-        """Apply ``fn(name, df)`` to every table."""
-        return replace(self, **{n: fn(n, df) for n, df in self.tables().items()})
+    path: str
 
-    def materialize(self, root: str) -> "Warehouse":
-        """Write every table as Parquet under ``root`` and read it back (cuts lineage;
-        later scans read only the columns and row groups they need)."""
-        return self.map(lambda name, df: materialize(df, f"{root}/{name}"))
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLES}
 
     def register_views(self, prefix: str = "") -> None:
         for name, df in self.tables().items():
             df.createOrReplaceTempView(f"{prefix}{name}")
 
 
+class StoredWarehouse(Warehouse):
+    """A warehouse that was written before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        for name in (*TABLES, "rejections"):
+            setattr(self, name, spark.read.parquet(f"{path}/{name}"))
+
+
+class LoadedWarehouse(Warehouse):
+    """A warehouse being loaded: a table is built and written when it is first asked for.
+
+    A table builds only those it depends on, so a report on donors reads no student feed.
+    Each is written once, which cuts its lineage, and read back, so that later scans read
+    only the columns and row groups they need.
+    """
+
+    def __init__(self, spark: SparkSession, feeds: Feeds, current: Warehouse | None, path: str,
+                 keys_of: Warehouse | None = None):
+        self.path, self._spark, self._feeds, self._current = path, spark, feeds, current
+        self._keys_of = keys_of
+        self._refused: dict[str, Rejections] = {}
+
+    def _before(self, name: str) -> DataFrame | None:
+        return getattr(self._current, name) if self._current is not None else None
+
+    def _keep(self, name: str, built: DataFrame | tuple[DataFrame, Rejections]) -> DataFrame:
+        if isinstance(built, tuple):
+            built, self._refused[name] = built
+        if self._keys_of is not None and name in BUSINESS_KEYS:
+            known = getattr(self._keys_of, name).select(
+                SURROGATES[name], F.col(BUSINESS_KEYS[name]).alias("_known"))
+            built = built.drop(SURROGATES[name]).join(
+                known, F.col(BUSINESS_KEYS[name]).eqNullSafe(F.col("_known"))).drop("_known")
+        built.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        return self._spark.read.parquet(f"{self.path}/{name}")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._keep("dim_date", build_dim_date(self._spark, self._before("dim_date")))
+
+    @cached_property
+    def dim_donor(self) -> DataFrame:
+        return self._keep("dim_donor", dims.load_dim_donor(
+            self._before("dim_donor"), self._feeds.donor))
+
+    @cached_property
+    def dim_department(self) -> DataFrame:
+        return self._keep("dim_department", dims.load_dim_department(
+            self._before("dim_department"), self._feeds.employee))
+
+    @cached_property
+    def dim_employee(self) -> DataFrame:
+        return self._keep("dim_employee", dims.load_dim_employee(
+            self._before("dim_employee"), self._feeds.employee, self.dim_department))
+
+    @cached_property
+    def dim_program(self) -> DataFrame:
+        return self._keep("dim_program", dims.load_dim_program(
+            self._before("dim_program"), self._feeds.student, self._feeds.course_lookup))
+
+    @cached_property
+    def dim_student(self) -> DataFrame:
+        return self._keep("dim_student", dims.load_dim_student(
+            self._before("dim_student"), self._feeds.student))
+
+    @cached_property
+    def fact_student_term(self) -> DataFrame:
+        return self._keep("fact_student_term", facts.load_fact_student_term(
+            self._before("fact_student_term"), self._feeds.student, self.dim_student,
+            self.dim_program))
+
+    @cached_property
+    def fact_student_outcome(self) -> DataFrame:
+        return self._keep("fact_student_outcome", facts.load_fact_student_outcome(
+            self._before("fact_student_outcome"), self._feeds.student, self.dim_student,
+            self.dim_program))
+
+    @cached_property
+    def fact_donation(self) -> DataFrame:
+        return self._keep("fact_donation", facts.load_fact_donation(
+            self._before("fact_donation"), self._feeds.donation, self.dim_donor, self.dim_date))
+
+    @cached_property
+    def fact_staff_hours(self) -> DataFrame:
+        return self._keep("fact_staff_hours", facts.load_fact_staff_hours(
+            self._before("fact_staff_hours"), self._feeds.staff_hours, self.dim_employee,
+            self.dim_date))
+
+    @cached_property
+    def rejections(self) -> DataFrame:
+        """Every table is built first, since each finds its own."""
+        self.tables()
+        found = [r.as_report() for r in self._refused.values()]
+        if self._current is not None:
+            found.append(self._current.rejections)
+        return self._keep("rejections", reduce(DataFrame.unionByName, found))
+
+
 def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None = None,
                    through: str | None = None, after: str | None = None,
-                   checkpoint: bool = True) -> Warehouse:
+                   path: str | None = None, keys_of: Warehouse | None = None) -> Warehouse:
     """Apply the feed rows of the runs after ``after`` and up to ``through`` (default:
-    all runs) to ``current``.
-
-    Dimensions load before facts, as within one run; each dimension is materialised
-    before the facts resolve against it, so every plan stays short.
-    """
-    tagged = tag_batches(feeds, run_starts(feeds), through, after)
-    cur = current.tables() if current is not None else {}
-    root = new_output_dir(spark, "warehouse-tables") if checkpoint else None
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, f"{root}/{name}") if checkpoint else df
-
-    dim_date = keep("dim_date", build_dim_date(spark, cur.get("dim_date")))
-    dim_donor, rej_donor = dims.load_dim_donor(cur.get("dim_donor"), tagged.donor)
-    dim_donor = keep("dim_donor", dim_donor)
-    dim_department = keep("dim_department", dims.load_dim_department(
-        cur.get("dim_department"), tagged.employee))
-    dim_employee, rej_employee = dims.load_dim_employee(
-        cur.get("dim_employee"), tagged.employee, dim_department)
-    dim_employee = keep("dim_employee", dim_employee)
-    dim_program = keep("dim_program", dims.load_dim_program(
-        cur.get("dim_program"), tagged.student, feeds.course_lookup))
-    dim_student, rej_student = dims.load_dim_student(cur.get("dim_student"), tagged.student)
-    dim_student = keep("dim_student", dim_student)
-    term, rej_term = facts.load_fact_student_term(
-        cur.get("fact_student_term"), tagged.student, dim_student, dim_program)
-    outcome, rej_outcome = facts.load_fact_student_outcome(
-        cur.get("fact_student_outcome"), tagged.student, dim_student, dim_program)
-    donation = facts.load_fact_donation(cur.get("fact_donation"), tagged.donation,
-                                        dim_donor, dim_date)
-    hours, rej_hours = facts.load_fact_staff_hours(
-        cur.get("fact_staff_hours"), tagged.staff_hours, dim_employee, dim_date)
-    rejections = [r.as_report() for r in
-                  (rej_donor, rej_employee, rej_student, rej_term, rej_outcome, rej_hours)]
-    rejected = reduce(DataFrame.unionByName, rejections)
-    if current is not None and current.rejections is not None:
-        rejected = current.rejections.unionByName(rejected)
-    return Warehouse(
-        dim_date=dim_date, dim_donor=dim_donor, dim_department=dim_department,
-        dim_employee=dim_employee, dim_program=dim_program, dim_student=dim_student,
-        fact_student_term=keep("fact_student_term", term),
-        fact_student_outcome=keep("fact_student_outcome", outcome),
-        fact_donation=keep("fact_donation", donation),
-        fact_staff_hours=keep("fact_staff_hours", hours),
-        rejections=rejected)
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder in the shared checkpoint area and read it
-    back: lineage is cut, and readers get column pruning and filter pushdown."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def known_members(df: DataFrame, surrogate: str) -> DataFrame:
-    """A dimension without its Unknown member."""
-    return df.filter(F.col(surrogate) != -1)
+    all runs) to ``current``. Tables are written under ``path``, by default a new folder in
+    the shared checkpoint area. With ``keys_of``, members keep the surrogate keys that they
+    have in that warehouse, which must know them all."""
+    tagged = tag_batches(feeds, through=through, after=after)
+    return LoadedWarehouse(spark, tagged, current, path or new_output_dir(spark, "warehouse"),
+                           keys_of)
 
 
 def load_rejections(wh: Warehouse) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starhouse.operators.keys import number_rows
 
@@ -59,13 +58,6 @@ def conform_columns(df: DataFrame, rename_map: dict[str, str],
     return renamed.withColumns(missing) if missing else renamed
 
 
-def add_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add every column of ``schema`` that ``df`` lacks, as NULL of its type."""
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields
-               if f.name not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``_file``, ``_split`` and ``_row``: the file, the split's start offset and the
     row's position within its split, which together order rows as they are in the

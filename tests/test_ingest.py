@@ -1,6 +1,6 @@
 import tempfile
 
-from starhouse.plans import reports as rpt
+from starhouse.plans.views import register_report_views
 from starhouse.plans.warehouse import load_rejections, load_warehouse
 from starhouse.sources.ingest import (
     STUDENT_ABSENT_COLUMNS, STUDENT_SOURCE_HEADERS, assign_row_ids, conform_columns,
@@ -45,7 +45,7 @@ def test_report_views_answer_sql(spark):
     feeds = make_feeds(spark, donors=[{"run": "run1", "donor_id": "DON1"}], gifts=[
         {"run": "run1", "donation_id": "D1", "donor_id": "DON1", "donation_date": "2024-08-01",
          "amount": "10.00"}])
-    names = rpt.register_report_views(load_warehouse(spark, feeds))
+    names = register_report_views(load_warehouse(spark, feeds))
     assert "vw_donations_by_fiscal_year" in names
     row = spark.sql("SELECT fiscal_year, total_raised FROM vw_donations_by_fiscal_year").first()
     assert (row.fiscal_year, str(row.total_raised)) == (2025, "10.00")

@@ -20,8 +20,10 @@ def test_quality_battery_appends_to_history(spark, sf0001, tmp_path):
     assert first.count() == 13
     assert first.select("load_batch_id", "checked_at_utc").distinct().count() == 1
     history = spark.read.parquet(f"{tmp_path}/check_results")
-    assert history.count() == 26
-    assert history.select("dq_result_key").distinct().count() == 26
+    # each battery is stored under an id of its own, and so is the duplicate count before it
+    sizes = [r["count"] for r in history.groupBy("load_batch_id").count().collect()]
+    assert sorted(sizes) == [1, 1, 13, 13]
+    assert history.select("dq_result_key").distinct().count() == 28
 
 
 def test_replay_counts_never_fall_and_end_at_the_final_counts(spark, sf0001):
@@ -40,6 +42,10 @@ def test_replay_counts_never_fall_and_end_at_the_final_counts(spark, sf0001):
 def test_stopped_refresh_reruns_to_the_clean_result(spark, sf0001, tmp_path):
     rows = jobs.resume_after_failed_batch(spark, sf0001, root=str(tmp_path)).collect()
     assert len(rows) == 10 and all(r.identical for r in rows)
+    history = spark.read.parquet(f"{tmp_path}/check_results")
+    assert history.filter("check_name <> 'duplicate_donation_id'").count() == 13
+    stops = spark.read.parquet(f"{tmp_path}/run_log").filter("run_status = 'Failed'").collect()
+    assert [r.step_name for r in stops] == ["load_warehouse"]
 
 
 def test_risk_job_scores_every_student_and_logs_each_step(spark, sf0001, tmp_path):

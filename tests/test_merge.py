@@ -80,7 +80,7 @@ def test_number_rows_is_dense_and_independent_of_partitioning(spark):
         assert sorted(ns) == list(range(1, len(ns) + 1))
 
 
-def test_broadcast_and_full_outer_merges_agree(spark):
+def test_upsert_takes_newer_rows_only_and_numbers_new_keys(spark):
     from starhouse.operators.merge import latest_per_key, upsert
     base = spark.createDataFrame(
         [("A", "a1", "r1", "r1"), ("B", "b1", "r1", "r1"), ("C", "c1", "r1", "r1")],
@@ -88,11 +88,25 @@ def test_broadcast_and_full_outer_merges_agree(spark):
     current = upsert(None, base, ["k"], ["v"], "sk")
     rows = spark.createDataFrame([("B", None, "r2"), ("D", "d2", "r2"), ("A", "a0", "r0")],
                                  "k string, v string, batch_order string")
-    changes = latest_per_key(rows, ["k"], ["v"])
-    small = upsert(current, changes, ["k"], ["v"], "sk")
-    large = upsert(current, changes, ["k"], ["v"], "sk", broadcast_limit=0)
-    a = sorted(map(tuple, small.select("k", "v", "sk", "batch_order").collect()), key=str)
-    b = sorted(map(tuple, large.select("k", "v", "sk", "batch_order").collect()), key=str)
-    assert a == b
-    assert a == sorted([("A", "a1", 1, "r1"), ("B", None, 2, "r2"), ("C", "c1", 3, "r1"),
-                        ("D", "d2", 4, "r2")], key=str)
+    merged = upsert(current, latest_per_key(rows, ["k"], ["v"]), ["k"], ["v"], "sk")
+    found = merged.select("k", "v", "sk", "batch_order").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("A", "a1", 1, "r1"), ("B", None, 2, "r2"), ("C", "c1", 3, "r1"), ("D", "d2", 4, "r2")], key=str)
+
+
+def test_program_keys_are_the_same_for_runs_together_and_one_by_one(spark):
+    # made-up students; course 9 isn't in the lookup and arrives in run2
+    feeds = make_feeds(spark, students=[
+        {"run": "run1", "student_id": "STU1", "course": "2"},
+        {"run": "run2", "student_id": "STU2", "course": "9"}])
+    first = run_orders(feeds)[0][0]
+    later = load_warehouse(spark, feeds, current=load_warehouse(spark, feeds, through=first), after=first)
+    together = load_warehouse(spark, feeds)
+    keys = [{r.program_code: r.program_key for r in wh.dim_program.collect()} for wh in (later, together)]
+    assert keys[0] == keys[1] == {None: -1, "1": 1, "2": 2, "3": 3, "9": 4}
+
+
+def test_a_table_reads_only_the_feeds_it_needs(spark):
+    wh = load_warehouse(spark, _donors(spark))
+    wh.dim_department.collect()
+    assert [name for name in wh.__dict__ if name.startswith(("dim_", "fact_"))] == ["dim_department"]

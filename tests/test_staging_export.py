@@ -1,9 +1,11 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.sources.export import export_csv, read_exported_csv
-from starhouse.sources.staging import load_staging_batch, read_raw_csv
+from starhouse.sources.staging import StagingError, load_staging_batch, read_raw_csv
+from starhouse.sources.versions import published_versions
 from tests.builders import make_feeds
 
 
@@ -11,21 +13,21 @@ def _root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_missing_feed_publishes_nothing_and_logs_failure(spark):
-    feeds = make_feeds(spark, donors=[{"run": "run1", "donor_id": "DON1"}],
-                       gifts=[{"run": "run1", "donation_id": "D1", "amount": "1.00"}])
+def test_unknown_run_publishes_nothing_and_logs_failure(spark):
+    feeds = make_feeds(spark, donors=[{"run": "run1", "donor_id": "DON1"}])
     root = _root()
-    result = load_staging_batch(spark, feeds, "run1", root)
-    assert result.path is None
-    assert {r.run_status for r in result.steps.collect()} == {"Failed"}
-    log = spark.read.parquet(f"{root}/run_log").collect()
-    assert [(r.step_name, r.run_status) for r in log] == [("load_batch", "Failed")]
-    try:
-        spark.read.parquet(f"{root}/staging/_published").count()
-        published = True
-    except Exception:
-        published = False
-    assert not published
+    with pytest.raises(StagingError):
+        load_staging_batch(spark, feeds, "run9", root)
+    failed = spark.read.parquet(f"{root}/run_log").filter("run_status = 'Failed'").collect()
+    assert [r.step_name for r in failed] == ["load_batch"] and "run9" in failed[0].error_message
+    assert not published_versions(spark, f"{root}/staging")
+
+
+def test_feed_without_rows_is_an_empty_delivery(spark):
+    feeds = make_feeds(spark, donors=[{"run": "run1", "donor_id": "DON1"}])
+    steps = {r.feed: r for r in load_staging_batch(spark, feeds, "run1", _root()).steps.collect()}
+    assert len(steps) == 5 and {r.run_status for r in steps.values()} == {"Succeeded"}
+    assert (steps["donor_raw"].rows_read, steps["employee_raw"].rows_read) == (1, 0)
 
 
 def test_complete_batch_is_staged_with_counts_and_repeats_kept(spark):

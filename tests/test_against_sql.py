@@ -6,6 +6,7 @@ import pytest
 from starhouse import jobs
 from starhouse.plans import features_sql as fs
 from starhouse.plans import history_sql as hs
+from starhouse.plans import members_sql as ms
 from starhouse.plans import quality_sql as qs
 from starhouse.plans import reports_sql as rs
 from starhouse.plans import warehouse_sql as ws
@@ -66,6 +67,12 @@ CASES = {
     "student_risk_training": fs.STUDENT_RISK_TRAINING_SQL,
     "label_distribution": fs.LABEL_DISTRIBUTION_SQL,
     "feature_coverage": fs.FEATURE_COVERAGE_SQL,
+    "recurring_giving_share": ms.RECURRING_GIVING_SHARE_SQL,
+    "giving_restatements_by_run": ms.GIVING_RESTATEMENTS_BY_RUN_SQL,
+    "member_load_times": ms.MEMBER_LOAD_TIMES_SQL,
+    "missing_timesheets": ms.MISSING_TIMESHEETS_SQL,
+    "risk_tier_changes": ms.RISK_TIER_CHANGES_SQL,
+    "risk_fairness_by_group": ms.RISK_FAIRNESS_BY_GROUP_SQL,
 }
 
 

@@ -18,6 +18,7 @@ SIMILARITY = 0.93
 PIVOTS = 128
 NEAREST = 5
 BLOCK_ROWS = 1024
+SAMPLE = 2048
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -35,14 +36,39 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int16)
 
 
-def pivot_lists(vectors: DataFrame, pivots: int, nearest: int) -> DataFrame:
+def spread_points(units: np.ndarray, count: int, similarity: float) -> np.ndarray:
+    """At most ``count`` of some unit vectors, each the farthest from those before it.
+
+    Any two are at least twice as far apart as linked vectors may be. So a dense group of
+    near copies holds hardly more than one, and its members agree on the nearest ones;
+    among many inside the group, noise would decide.
+    """
+    limit = 2 * similarity**2 - 1
+    chosen, near = [0], units @ units[0]
+    while len(chosen) < count and near.min() < limit:
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, units @ units[chosen[-1]])
+    return units[chosen]
+
+
+def reference_points(vectors: DataFrame, pivots: int, similarity: float) -> dict[int, np.ndarray]:
+    """For each vector length, points that are well apart, from a sample of about ``SAMPLE`` vectors."""
+    share = SAMPLE / max(vectors.count(), SAMPLE)
+    sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int(share * (1 << 40))).select(
+        "node", "vector").toArrow().sort_by("node")
+    sizes = np.array([len(v) for v in sample["vector"]], np.int64)
+    return {size: spread_points(unit_rows(sample["vector"].filter(pa.array(sizes == size))), pivots, similarity)
+            for size in set(sizes.tolist())}
+
+
+def pivot_lists(vectors: DataFrame, pivots: int, nearest: int, similarity: float) -> DataFrame:
     """Entries of the inverted lists: each vector under every two of its nearest reference points.
 
     Vectors in one list share at least two of them. ``vectors`` has ``node``, ``label``,
-    ``vector`` and ``copies``. The reference points are at most ``pivots`` of the vectors, in
-    a fixed random order; random directions stand in where a vector length has fewer.
+    ``vector`` and ``copies``. The reference points are at most ``pivots`` of the vectors, well
+    apart from each other; random directions stand in where a vector length has fewer.
     """
-    sample = [r["vector"] for r in vectors.orderBy(F.xxhash64("node"), "node").limit(pivots).select("vector").collect()]
+    chosen = reference_points(vectors, pivots, similarity)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points: dict[int, np.ndarray] = {}
@@ -50,11 +76,9 @@ def pivot_lists(vectors: DataFrame, pivots: int, nearest: int) -> DataFrame:
             sizes = np.asarray(batch.column("vector").value_lengths())
             for size in set(sizes.tolist()):
                 if size not in points:
-                    own = np.array([v for v in sample if len(v) == size], np.float64).reshape(-1, size)
+                    own = chosen.get(size, np.zeros((0, size)))
                     more = np.random.default_rng(size).normal(size=(pivots - len(own), size))
-                    own = np.concatenate([own, more])
-                    own /= np.abs(own).max(axis=1, keepdims=True)
-                    points[size] = own / np.linalg.norm(own, axis=1, keepdims=True)
+                    points[size] = np.concatenate([own, more / np.linalg.norm(more, axis=1, keepdims=True)])
                 part = batch.filter(pa.array(sizes == size))
                 order = nearest_pivots(unit_rows(part.column("vector")), points[size], nearest)
                 close = np.sort(order, axis=1)
@@ -75,7 +99,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, pivots: int
 
     Two vectors meet in every list that they share; their link counts in the first only.
     """
-    lists = pivot_lists(vectors, pivots, nearest).withColumn(
+    lists = pivot_lists(vectors, pivots, nearest, similarity).withColumn(
         "grp", F.xxhash64("label", F.size("vector"), "list")).drop("label")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i] == (0, i) for i in (201, 202, 203, 204, 205))
 
 
+def test_links_in_a_large_group_of_distinct_near_copies(spark):
+    rng = np.random.default_rng(6)
+    noise = rng.normal(size=(1500, 64))
+    noise[::3] = rng.normal(size=64) + 0.22 * noise[::3]
+    units = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in vector_groups(table).collect())
+    linked = int((units @ units.T >= 0.93).sum()) - len(units)
+    assert linked > 100_000 and 0.9 * linked <= found <= linked
+
+
 def test_empty_tables(spark):
     assert simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

@@ -76,19 +76,21 @@ def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
     """Weak parts with what they need within ``reach`` characters, as an array ``linked`` per ``text_key``.
 
     An interval join: a part's scope reaches from ``reach`` before its start to ``reach``
-    after it. Texts are cut into cells of that length, and a scope meets the parts of
-    three cells. Parts have a least length, so a cell holds few, and no text gives a large
-    group.
+    after its end. Texts are cut into cells of that length; a part lies in every cell that
+    it covers, and its scope takes in one more on each side. Parts have a least length, so
+    a cell holds few, and no text gives a large group.
     """
     texts = found.where(F.size("weak") > 0).select("text_key", F.array_union("strong", "weak").alias("parts"))
     role = F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), F.col("part.kind") + 1)
     parts = (texts.select("text_key", F.explode("parts").alias("part")).distinct()
-             .withColumn("role", role).withColumn("cell", F.floor(F.col("part.start") / reach)))
+             .withColumn("role", role).withColumn("first", F.floor(F.col("part.start") / reach))
+             .withColumn("last", F.floor(F.col("part.end") / reach)))
     weak = (parts.where(F.col("part.kind") >= len(STRONG))
-            .withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1))))
-    other = parts.select("text_key", "cell", F.col("role").alias("other_role"),
-                         F.col("part.start").alias("other_start"))
-    near = weak.join(other, ["text_key", "cell"]).where(F.abs(F.col("part.start") - F.col("other_start")) <= reach)
+            .withColumn("cell", F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1))))
+    other = parts.select("text_key", F.explode(F.sequence("first", "last")).alias("cell"), F.col("role").alias("other_role"),
+                         F.col("part.start").alias("other_start"), F.col("part.end").alias("other_end"))
+    near = weak.join(other, ["text_key", "cell"]).where(
+        (F.col("other_start") - F.col("part.end") <= reach) & (F.col("part.start") - F.col("other_end") <= reach))
     roles = near.groupBy("text_key", "part").agg(F.collect_set("other_role").alias("roles"))
     enough = F.lit(False)
     for kind, needs in NEEDS.items():

@@ -23,7 +23,7 @@ STRONG = {
 WEAK = {
     "user": (r"""(?i:user(?:_?name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]+)""", 1, 3),
     "key": (r"(?<![A-Za-z0-9+/=_-])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{20,}={0,2}", 0, 20),
-    "endpoint": (r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}\b""", 0, 8),
+    "endpoint": (r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}\b", 0, 8),
 }
 KINDS = [*STRONG, *WEAK]
 ROLES = {"access": "identifier", "user": "identifier", "assign": "secret", "hex": "secret", "key": "secret",
@@ -34,6 +34,24 @@ NEEDS = {"user": ["secret"], "key": ["identifier"], "endpoint": ["identifier", "
 PART = "struct<start:int,kind:int,end:int>"
 
 
+def find_addresses(text: str) -> list[tuple[int, int]]:
+    """Start and end of every ``scheme://address``.
+
+    The scheme is read backwards from its colon, so long runs of letters are read once.
+    """
+    found, at, read = [], text.find("://"), 0
+    while at >= 0:
+        run = re.match(r"[a-z0-9+.-]*", text[read:at][::-1]).end()
+        scheme = text[at - run:at].lstrip("0123456789+.-")
+        read = at + 3
+        address = re.compile(r"""[^\s"'<>]+""", re.ASCII).match(text, read) if scheme else None
+        if address:
+            found.append((at - len(scheme), address.end()))
+            read = address.end()
+        at = text.find("://", read)
+    return found
+
+
 def find_parts(text: str, patterns: dict) -> list[dict]:
     """Every part of a text, by kind; matches whose counted group is too short are dropped."""
     found = []
@@ -42,12 +60,33 @@ def find_parts(text: str, patterns: dict) -> list[dict]:
             continue
         if kind == "endpoint" and ":" not in text:
             continue
-        for match in re.finditer(pattern, text, re.ASCII):
-            if match.end(group) - match.start(group) >= least:
-                found.append({"start": match.start(), "kind": KINDS.index(kind), "end": match.end()})
+        spots = [m.span() for m in re.finditer(pattern, text, re.ASCII) if m.end(group) - m.start(group) >= least]
+        if kind == "endpoint":
+            spots = _apart(sorted(spots + [a for a in find_addresses(text) if a[1] - a[0] >= least]))
+        found += [{"start": a, "kind": KINDS.index(kind), "end": b} for a, b in spots]
     return found
 
 
+def _apart(spots: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spots without those that begin inside an earlier one."""
+    kept, end = [], 0
+    for a, b in spots:
+        if a >= end:
+            kept.append((a, b))
+            end = b
+    return kept
+
+
+def _outside(weak: list[dict], strong: list[dict], length: int) -> list[dict]:
+    """Weak parts that no strong part touches."""
+    if not (weak and strong):
+        return weak
+    taken = bytearray(length)
+    for part in strong:
+        taken[part["start"]:part["end"]] = b"1" * (part["end"] - part["start"])
+    return [part for part in weak if b"1" not in taken[part["start"]:part["end"]]]
+
+
 def scan(text: Column) -> Column:
     """Arrays ``strong`` and ``weak`` of the parts in a text (code points, end exclusive); null is empty.
 
@@ -64,8 +103,7 @@ def scan(text: Column) -> Column:
             weak = find_parts(text, {k: WEAK[k] for k in ("user", "endpoint")})
             if weak or any(p["kind"] == KINDS.index("access") for p in strong):
                 weak += find_parts(text, {"key": WEAK["key"]})
-            rows.append({"strong": strong, "weak": [
-                w for w in weak if not any(s["start"] < w["end"] and w["start"] < s["end"] for s in strong)]})
+            rows.append({"strong": strong, "weak": _outside(weak, strong, len(text))})
         part = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         return pa.array(rows, pa.struct([("strong", part), ("weak", part)]))
 
@@ -99,6 +137,11 @@ def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
     return roles.where(enough).groupBy("text_key").agg(F.collect_list("part").alias("linked"))
 
 
+def text_key(text: Column) -> Column:
+    """The SHA-256 of a text, which stands for it in joins; null is empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = REACH) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_key`` and ``strong`` and ``linked``, arrays of parts.
 
@@ -107,9 +150,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     (its place in ``KINDS``) and ``end``. Texts are joined by their SHA-256, so null or
     repeated ids do no harm and copies are linked once. Other columns are not returned.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = materialize(docs.select(F.col(id_col), F.sha2(text.cast("binary"), 256).alias("text_key"),
-                                    scan(text).alias("found")).select(id_col, "text_key", "found.*"), "secrets")
+    found = materialize(docs.select(F.col(id_col), text_key(F.col(text_col)).alias("text_key"),
+                                    scan(F.col(text_col)).alias("found")).select(id_col, "text_key", "found.*"), "secrets")
     linked = found.join(link_parts(found, reach), "text_key", "left")
     return linked.select(id_col, "text_key", "strong",
                          F.coalesce("linked", F.array().cast(f"array<{PART}>")).alias("linked"))
@@ -137,27 +179,31 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rewriting stage: every reported part of a text gives way to ``[secret]``; ``n_chars`` follows.
 
-    All documents stay. Overlapping parts are masked as one.
+    All rows stay, those with null or repeated ids too, and so do all other columns,
+    whatever their names. Null texts stay null. Overlapping parts are masked as one. Only
+    texts that hold parts are joined with what was linked in them.
     """
-    found = find_secrets(docs)
-    hit = (found.select("text_key", F.array_sort(F.concat("strong", "linked")).alias("parts"))
-           .where(F.size("parts") > 0).groupBy("text_key").agg(F.first("parts").alias("parts")))
+    rows = materialize(docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("text_key"),
+                                   scan(F.col("text")).alias("found")).select("row", "text_key", "found.*"), "secrets-stage")
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, parts: pa.Array) -> pa.Array:
         rows = []
         for text, spots in zip(texts.to_pylist(), parts.to_pylist(), strict=True):
             done, at = [], 0
-            for p in spots or []:
+            for p in spots:
                 if p["start"] >= at:
                     done += [text[at:p["start"]], MASK]
                 at = max(at, p["end"])
-            rows.append(text if text is None else "".join(done) + text[at:])
+            rows.append("".join(done) + text[at:])
         return pa.array(rows, pa.string())
 
-    keyed = docs.withColumn("text_key", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    joined = keyed.join(hit, "text_key", "left")
-    text = F.when(F.col("parts").isNull(), F.col("text")).otherwise(masked("text", "parts"))
-    return joined.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("parts").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-    ).select(*docs.columns)
+    weak, strong = F.size("weak") > 0, F.size("strong") > 0
+    linked = rows.where(weak).join(link_parts(rows), "text_key", "left").select(
+        "row", F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{PART}>"))).alias("parts"))
+    parts = linked.unionByName(rows.where(~weak & strong).select("row", F.col("strong").alias("parts")))
+    hit = parts.where(F.size("parts") > 0).withColumn("clean", masked("row.text", F.array_sort("parts")))
+    length = F.char_length("clean").cast(docs.schema["n_chars"].dataType)
+    return (hit.select(F.col("row").withField("text", F.col("clean")).withField("n_chars", length).alias("row"))
+            .unionByName(parts.where(F.size("parts") == 0).select("row"))
+            .unionByName(rows.where(~weak & ~strong).select("row")).select("row.*"))

@@ -129,11 +129,12 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Filtering stage: one document of each near-duplicate group stays, the one with the smallest id.
 
-    Exactly one row of a group stays even if its rows repeat or have no id.
+    Exactly one row of a group stays even if its rows repeat or have no id. Kept rows keep
+    all their columns, whatever their names.
     """
-    rows = materialize(docs.withColumns({"row_number": F.monotonically_increasing_id(),
-                                         "fp": fingerprint(F.col("text"))}), "simhash-stage")
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_number"),
+                                   fingerprint(F.col("text")).alias("fp")), "simhash-stage")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_number"))
-    kept = (with_roots(rows.select("row_number", "doc_id", "fp")).groupBy("root")
+    kept = (with_roots(rows.select("row_number", "row.doc_id", "fp")).groupBy("root")
             .agg(first.alias("first")).select("first.row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row_number", "left_semi").select("row.*")

@@ -16,14 +16,14 @@ NULL_TOKENS = (
 )
 
 # Numbers: optional minus, digits, optional point followed by digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Accepted date layouts, each guarded by the shape of the text.
 DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (r"^[0-9]{8}\z", "yyyyMMdd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
 )
 
 

@@ -53,3 +53,10 @@ def test_safe_date_layouts_and_impossible_dates(spark):
 def test_is_blank(spark):
     df = _one_col(spark, ["", "   ", "IT ", None]).select(is_blank("v").alias("b"))
     assert [r.b for r in df.collect()] == [True, True, False, True]
+
+
+def test_text_with_a_line_feed_is_no_number_flag_or_date(spark):
+    df = _one_col(spark, ["12\n", "1\n", "2024-01-02\n"]).select(
+        safe_number("v", "int").alias("n"), safe_number("v", "decimal(6,2)").alias("d"), safe_flag("v").alias("f"),
+        safe_date("v").alias("day"))
+    assert {tuple(r) for r in df.collect()} == {(None, None, None, None)}

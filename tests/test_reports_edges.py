@@ -1,5 +1,6 @@
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,8 +74,7 @@ def test_fiscal_years_cap_and_unknown_donors(wh):
 
 
 def test_reconciliation_is_null_without_outliers(wh):
-    small = wh.map(lambda n, df: df.filter(F.col("amount") <= 100000)
-                   if n == "fact_donation" else df)
+    small = SimpleNamespace(fact_donation=wh.fact_donation.filter(F.col("amount") <= 100000))
     rec = rpt.donation_reconciliation(small).first()
     assert rec.excluded_total is None and rec.reconciliation_delta is None
 

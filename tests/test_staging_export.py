@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.sources.export import export_csv, read_exported_csv
-from starhouse.sources.staging import StagingError, load_staging_batch, read_raw_csv
+from starhouse.sources.ingest import read_raw_csv
+from starhouse.sources.staging import StagingError, load_staging_batch
 from starhouse.sources.versions import published_versions
 from tests.builders import make_feeds
 

@@ -24,6 +24,7 @@ from starhouse.plans import published as pub
 from starhouse.plans import quality as qc
 from starhouse.plans import refresh as rf
 from starhouse.plans import reports as rpt
+from starhouse.plans import stewardship
 from starhouse.plans.batches import batch_order_of, run_orders, tag_batches
 from starhouse.plans.views import register_report_views, view_sizes
 from starhouse.plans.warehouse import Warehouse, load_warehouse
@@ -168,7 +169,7 @@ def giving_restatements_by_run(spark, folder):
 
 
 def member_load_times(spark, folder):
-    return members.member_load_times(warehouse(spark, folder), feeds(spark, folder))
+    return members.member_load_times(warehouse(spark, folder))
 
 
 def missing_timesheets(spark, folder, as_of: dt.date = DEFAULT_AS_OF, weeks: int = 104):
@@ -474,12 +475,12 @@ def load_staging_batch(spark, folder, batch_id: str | None = None, root: str | N
 
 
 def warehouse_refresh(spark, folder, root: str | None = None, now: dt.datetime = DEFAULT_NOW):
-    """Refresh the newest run on top of the published state of every earlier run; returns
-    the refresh's log rows."""
+    """Refresh the newest run on top of the warehouse published under ``root``; returns the
+    refresh's log rows. Where nothing is published yet, every earlier run is loaded first."""
     f = feeds(spark, folder)
     root = root or new_output_dir(spark, "refresh")
     *earlier, (_, newest) = run_orders(f)
-    if earlier:
+    if earlier and rf.published_warehouse(spark, root) is None:
         before = rf.load_for_publishing(spark, f, root, through=earlier[-1][0])
         rf.publish_warehouse(before, root, earlier[-1][1])
     return rf.warehouse_refresh(spark, f, newest, root, now)
@@ -514,6 +515,27 @@ def publish_reporting_views(spark, folder):
     return view_sizes(spark, names)
 
 
+def check_text_lengths(spark, folder):
+    from starhouse.plans.validation import check_text_lengths as check
+    return check(warehouse(spark, folder))
+
+
+def label_variants(spark, folder):
+    return stewardship.label_variants(feeds(spark, folder))
+
+
+def unreadable_values(spark, folder):
+    return stewardship.unreadable_values(feeds(spark, folder))
+
+
+def donor_households(spark, folder):
+    return stewardship.donor_households(feeds(spark, folder))
+
+
+def member_history(spark, folder):
+    return stewardship.member_history(feeds(spark, folder))
+
+
 def validate_history_tables(spark, folder):
     from starhouse.plans.validation import validate_history_tables as check
     histories = {name: read_table(spark, folder, name) for name in HISTORY_TABLES}

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.operators.buckets import KeyedTable
 from starhouse.operators.keys import number_rows
+from starhouse.session import checkpoint_root
 
 BATCH_ORDER = "batch_order"
 FIRST_BATCH = "first_batch"
 
+# Rows that carry their load time give members that know when they were created and updated.
+LOADED_AT, CREATED_AT, UPDATED_AT = "loaded_at_utc", "created_at_utc", "updated_at_utc"
+
 
 @dataclass(frozen=True)
 class Rejections:
@@ -57,13 +62,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
                    order: str = BATCH_ORDER) -> DataFrame:
     """One row per key: the values of its newest batch, plus the first batch it was seen.
 
+    Rows with ``loaded_at_utc`` also give the load times of the first and the newest batch.
     An aggregate rather than a window, so a hot key is combined map-side.
     """
+    timed = LOADED_AT in rows.columns
+    taken = [*map(F.col, values), F.col(order).alias("_o"), *([F.col(LOADED_AT).alias(UPDATED_AT)] if timed else [])]
     agg = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, F.col(order).alias("_o")), F.col(order)).alias("_r"),
-        F.min(order).alias(FIRST_BATCH))
+        F.max_by(F.struct(*taken), F.col(order)).alias("_r"), F.min(order).alias(FIRST_BATCH),
+        *([F.min_by(LOADED_AT, order).alias(CREATED_AT)] if timed else []))
     return agg.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values],
-                      F.col("_r._o").alias(order), FIRST_BATCH)
+                      F.col("_r._o").alias(order), FIRST_BATCH,
+                      *([CREATED_AT, F.col(f"_r.{UPDATED_AT}").alias(UPDATED_AT)] if timed else []))
 
 
 def _next_key(current: DataFrame | None, surrogate: str) -> int:
@@ -73,19 +82,32 @@ def _next_key(current: DataFrame | None, surrogate: str) -> int:
     return max(int(top or 0), 0) + 1
 
 
-def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
+def upsert(current: DataFrame | KeyedTable | None, changes: DataFrame, keys: Sequence[str],
            values: Sequence[str], surrogate: str | None = None) -> DataFrame:
     """SCD type 1: a changed key overwrites every value (NULLs included), new keys are
     inserted, nothing is deleted. Existing surrogate keys never change; new ones
     continue above the current maximum in (first batch, business key) order.
 
-    ``changes`` is :func:`latest_per_key` output (keys, values, batch_order, first_batch).
+    ``changes`` is :func:`latest_per_key` output (keys, values, batch_order, first_batch and
+    load times, if it has them). Of a table in buckets only those that the changes touch are
+    read and returned. A current table from before load times were kept has NULL for them.
     """
-    cols = [*keys, *values, BATCH_ORDER, FIRST_BATCH]
-    new = changes.select(*cols)
+    timed = CREATED_AT in changes.columns
+    values = [*values, UPDATED_AT] if timed else values
+    new = changes.select(*keys, *values, BATCH_ORDER, FIRST_BATCH, *([CREATED_AT] if timed else []))
     if current is None:
         return number_rows(new, [FIRST_BATCH, *keys], out=surrogate) if surrogate else new
-    cur = current.select(*cols, *([surrogate] if surrogate else []))
+    start = 1
+    if isinstance(current, KeyedTable):
+        start = _next_key(current.read(), surrogate) if surrogate else 1
+        if current.buckets > 1:
+            checkpoint_root(current.spark)
+            new = new.checkpoint(eager=True)
+        current = current.touched_by(new)
+    elif surrogate:
+        start = _next_key(current, surrogate)
+    cur = current.withColumns({c: F.lit(None).cast(new.schema[c].dataType) for c in new.columns if c not in current.columns})
+    cur = cur.select(*new.columns, *([surrogate] if surrogate else []))
     joined = cur.alias("c").join(new.withColumn("_in", F.lit(True)).alias("n"), list(keys),
                                  "full_outer")
     # The newer batch wins, so a batch that arrives late cannot undo a later one.
@@ -93,6 +115,9 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
                                  | (F.col(f"n.{BATCH_ORDER}") >= F.col(f"c.{BATCH_ORDER}")))
     picked = [F.when(take_new, F.col(f"n.{v}")).otherwise(F.col(f"c.{v}")).alias(v)
               for v in (*values, BATCH_ORDER)]
+    if timed:
+        first = F.coalesce(F.col(f"n.{FIRST_BATCH}") < F.col(f"c.{FIRST_BATCH}"), F.col(f"c.{FIRST_BATCH}").isNull())
+        picked.append(F.when(first, F.col(f"n.{CREATED_AT}")).otherwise(F.col(f"c.{CREATED_AT}")).alias(CREATED_AT))
     merged = joined.select(
         *keys, *picked,
         F.least(F.col(f"c.{FIRST_BATCH}"), F.col(f"n.{FIRST_BATCH}")).alias(FIRST_BATCH),
@@ -101,7 +126,7 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],
         return merged
     merged = merged.checkpoint(eager=True)
     added = number_rows(merged.filter(F.col(surrogate).isNull()).drop(surrogate),
-                        [FIRST_BATCH, *keys], out=surrogate, start=_next_key(current, surrogate))
+                        [FIRST_BATCH, *keys], out=surrogate, start=start)
     return merged.filter(F.col(surrogate).isNotNull()).unionByName(added)
 
 

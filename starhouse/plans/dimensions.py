@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.parsing import present, safe_date, safe_flag, safe_number
 from starhouse.operators.merge import (
-    BATCH_ORDER, FIRST_BATCH, Rejections, insert_missing, latest_per_key,
+    BATCH_ORDER, FIRST_BATCH, LOADED_AT, Rejections, insert_missing, latest_per_key,
     reject_repeated_keys, upsert, with_member)
 
 DONOR_VALUES = ["donor_name", "donor_type", "region", "donor_since_date", "load_batch_id"]
@@ -51,13 +51,17 @@ UNKNOWN_STUDENT = {"student_key": -1, "student_id": "UNKNOWN", "gender": "Unknow
                    BATCH_ORDER: "", FIRST_BATCH: ""}
 
 
+def donor_attributes(donor_feed: DataFrame) -> DataFrame:
+    """Typed dimension attributes of staged donor rows; email is not kept."""
+    return donor_feed.filter(present("donor_id")).select(
+        "donor_id", "donor_name", "donor_type", "region",
+        safe_date("donor_since").alias("donor_since_date"), "load_batch_id", LOADED_AT, BATCH_ORDER)
+
+
 def load_dim_donor(current: DataFrame | None, donor_feed: DataFrame
                    ) -> tuple[DataFrame, Rejections]:
-    """Upsert donors on donor_id; donor_since parsed to a date; email is not kept."""
-    rows = donor_feed.filter(present("donor_id")).select(
-        "donor_id", "donor_name", "donor_type", "region",
-        safe_date("donor_since").alias("donor_since_date"), "load_batch_id", BATCH_ORDER)
-    accepted, rejections = reject_repeated_keys(rows, ["donor_id"], "dim_donor")
+    """Upsert donors on donor_id."""
+    accepted, rejections = reject_repeated_keys(donor_attributes(donor_feed), ["donor_id"], "dim_donor")
     changes = latest_per_key(accepted, ["donor_id"], DONOR_VALUES)
     table = upsert(current, changes, ["donor_id"], DONOR_VALUES, "donor_key")
     if current is None:
@@ -77,16 +81,21 @@ def load_dim_department(current: DataFrame | None, employee_feed: DataFrame) ->
     return table
 
 
-def load_dim_employee(current: DataFrame | None, employee_feed: DataFrame,
-                      dim_department: DataFrame) -> tuple[DataFrame, Rejections]:
-    """Upsert employees on employee_id; the department text resolves to its member."""
-    rows = employee_feed.filter(present("employee_id")).select(
+def employee_attributes(employee_feed: DataFrame) -> DataFrame:
+    """Typed dimension attributes of staged employee rows, with the department's text."""
+    return employee_feed.filter(present("employee_id")).select(
         "employee_id", "employee_name", "department", "job_title",
         safe_date("hire_date").alias("hire_date"),
         safe_date("termination_date").alias("termination_date"),
         "employment_status", safe_flag("is_full_time").alias("is_full_time"),
-        "load_batch_id", BATCH_ORDER)
-    accepted, rejections = reject_repeated_keys(rows, ["employee_id"], "dim_employee")
+        "load_batch_id", LOADED_AT, BATCH_ORDER)
+
+
+def load_dim_employee(current: DataFrame | None, employee_feed: DataFrame,
+                      dim_department: DataFrame) -> tuple[DataFrame, Rejections]:
+    """Upsert employees on employee_id; the department text resolves to its member."""
+    accepted, rejections = reject_repeated_keys(
+        employee_attributes(employee_feed), ["employee_id"], "dim_employee")
     latest = latest_per_key(accepted, ["employee_id"],
                             [v for v in EMPLOYEE_VALUES if v != "department_key"])
     depts = dim_department.filter(F.col("department_key") != -1).select(
@@ -158,20 +167,19 @@ def apply_program_lookup(programs: DataFrame, course_lookup: DataFrame) -> DataF
 
 def student_attributes(student_rows: DataFrame) -> DataFrame:
     """Typed dimension attributes of staged student rows."""
-    return student_rows.select(
+    return student_rows.filter(present("student_id")).select(
         "student_id", *STUDENT_TEXT,
         safe_number("age_at_enrollment", "smallint").alias("age_at_enrollment"),
         *[safe_flag(src).alias(dst) for dst, src in STUDENT_FLAGS.items()],
         safe_number("admission_grade", "decimal(6,2)").alias("admission_grade"),
         safe_number("previous_qualification_grade", "decimal(6,2)").alias("previous_qual_grade"),
-        "load_batch_id", BATCH_ORDER)
+        "load_batch_id", LOADED_AT, BATCH_ORDER)
 
 
 def load_dim_student(current: DataFrame | None, student_feed: DataFrame
                      ) -> tuple[DataFrame, Rejections]:
     """Upsert students on student_id with 17 typed attributes."""
-    rows = student_attributes(student_feed.filter(present("student_id")))
-    accepted, rejections = reject_repeated_keys(rows, ["student_id"], "dim_student")
+    accepted, rejections = reject_repeated_keys(student_attributes(student_feed), ["student_id"], "dim_student")
     changes = latest_per_key(accepted, ["student_id"], STUDENT_VALUES)
     table = upsert(current, changes, ["student_id"], STUDENT_VALUES, "student_key")
     if current is None:

@@ -8,33 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.merge import BATCH_ORDER, FIRST_BATCH
-from starhouse.plans.warehouse import Warehouse
-from starhouse.sources.feeds import Feeds
+from starhouse.operators.merge import CREATED_AT, UPDATED_AT
+from starhouse.plans.warehouse import BUSINESS_KEYS, SURROGATES, Warehouse
 
-MEMBERS = {"dim_donor": ("donor", "donor_key", "donor_id"),
-           "dim_employee": ("employee", "employee_key", "employee_id"),
-           "dim_student": ("student", "student_key", "student_id")}
+MEMBERS = ("dim_donor", "dim_employee", "dim_student")
 
 
-def member_load_times(wh: Warehouse, feeds: Feeds) -> DataFrame:
-    """When each donor, employee and student was first loaded and last sent.
-
-    Members keep the first and the newest run that loaded them; a run's load time is that
-    of the member's own feed. The table of run times has one row per run.
-    """
-    parts = []
-    for table, (feed, key, member) in MEMBERS.items():
-        times = getattr(feeds, feed).groupBy("load_batch_id").agg(F.min("loaded_at_utc").alias("at"))
-        rows = getattr(wh, table).filter(F.col(key) != -1).select(
-            F.lit(table).alias("table_name"), F.col(member).alias("member_id"),
-            F.substring_index(FIRST_BATCH, "#", -1).alias("first"),
-            F.substring_index(BATCH_ORDER, "#", -1).alias("last"))
-        for run, name in (("first", "created_at_utc"), ("last", "updated_at_utc")):
-            rows = rows.join(F.broadcast(times.select(
-                F.col("load_batch_id").alias(run), F.col("at").alias(name))), run)
-        parts.append(rows.select("table_name", "member_id", "created_at_utc", "updated_at_utc"))
-    return reduce(DataFrame.unionByName, parts)
+def member_load_times(wh: Warehouse) -> DataFrame:
+    """When each donor, employee and student was first loaded and last sent, as their rows say."""
+    return reduce(DataFrame.unionByName, [
+        getattr(wh, table).filter(F.col(SURROGATES[table]) != -1).select(
+            F.lit(table).alias("table_name"), F.col(BUSINESS_KEYS[table]).alias("member_id"), CREATED_AT, UPDATED_AT)
+        for table in MEMBERS])
 
 
 def missing_timesheets(wh: Warehouse, as_of: dt.date, weeks: int = 104) -> DataFrame:

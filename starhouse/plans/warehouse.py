@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.operators.buckets import KeyedTable, saved_tables
 from starhouse.operators.merge import Rejections
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
@@ -29,15 +30,23 @@ SURROGATES = {"dim_student": "student_key", "dim_program": "program_key",
               "dim_employee": "employee_key", "dim_date": "date_key"}
 BUSINESS_KEYS = {"dim_student": "student_id", "dim_program": "program_code", "dim_donor": "donor_id",
                  "dim_department": "department_name", "dim_employee": "employee_id"}
+# Tables that runs change row by row, with the key that deals their rows into buckets. The
+# others are small and written whole.
+BUCKETED = {"dim_donor": ["donor_id"], "dim_employee": ["employee_id"], "dim_student": ["student_id"],
+            "fact_student_term": ["student_key", "term_number"], "fact_student_outcome": ["student_key"],
+            "fact_donation": ["donation_id"], "fact_staff_hours": ["employee_key", "date_key"]}
+BUCKET_LISTS = "_buckets"
 
 
 class Warehouse:
-    """The tables of the star schema, one attribute each, as Parquet folders under ``path``.
+    """The tables of the star schema, one attribute each, written under ``path``.
 
-    ``rejections`` lists the keys for which tables refused a run.
+    ``stored`` has the files of the tables built so far. ``rejections`` lists the keys for
+    which tables refused a run.
     """
 
     path: str
+    stored: dict[str, KeyedTable]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
@@ -51,9 +60,9 @@ class StoredWarehouse(Warehouse):
     """A warehouse that was written before."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self.stored = path, saved_tables(spark, f"{path}/{BUCKET_LISTS}")
         for name in (*TABLES, "rejections"):
-            setattr(self, name, spark.read.parquet(f"{path}/{name}"))
+            setattr(self, name, self.stored[name].read())
 
 
 class LoadedWarehouse(Warehouse):
@@ -61,17 +70,22 @@ class LoadedWarehouse(Warehouse):
 
     A table builds only those it depends on, so a report on donors reads no student feed.
     Each is written once, which cuts its lineage, and read back, so that later scans read
-    only the columns and row groups they need.
+    only the columns and row groups they need. Of a current warehouse in buckets, only
+    those that the feeds touch are read and written again.
     """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, current: Warehouse | None, path: str,
-                 keys_of: Warehouse | None = None):
+                 keys_of: Warehouse | None = None, buckets: int = 1):
+        self.stored, self._buckets = {}, buckets
         self.path, self._spark, self._feeds, self._current = path, spark, feeds, current
         self._keys_of = keys_of
         self._refused: dict[str, Rejections] = {}
 
-    def _before(self, name: str) -> DataFrame | None:
-        return getattr(self._current, name) if self._current is not None else None
+    def _before(self, name: str) -> DataFrame | KeyedTable | None:
+        if self._current is None:
+            return None
+        table = getattr(self._current, name)
+        return self._current.stored[name] if name in BUCKETED else table
 
     def _keep(self, name: str, built: DataFrame | tuple[DataFrame, Rejections]) -> DataFrame:
         if isinstance(built, tuple):
@@ -81,8 +95,12 @@ class LoadedWarehouse(Warehouse):
                 SURROGATES[name], F.col(BUSINESS_KEYS[name]).alias("_known"))
             built = built.drop(SURROGATES[name]).join(
                 known, F.col(BUSINESS_KEYS[name]).eqNullSafe(F.col("_known"))).drop("_known")
-        built.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        return self._spark.read.parquet(f"{self.path}/{name}")
+        path, keys = f"{self.path}/{name}", BUCKETED.get(name)
+        if keys and self._current is not None:
+            self.stored[name] = self._current.stored[name].update(built, path)
+        else:
+            self.stored[name] = KeyedTable.create(built, keys or built.columns[:1], self._buckets if keys else 1, path)
+        return self.stored[name].read()
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -148,14 +166,15 @@ class LoadedWarehouse(Warehouse):
 
 def load_warehouse(spark: SparkSession, feeds: Feeds, current: Warehouse | None = None,
                    through: str | None = None, after: str | None = None,
-                   path: str | None = None, keys_of: Warehouse | None = None) -> Warehouse:
+                   path: str | None = None, keys_of: Warehouse | None = None, buckets: int = 1) -> Warehouse:
     """Apply the feed rows of the runs after ``after`` and up to ``through`` (default:
     all runs) to ``current``. Tables are written under ``path``, by default a new folder in
     the shared checkpoint area. With ``keys_of``, members keep the surrogate keys that they
-    have in that warehouse, which must know them all."""
+    have in that warehouse, which must know them all. Tables start with ``buckets`` buckets and
+    keep the number that they have in ``current``; with one, a run rewrites them whole."""
     tagged = tag_batches(feeds, through=through, after=after)
     return LoadedWarehouse(spark, tagged, current, path or new_output_dir(spark, "warehouse"),
-                           keys_of)
+                           keys_of, buckets)
 
 
 def load_rejections(wh: Warehouse) -> DataFrame:

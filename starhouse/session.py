@@ -41,6 +41,11 @@ def apply_job_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, the unit in which keyed work is dealt out."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and durable intermediates.
 
@@ -60,6 +65,15 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/starhouse-{purpose}/{uuid.uuid4().hex}"
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``, without hidden ones, on whatever file system it is."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = sorted(f.getPath().getName() for f in found if f.isDirectory())
+    return [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ from starhouse.plans import history_sql as hs
 from starhouse.plans import members_sql as ms
 from starhouse.plans import quality_sql as qs
 from starhouse.plans import reports_sql as rs
+from starhouse.plans import stewardship_sql as ss
 from starhouse.plans import warehouse_sql as ws
 from tests.compare import diff, duckdb_rows
 
@@ -73,6 +74,11 @@ CASES = {
     "missing_timesheets": ms.MISSING_TIMESHEETS_SQL,
     "risk_tier_changes": ms.RISK_TIER_CHANGES_SQL,
     "risk_fairness_by_group": ms.RISK_FAIRNESS_BY_GROUP_SQL,
+    "check_text_lengths": ss.CHECK_TEXT_LENGTHS_SQL,
+    "label_variants": ss.LABEL_VARIANTS_SQL,
+    "unreadable_values": ss.UNREADABLE_VALUES_SQL,
+    "donor_households": ss.DONOR_HOUSEHOLDS_SQL,
+    "member_history": ss.MEMBER_HISTORY_SQL,
 }
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starhouse.operators.validate import ValidationError
 from starhouse.plans import quality as qc
 from starhouse.plans import refresh as rf
+from starhouse.plans.audit import RunLog
 from starhouse.plans.backout import back_out_run
 from starhouse.plans.defects import defect_profile
 from starhouse.plans.risk_job import train_and_score
-from starhouse.plans.validation import validate_history_tables, validate_warehouse
+from starhouse.plans.validation import check_text_lengths, validate_history_tables, validate_warehouse
 from starhouse.plans.warehouse import TABLES, Warehouse, load_warehouse
 from tests.builders import make_feeds
 
@@ -121,3 +122,24 @@ def test_defect_profile_counts_planted_defects(spark):
         {"run": "run1", "employee_id": "EMP1"}])).collect()}
     assert found == {"orphan_donor_ids": 0, "duplicate_donation_ids": 1, "outlier_amounts": 0,
                      "null_emails": 3, "null_departments": 1}
+
+
+def test_a_text_longer_than_declared_blocks_the_publish(spark, tmp_path):
+    wh = load_warehouse(spark, make_feeds(spark, donors=[{"run": "run1", "donor_id": "DON1", "region": "é" * 51}]))
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in check_text_lengths(wh).collect()}
+    assert found["dim_donor", "region"] == (50, 51, 1) and found["dim_employee", "job_title"] == (100, None, 0)
+    with pytest.raises(ValidationError, match="region length: 1"):
+        rf.publish_warehouse(wh, str(tmp_path), "run1")
+
+
+def test_history_refuses_rows_that_break_its_rules(spark, tmp_path):
+    row = ("b1", "null_check", "Completeness", "dw.t", "Fatal", "0", "1", 1, False, qc.DEFAULT_NOW)
+    rows = spark.createDataFrame([row], "load_batch_id string, check_name string, check_category string, target_object string, "
+                                 "severity string, expected_value string, actual_value string, failed_row_count long, "
+                                 "check_passed boolean, checked_at_utc timestamp_ntz")
+    with pytest.raises(ValidationError, match="severity"):
+        rf.append_check_results(rows, f"{tmp_path}/check_results")
+    with pytest.raises(ValueError, match="Stopped"):
+        RunLog(spark, f"{tmp_path}/run_log", "b1", "p").log("s", None, qc.DEFAULT_NOW, None, "Stopped")
+    assert not any(tmp_path.iterdir())
+    rf.append_check_results(rows.withColumn("severity", F.lit("Error")), f"{tmp_path}/check_results")

@@ -30,6 +30,7 @@ from starhouse.plans.views import register_report_views, view_sizes
 from starhouse.plans.warehouse import Warehouse, load_warehouse
 from starhouse.session import apply_job_settings, checkpoint_root, new_output_dir
 from starhouse.sources.feeds import HISTORY_TABLES, Feeds, read_table
+from starhouse.sources.runs import read_runs
 
 DEFAULT_AS_OF = rpt.DEFAULT_AS_OF
 DEFAULT_NOW = qc.DEFAULT_NOW
@@ -434,10 +435,30 @@ def write_risk_scores(spark, folder, run_id: str | None = None,
     rows = mdl.score_rows(scored, run_id, algorithm, now)
     path = f"{history or history_root(spark)}/score_history"
     append_scores(rows, path)
-    return spark.read.parquet(path).filter(F.col("model_run_id") == run_id).select(
+    return read_runs(spark, path, "model_run_id").filter(F.col("model_run_id") == run_id).select(
         *mdl.SCORE_COLUMNS)
 
 
+def score_with_stored_model(spark, folder, root: str | None = None):
+    """Scores of every student by the model that was stored before the newest student run.
+
+    The model is fitted on the warehouse without that run and stored under ``root``; the
+    scores come from the stored files. No rows if there was nothing to learn from.
+    """
+    from starhouse.plans.stored_model import store_best_model, stored_model
+    f = feeds(spark, folder)
+    newest = f.student.agg(F.max_by("load_batch_id", F.struct("loaded_at_utc", "load_batch_id"))).first()[0]
+    runs = run_orders(f)
+    earlier = [run for _, run in runs[:[run for _, run in runs].index(newest)]] if newest else []
+    features = feats.student_risk_features(warehouse(spark, folder))
+    root = root or new_output_dir(spark, "models")
+    training = feats.student_risk_training(warehouse(spark, folder, earlier[-1])) if earlier else None
+    if training is None or not store_best_model(training, root, earlier[-1]):
+        return features.select("student_id", F.lit(0.0).alias("probability"), F.lit(0).cast("tinyint").alias("predicted_class"),
+                               F.lit("").alias("risk_tier")).limit(0)
+    return mdl.score_students(stored_model(spark, root), features)
+
+
 # Operations -------------------------------------------------------------------------
 def validate_warehouse(spark, folder):
     from starhouse.plans.validation import validate_warehouse as check

@@ -49,6 +49,10 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def changed_since(self, earlier: KeyedTable) -> set[int]:
+        """The buckets that were written after ``earlier``, an older version of the table."""
+        return {b for b, folder in self.folders.items() if earlier.folders.get(b) != folder}
+
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The rows of all buckets that the keys of ``changes`` belong to. No others are read."""
         if self.buckets == 1:

@@ -16,10 +16,10 @@ SEVERITY_RANK = {"Error": 1, "Warning": 2}
 def latest_run_rows(history: DataFrame, run_col: str, ts_col: str, key_col: str) -> DataFrame:
     """Every row of the run holding the newest timestamp (ties: the greatest key).
 
-    The newest run is found with one global aggregate and joined back as one row.
+    The newest run is a scalar subquery, so of a history stored by run only its files are read.
     """
-    newest = history.agg(F.max_by(run_col, F.struct(ts_col, key_col)).alias("_run"))
-    return history.join(F.broadcast(newest), history[run_col] == newest["_run"]).drop("_run")
+    newest = history.agg(F.max_by(run_col, F.struct(ts_col, key_col))).scalar()
+    return history.filter(F.col(run_col) == newest)
 
 
 def data_quality_latest(check_results: DataFrame) -> DataFrame:

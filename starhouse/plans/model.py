@@ -32,6 +32,7 @@ SEED = 42
 TEST_FRACTION = 0.25
 LOGISTIC_MAX_ITER = 1000
 TREES, TREE_DEPTH, LEARNING_RATE = 200, 3, 0.1
+ROWS_PER_TASK = 20_000
 STAND_IN_MODULUS = 10007
 
 
@@ -88,6 +89,8 @@ def train_logistic(train_std: DataFrame) -> Model:
 
 def train_boosted_trees(train: DataFrame, trees: int = TREES, depth: int = TREE_DEPTH,
                         seed: int = SEED) -> Model:
+    """Boosting runs several small jobs per tree, so rows are gathered into few partitions first."""
+    train = train.coalesce(max(1, train.count() // ROWS_PER_TASK))
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=trees, maxDepth=depth,
                         stepSize=LEARNING_RATE, seed=seed, cacheNodeIds=True,
                         checkpointInterval=10)

@@ -20,6 +20,7 @@ from starhouse.plans import model as mdl
 from starhouse.plans.audit import RunLog, utc_now
 from starhouse.plans.warehouse import Warehouse
 from starhouse.session import path_exists
+from starhouse.sources.runs import append_run, read_runs
 
 PIPELINE = "train_and_score_risk_model"
 
@@ -43,12 +44,12 @@ def append_scores(rows: DataFrame, path: str) -> DataFrame:
     top = 0
     if path_exists(spark, path):
         runs = rows.select("model_run_id").distinct()
-        if spark.read.parquet(path).join(runs, "model_run_id", "left_semi").take(1):
+        if read_runs(spark, path, "model_run_id").join(runs, "model_run_id", "left_semi").take(1):
             raise ScoreValidationError("this model run has already stored its scores")
         top = spark.read.parquet(path).agg(F.max("risk_score_key")).first()[0] or 0
     keyed = number_rows(rows, [F.col("student_id")], out="risk_score_key", start=int(top) + 1)
     out = keyed.select(*[f.name for f in mdl.SCORE_HISTORY_SCHEMA.fields])
-    out.write.mode("append").parquet(path)
+    append_run(out, path, "model_run_id")
     return out
 
 
@@ -74,7 +75,7 @@ def train_and_score(spark: SparkSession, wh: Warehouse, run_id: str, now: dt.dat
         step, started = "write_scores", utc_now()
         rows = mdl.score_rows(scored, run_id, candidates.winner, now)
         append_scores(rows, f"{root}/score_history")
-        stored = spark.read.parquet(f"{root}/score_history").filter(
+        stored = read_runs(spark, f"{root}/score_history", "model_run_id").filter(
             F.col("model_run_id") == run_id)
         log.log(step, "dw.fact_student_risk_score", started, utc_now(), "Succeeded",
                 rows_written=stored.count())

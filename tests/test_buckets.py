@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from starhouse.operators.buckets import KeyedTable, save_tables, saved_tables
 from starhouse.operators.merge import latest_per_key, upsert
 from starhouse.plans import refresh as rf
+from starhouse.plans.history import latest_run_rows
 from starhouse.plans.members import member_load_times
+from starhouse.plans.validation import validate_changes, validate_warehouse
 from starhouse.plans.warehouse import BUCKETED, TABLES
+from starhouse.sources.runs import append_run, read_runs
 from tests.builders import RUN_TIMES, make_feeds
 
 
@@ -68,3 +71,42 @@ def test_keys_of_another_number_type_find_their_bucket(spark, tmp_path):
     some = spark.createDataFrame([(3,), (77,)], "k int")
     assert {3, 77} <= {r.k for r in table.touched_by(some).collect()}
     assert table.touched_by(some.limit(0)).count() == 0
+
+
+def test_checking_what_changed_finds_what_a_full_check_finds(spark, tmp_path):
+    root = str(tmp_path)
+    first = rf.load_for_publishing(spark, _feeds(spark), root, buckets=16, through=f"{RUN_TIMES['run1'].isoformat()}#run1")
+    rf.publish_warehouse(first, root, "run1")
+    before = rf.published_warehouse(spark, root)
+    wh = rf.load_for_publishing(spark, _feeds(spark), root, current=before, after=f"{RUN_TIMES['run1'].isoformat()}#run1")
+    assert wh.rejections.count() == 0 and validate_changes(wh, before).count() == 0
+
+    def spoil(name, rows):
+        wh.stored[name] = wh.stored[name].update(rows, f"{root}/spoilt-{name}")
+        wh.__dict__[name] = wh.stored[name].read()
+
+    gifts = wh.stored["fact_donation"].read([3, 5])
+    spoil("fact_donation", gifts.unionByName(gifts.limit(4)).withColumns({
+        "donor_key": F.lit(12345).cast("long"), "amount": F.lit(None).cast("decimal(12,2)")}))
+    found = sorted(map(tuple, validate_changes(wh, before).collect()))
+    assert found == sorted(map(tuple, validate_warehouse(wh).collect())) and len(found) == 3
+    donors = wh.stored["dim_donor"].read([2]).filter("donor_key > 0")
+    spoil("dim_donor", donors.limit(1))         # gifts in buckets that didn't change lose their donors
+    assert sorted(map(tuple, validate_changes(wh, before).collect())) == sorted(map(tuple, validate_warehouse(wh).collect()))
+    assert validate_changes(wh, before).filter("column_name = 'donor_key'").first().violation_count > gifts.count() + 4
+
+
+def test_the_latest_run_reads_one_partition_of_its_history(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    for n in range(5):
+        rows = spark.createDataFrame([(n * 10 + i, RUN_TIMES["run1"].replace(day=n + 1), str(n)) for i in range(3)],
+                                     "key long, at timestamp_ntz, run string")
+        append_run(rows, path, "run")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")       # so that the plan lists its scans
+    try:
+        latest = latest_run_rows(read_runs(spark, path, "run"), "run", "at", "key")
+        assert sorted((r.key, r.run) for r in latest.collect()) == [(40, "4"), (41, "4"), (42, "4")]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = latest._jdf.queryExecution().executedPlan().collectLeaves()
+    assert [scans.apply(i).metrics().apply("numPartitions").value() for i in range(scans.size())] == [1]

@@ -102,3 +102,27 @@ def test_program_lookup_is_idempotent_and_equals_the_program_dimension(spark, sf
     cols = ["program_key", "program_code", "program_name", "program_area"]
     assert sorted(map(tuple, once.select(*cols).collect()), key=str) == \
         sorted(map(tuple, twice.select(*cols).collect()), key=str)
+
+
+def test_a_stored_model_scores_a_new_session_without_fitting(spark, sf0001, tmp_path):
+    from starhouse.plans.stored_model import store_best_model, stored_model
+    training = jobs.student_risk_training(spark, sf0001)
+    features = jobs.student_risk_features(spark, sf0001)
+    assert not store_best_model(training.filter("is_dropout = 1"), str(tmp_path), "run0")
+    for run, trees in (("run1", 2), ("run2", 4)):
+        assert store_best_model(training, str(tmp_path), run, trees=trees)
+    other = spark.newSession()
+    first, again = ({r.student_id: r.probability for r in mdl.score_students(stored_model(other, str(tmp_path), n), features).collect()}
+                    for n in (2, None))
+    assert first == again and len(first) == features.count() and len(set(first.values())) > 2
+    fitted = mdl.fit_candidates(mdl.split_training(training), 4)
+    direct = {r.student_id: r.probability for r in mdl.score_students(fitted, features).collect()}
+    assert max(abs(direct[s] - p) for s, p in first.items()) < 1e-9
+
+
+def test_students_are_scored_by_the_model_from_before_the_newest_run(spark, sf0001):
+    scores = jobs.score_with_stored_model(spark, sf0001)
+    rows = scores.collect()
+    assert scores.columns == ["student_id", "probability", "predicted_class", "risk_tier"]
+    assert len(rows) == jobs.student_risk_features(spark, sf0001).count()
+    assert all(0 <= r.probability <= 1 and r.predicted_class == (r.probability >= 0.5) for r in rows)

@@ -26,9 +26,10 @@ def _feeds(spark):
 
 def test_a_run_of_ten_gifts_rewrites_ten_buckets_at_most(spark, tmp_path):
     feeds, root = _feeds(spark), str(tmp_path)
-    first = rf.load_for_publishing(spark, feeds, root, buckets=64, through=f"{RUN_TIMES['run1'].isoformat()}#run1")
+    run1 = f"{RUN_TIMES['run1'].isoformat()}#run1"
+    first = rf.load_for_publishing(spark, feeds, root, buckets=24, through=run1)
     rf.publish_warehouse(first, root, "run1")
-    rf.warehouse_refresh(spark, feeds, "run2", root)
+    rf.publish_warehouse(rf.load_for_publishing(spark, feeds, root, current=rf.published_warehouse(spark, root), after=run1), root, "run2")
     before, after = first.stored, rf.published_warehouse(spark, root)
     for name, most in (("fact_donation", 10), ("dim_donor", 2), ("dim_student", 0), ("fact_staff_hours", 0)):
         old, new = before[name].folders, after.stored[name].folders

@@ -87,27 +87,49 @@ def _outside(weak: list[dict], strong: list[dict], length: int) -> list[dict]:
     return [part for part in weak if b"1" not in taken[part["start"]:part["end"]]]
 
 
-def scan(text: Column) -> Column:
-    """Arrays ``strong`` and ``weak`` of the parts in a text (code points, end exclusive); null is empty.
+def scan_text(text: str) -> tuple[list[dict], list[dict]]:
+    """Strong and weak parts of a text.
 
     Weak parts are only looked for in texts that hold an identifier or an endpoint, without
     which none of them could be reported, and not where a strong part stands.
     """
+    strong = find_parts(text, STRONG)
+    weak = find_parts(text, {k: WEAK[k] for k in ("user", "endpoint")})
+    if weak or any(p["kind"] == KINDS.index("access") for p in strong):
+        weak += find_parts(text, {"key": WEAK["key"]})
+    return strong, _outside(weak, strong, len(text))
+
+
+def mask_text(text: str, parts: list[dict]) -> str:
+    """The text with every part, and overlapping ones together, replaced by ``[secret]``."""
+    done, at = [], 0
+    for part in sorted(parts, key=lambda p: p["start"]):
+        if part["start"] >= at:
+            done += [text[at:part["start"]], MASK]
+        at = max(at, part["end"])
+    return "".join(done) + text[at:]
+
+
+def scan(text: Column, mask: bool = False) -> Column:
+    """Arrays ``strong`` and ``weak`` of the parts in a text (code points, end exclusive); null is empty.
 
-    @F.arrow_udf(f"struct<strong:array<{PART}>,weak:array<{PART}>>")
+    With ``mask`` also ``clean``, the masked text, where the strong parts alone decide on it.
+    """
+
+    @F.arrow_udf(f"struct<strong:array<{PART}>,weak:array<{PART}>{',clean:string' if mask else ''}>")
     def parts(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
             text = value.as_py() or ""
-            strong = find_parts(text, STRONG)
-            weak = find_parts(text, {k: WEAK[k] for k in ("user", "endpoint")})
-            if weak or any(p["kind"] == KINDS.index("access") for p in strong):
-                weak += find_parts(text, {"key": WEAK["key"]})
-            rows.append({"strong": strong, "weak": _outside(weak, strong, len(text))})
+            strong, weak = scan_text(text)
+            rows.append({"strong": strong, "weak": weak})
+            if mask:
+                rows[-1]["clean"] = mask_text(text, strong) if strong and not weak else None
         part = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-        return pa.array(rows, pa.struct([("strong", part), ("weak", part)]))
+        return pa.array(rows, pa.struct([("strong", part), ("weak", part), *([("clean", pa.string())] if mask else [])]))
 
-    return parts(text)
+    # So marked, a filter on the parts doesn't make Spark look for them twice.
+    return parts.asNondeterministic()(text)
 
 
 def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
@@ -181,29 +203,25 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     All rows stay, those with null or repeated ids too, and so do all other columns,
     whatever their names. Null texts stay null. Overlapping parts are masked as one. Only
-    texts that hold parts are joined with what was linked in them.
+    texts with weak parts wait for what is linked in them; all others are masked as they are
+    read, and never stored or shuffled.
     """
-    rows = materialize(docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("text_key"),
-                                   scan(F.col("text")).alias("found")).select("row", "text_key", "found.*"), "secrets-stage")
+    def rewritten(clean: Column) -> Column:
+        length = F.char_length(clean).cast(docs.schema["n_chars"].dataType)
+        row = F.col("row")
+        return F.when(clean.isNull(), row).otherwise(row.withField("text", clean).withField("n_chars", length)).alias("row")
+
+    scanned = docs.select(F.struct("*").alias("row"), scan(F.col("text"), mask=True).alias("found"))
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, parts: pa.Array) -> pa.Array:
-        rows = []
-        for text, spots in zip(texts.to_pylist(), parts.to_pylist(), strict=True):
-            done, at = [], 0
-            for p in spots:
-                if p["start"] >= at:
-                    done += [text[at:p["start"]], MASK]
-                at = max(at, p["end"])
-            rows.append("".join(done) + text[at:])
-        return pa.array(rows, pa.string())
-
-    weak, strong = F.size("weak") > 0, F.size("strong") > 0
-    linked = rows.where(weak).join(link_parts(rows), "text_key", "left").select(
+        return pa.array([mask_text(t.as_py(), p.as_py()) if len(p.values or ()) else None
+                         for t, p in zip(texts, parts, strict=True)], pa.string())
+
+    weak = F.size("found.weak") > 0
+    waiting = materialize(scanned.where(weak).select(
+        "row", text_key(F.col("row.text")).alias("text_key"), "found.strong", "found.weak"), "secrets-stage")
+    linked = waiting.join(link_parts(waiting), "text_key", "left").select(
         "row", F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{PART}>"))).alias("parts"))
-    parts = linked.unionByName(rows.where(~weak & strong).select("row", F.col("strong").alias("parts")))
-    hit = parts.where(F.size("parts") > 0).withColumn("clean", masked("row.text", F.array_sort("parts")))
-    length = F.char_length("clean").cast(docs.schema["n_chars"].dataType)
-    return (hit.select(F.col("row").withField("text", F.col("clean")).withField("n_chars", length).alias("row"))
-            .unionByName(parts.where(F.size("parts") == 0).select("row"))
-            .unionByName(rows.where(~weak & ~strong).select("row")).select("row.*"))
+    return (scanned.where(~weak).select(rewritten(F.col("found.clean")))
+            .unionByName(linked.select(rewritten(masked("row.text", "parts")))).select("row.*"))

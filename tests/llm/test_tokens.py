@@ -1,8 +1,10 @@
 import base64
+import math
 import os
 import random
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.bpe import SPLIT_PATTERN, decode_ids, encode_text, merge_bytes
 from starhouse.llm.common import tokenizer_file
-from starhouse.llm.language_model import CONTEXTS, score_texts, weigh_contexts
+from starhouse.llm.language_model import score_grams, score_texts, split_units
 from starhouse.llm.packing import pack_documents, plan_sequences
 from starhouse.llm.token_counts import count_tokens
 
@@ -80,12 +82,62 @@ def test_plan_places_every_piece():
     assert len(filled) <= 1.02 * total / 100 + 1
 
 
-def test_byte_model_is_a_distribution():
-    counts = np.zeros((CONTEXTS, 256))
-    counts[5, 97], counts[6, 98] = 90, 3
-    table = weigh_contexts(counts)
-    assert np.allclose((10**table).sum(1), 1)
-    assert table[5, 97] > table[6, 97]
+def _plain_score(units, trained):
+    """log10 probability of units by recursion over the whole context tree; all texts here are made up."""
+    def decisions(unit):
+        gap = unit == b"" or unit[:1].isspace()
+        line = (b"\xfe" if gap else b" ") * 7 + (b"" if unit == b"\xff" else unit) + (b"\xff" if gap else b" ")
+        for i in range(7, len(line)):
+            bits = f"{line[i]:08b}"
+            for k in range(8):
+                yield line[i - 7:i], bits[:k], int(bits[k])
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for unit in trained:
+        for context, node, bit in decisions(unit):
+            for depth in range(8):
+                counts[context[7 - depth:], node][bit] += 1
+                if depth:
+                    longer[context[8 - depth:], node].add(context[7 - depth:])
+
+    def own(context, node):
+        zero, one = counts[context, node]
+        return math.lgamma(zero + 0.5) + math.lgamma(one + 0.5) - math.lgamma(zero + one + 1) - math.log(math.pi)
+
+    @cache
+    def weight(context, node):
+        if len(context) == 7:
+            return own(context, node)
+        below = sum(weight(c, node) for c in longer[context, node])
+        return float(np.logaddexp(own(context, node), below)) - math.log(2)
+
+    def chance(context, node, bit, depth=0):
+        here = context[7 - depth:]
+        estimate = (counts[here, node][bit] + 0.5) / (sum(counts[here, node]) + 1)
+        if depth == 7:
+            return estimate
+        share = math.exp(own(here, node) - math.log(2) - weight(here, node))
+        return share * estimate + (1 - share) * chance(context, node, bit, depth + 1)
+
+    return sum(math.log10(chance(*d)) for unit in units for d in decisions(unit))
+
+
+def test_byte_model_equals_a_plain_recursion(spark):
+    texts = ["the cat sat on the mat", "A cat,  the hat\n", "", "über the the", " that"]
+    held = ["the hat sat ", "zebra Ünder", None]
+    docs = spark.createDataFrame(list(enumerate(texts + held)), "doc_id long, text string")
+    trained = [u for t in texts for u in split_units(t.encode().lower())]
+    for buckets in (1, 5):
+        found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(texts), buckets=buckets).collect()}
+        expected = [_plain_score(split_units((t or "").encode().lower()), trained) for t in texts + held]
+        assert np.allclose([found[n] for n in range(len(expected))], expected, rtol=1e-7)
+
+
+def test_bytes_after_a_context_have_chances_that_sum_to_one(spark):
+    context = int.from_bytes(b"tac eht", "big")
+    grams = [((context << 8 | byte), 5 if byte in (32, 115) else 0) for byte in range(256)]
+    scores = score_grams(spark.createDataFrame(grams, "gram long, n long")).collect()
+    assert len(scores) == 256 and abs(sum(10**r.score for r in scores) - 1) < 1e-9
 
 
 def test_language_model_prefers_text_like_its_training(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.common import read_table
@@ -120,15 +120,15 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]] = NOTICES)
         "keys", F.array_distinct(F.when(F.size("shingles") < WINDOW, F.col("shingles")).otherwise(spread)))
 
 
-def shared_with_others(known: list[dict]) -> list[float]:
-    """For each template the largest share of it that a template of another license holds.
+def shared_with_others(known: list[dict]) -> list[dict[int, float]]:
+    """For each template the share of it that each template of another license holds, by that one's number.
 
     The GNU notices differ in a word or two, and the two-clause BSD text is nearly all of the
     three-clause one. A family's common wording, such as "BSD", belongs to all its licenses.
     """
     held = [set(r["shingles"]) for r in known]
-    return [max((len(own & other) / len(own) for o, other in zip(known, held, strict=True)
-                 if not o["license"].startswith(r["license"])), default=0.0)
+    return [{o["notice"]: len(own & other) / len(own) for o, other in zip(known, held, strict=True)
+             if own & other and not o["license"].startswith(r["license"])}
             for r, own in zip(known, held, strict=True)]
 
 
@@ -138,11 +138,12 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
     """One row per document and notice found in it: the id, ``license``, ``notice`` and ``containment``.
 
     A notice is found if the text holds at least ``containment`` of its five-word shingles,
-    and more of them than the notices of other licenses do. ``texts`` are full license texts,
-    numbered after the notices; of them ``WHOLE_TEXT`` must be there.
+    unless a notice of another license is there more fully and explains them all. If a changed
+    word leaves two licenses equally likely, both are reported. ``texts`` are full license
+    texts, numbered after the notices; of them ``WHOLE_TEXT`` must be there.
     ``notices`` is a list that the caller writes, so its keys fit into the plan: a text keeps
-    the keys that some notice has, and only texts with such keys go on to be verified. No
-    row is shuffled. Null and empty texts have no license; repeated rows are each reported.
+    the keys that some notice has, and only texts with such keys go on to be verified. Only
+    the notices found are shuffled, to compare those of one text. Null and empty texts have no license; repeated rows are each reported.
     """
     known = [r.asDict() for r in notice_table(docs.sparkSession, [*notices, *texts]).collect()]
     keys = sorted({k for r in known for k in r["keys"]})
@@ -152,15 +153,20 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
             F.size(hits) > 0, F.array(F.struct(h.alias("found"), hits.alias("hits")))))
 
     # As a generated row, each text's hashes are worked out once and only go on if there is a hit.
-    hit = docs.select(F.col(id_col), F.inline(let(shingles(F.col(text_col)), candidate)))
+    hit = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("text_row"),
+                      F.inline(let(shingles(F.col(text_col)), candidate)))
     templates = docs.sparkSession.createDataFrame(
         [(r["notice"], r["license"], r["shingles"], r["keys"], containment if r["notice"] < len(notices) else WHOLE_TEXT, other)
          for r, other in zip(known, shared_with_others(known), strict=True)],
-        "notice int, license string, shingles array<long>, keys array<long>, least double, other double")
+        "notice int, license string, shingles array<long>, keys array<long>, least double, others map<int, double>")
     met = hit.join(F.broadcast(templates), F.arrays_overlap("hits", "keys"))
     share = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
-    return met.withColumn("containment", share).where("containment >= least and containment > other").select(
-        id_col, "license", "notice", "containment")
+    held = met.select(id_col, "text_row", "license", "notice", "others", "least", share.alias("containment")).where(
+        "containment >= least")
+    beside = F.collect_list(F.struct("notice", "containment")).over(Window.partitionBy("text_row"))
+    explained = F.exists("beside", lambda o: (o["containment"] > F.col("containment")) & (
+        F.col("containment") <= F.coalesce(F.try_element_at("others", o["notice"]), F.lit(0.0))))
+    return held.withColumn("beside", beside).where(~explained).select(id_col, "license", "notice", "containment")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

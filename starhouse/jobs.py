@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.plans import donor_reach as reach
 from starhouse.plans import features as feats
 from starhouse.plans import giving
 from starhouse.plans import history as hist
@@ -125,6 +126,10 @@ def donations_by_fiscal_year(spark, folder):
     return rpt.donations_by_fiscal_year(warehouse(spark, folder))
 
 
+def donor_reach_by_fiscal_year(spark, folder):
+    return reach.donor_reach_by_fiscal_year(warehouse(spark, folder))
+
+
 def donations_by_fiscal_year_clean(spark, folder):
     return rpt.donations_by_fiscal_year_clean(warehouse(spark, folder))
 

@@ -38,14 +38,21 @@ HOURS_VALUES = ["hours_logged", "program_area", "load_batch_id"]
 
 
 def resolve_key(rows: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str,
-                how: str = "left") -> DataFrame:
+                how: str = "left", collation: str | None = None) -> DataFrame:
     """Business key -> surrogate key as of each row's batch; a left miss gives -1.
 
-    Adaptive execution broadcasts a small dimension and splits a hot key otherwise.
+    Adaptive execution broadcasts a small dimension and splits a hot key otherwise. Keys
+    match exactly unless a ``collation`` is named: under ``UTF8_LCASE_RTRIM`` 'hr ' finds 'HR'.
+    Of members whose keys are equal under it, the one loaded first is found.
     """
     members = dim.filter(F.col(key) != -1).select(
         F.col(dim_on).alias("_bk"), F.col(key).alias("_sk"), F.col(FIRST_BATCH).alias("_fb"))
-    joined = rows.join(members, (rows[on] == members["_bk"])
+    wanted = rows[on]
+    if collation:
+        wanted = F.collate(wanted, collation)
+        members = members.groupBy(F.collate("_bk", collation).alias("_bk")).agg(
+            F.min(F.struct("_fb", "_sk")).alias("_first")).select("_bk", "_first.*")
+    joined = rows.join(members, (wanted == members["_bk"])
                        & (members["_fb"] <= rows[BATCH_ORDER]), how)
     sk = F.coalesce(F.col("_sk"), F.lit(-1).cast("bigint")) if how == "left" else F.col("_sk")
     return joined.withColumn(key, sk).drop("_bk", "_sk", "_fb")

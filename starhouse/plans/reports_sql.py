@@ -47,6 +47,14 @@ FROM fact_donation g JOIN fiscal f USING (date_key)
 WHERE g.date_key <> -1
 GROUP BY g.campaign, f.fiscal_year"""
 
+DONOR_REACH_BY_FISCAL_YEAR_SQL = WAREHOUSE_CTES + """
+, given AS (SELECT DISTINCT f.fiscal_year, g.donor_key FROM fact_donation g JOIN fiscal f USING (date_key)
+            WHERE g.date_key <> -1)
+SELECT y.fiscal_year, count(DISTINCT g.donor_key) FILTER (WHERE g.fiscal_year = y.fiscal_year) AS unique_donor_count,
+       count(DISTINCT g.donor_key) AS donors_to_date
+FROM (SELECT DISTINCT fiscal_year FROM given) y JOIN given g ON g.fiscal_year <= y.fiscal_year
+GROUP BY y.fiscal_year"""
+
 DONATION_EXCLUSIONS_SQL = WAREHOUSE_CTES + """
 SELECT g.donation_id, d.donor_name, f.full_date AS donation_date, g.amount, g.campaign,
        'amount_over_100k' AS exclusion_reason

@@ -30,6 +30,7 @@ CASES = {
     "student_summary": rs.STUDENT_SUMMARY_SQL,
     "dropout_rate_by_program": rs.DROPOUT_RATE_BY_PROGRAM_SQL,
     "donations_by_fiscal_year": rs.DONATIONS_BY_FISCAL_YEAR_SQL,
+    "donor_reach_by_fiscal_year": rs.DONOR_REACH_BY_FISCAL_YEAR_SQL,
     "donations_by_fiscal_year_clean": rs.DONATIONS_BY_FISCAL_YEAR_CLEAN_SQL,
     "giving_by_campaign_fiscal_year": rs.GIVING_BY_CAMPAIGN_FISCAL_YEAR_SQL,
     "donation_exclusions": rs.DONATION_EXCLUSIONS_SQL,

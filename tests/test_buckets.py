@@ -1,12 +1,14 @@
 """A run rewrites only the buckets that its keys fall in. All rows are made up."""
 
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from starhouse.operators.buckets import KeyedTable, save_tables, saved_tables
 from starhouse.operators.merge import latest_per_key, upsert
 from starhouse.plans import refresh as rf
+from starhouse.plans.donor_reach import donor_bitmaps, donor_reach, refresh_donor_bitmaps, touched_years
 from starhouse.plans.history import latest_run_rows
 from starhouse.plans.members import member_load_times
 from starhouse.plans.validation import validate_changes, validate_warehouse
@@ -111,3 +113,23 @@ def test_the_latest_run_reads_one_partition_of_its_history(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scans = latest._jdf.queryExecution().executedPlan().collectLeaves()
     assert [scans.apply(i).metrics().apply("numPartitions").value() for i in range(scans.size())] == [1]
+
+
+def test_only_fiscal_years_that_a_run_touches_get_new_bitmaps(spark, tmp_path):
+    days = [20220801, 20230801, 20240801, -1]
+    gifts = {f"D{n}": (n * 977 % 70000 if n % 9 else -1, days[n % 4]) for n in range(400)}
+    changed = {"D1": (5, 20240901), "D2": (5, 20240801)}
+
+    def version(table):
+        return SimpleNamespace(stored={"fact_donation": table}, fact_donation=table.read())
+
+    def frame(rows):
+        return spark.createDataFrame([(k, *v) for k, v in rows.items()], "donation_id string, donor_key long, date_key int")
+    first = KeyedTable.create(frame(gifts), ["donation_id"], 8, f"{tmp_path}/v1")
+    rest = first.touched_by(frame(changed)).filter(~F.col("donation_id").isin(*changed))
+    before, after = version(first), version(first.update(rest.unionByName(frame(changed)), f"{tmp_path}/v2"))
+    assert touched_years(before, before) == [] and touched_years(after, before) == [2024, 2025]
+    found = donor_reach(refresh_donor_bitmaps(donor_bitmaps(before.fact_donation), after, before)).collect()
+    given = {(day // 10000 + 1, donor) for donor, day in (gifts | changed).values() if day != -1}
+    assert sorted(map(tuple, found)) == [
+        (year, len({d for y, d in given if y == year}), len({d for y, d in given if y <= year})) for year in (2023, 2024, 2025)]

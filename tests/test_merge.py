@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.keys import number_rows
 from starhouse.plans.batches import run_orders
+from starhouse.plans.facts import resolve_key
 from starhouse.plans.warehouse import load_warehouse
 from tests.builders import make_feeds
 
@@ -110,3 +111,16 @@ def test_a_table_reads_only_the_feeds_it_needs(spark):
     wh = load_warehouse(spark, _donors(spark))
     wh.dim_department.collect()
     assert [name for name in wh.__dict__ if name.startswith(("dim_", "fact_"))] == ["dim_department"]
+
+
+def test_keys_match_under_a_collation_only_when_asked(spark):
+    dim = spark.createDataFrame([(-1, "Unknown", "r0"), (1, "HR", "r1"), (2, "hr", "r2"), (3, "IT", "r2")],
+                                "department_key long, department_name string, first_batch string")
+    rows = spark.createDataFrame([("hr ", "r2"), ("HR", "r2"), ("hr", "r2"), ("it", "r1"), ("It", "r3"), (None, "r3"), (" HR", "r3")],
+                                 "label string, batch_order string")
+
+    def keys(**options):
+        found = resolve_key(rows, dim, "label", "department_name", "department_key", **options)
+        return {r.label: r.department_key for r in found.collect()}
+    assert keys() == {"hr ": -1, "HR": 1, "hr": 2, "it": -1, "It": -1, None: -1, " HR": -1}
+    assert keys(collation="UTF8_LCASE_RTRIM") == {"hr ": 1, "HR": 1, "hr": 1, "it": -1, "It": 3, None: -1, " HR": -1}

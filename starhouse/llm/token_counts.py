@@ -11,10 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import read_table, text_runs, tokenizer_file
+from starhouse.llm.common import read_table, shuffle_partitions, text_runs, tokenizer_file
 from starhouse.llm.frequencies import COLUMNS, FREQUENCIES, deal_words, pack_words, sums_per_text, unpack_words
 
-BUCKETS = 64
 RUN_CHARACTERS = 1 << 22
 KNOWN_PRETOKENS = 600_000
 TOKEN_LIMIT = 4096
@@ -67,17 +66,18 @@ def pretoken_counts(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
-                 buckets: int = BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes`` and ``n_tokens``.
 
     The counts are those of the SentencePiece model in the file ``model`` (blanks as they
     are, one put before the text). Runs of documents send their pre-token frequencies to
-    the pre-tokens' ``buckets``. There each distinct pre-token is split into pieces once, and
-    the numbers of pieces are joined to the frequencies and summed per document; last, the
+    the pre-tokens' ``buckets``, by default as many as the session has shuffle
+    partitions. There each distinct pre-token is split into pieces once, and the numbers of pieces are joined to the frequencies and summed per document; last, the
     sums of all buckets are added. A frequent word comes once per run, so no bucket is much
     larger than others. Null texts count as empty and have no tokens; null and repeated ids
     are kept as they are.
     """
+    buckets = buckets or shuffle_partitions(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -93,7 +93,7 @@ def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
                 [*(batch.column(c) for c in ("run", "id", "n_bytes")), pa.array(sums, pa.binary())],
                 ["run", "id", "n_bytes", "sums"])
 
-    sums = pretoken_counts(rows, buckets).repartition("bucket").mapInArrow(
+    sums = pretoken_counts(rows, buckets).repartitionById(buckets, "bucket").mapInArrow(
         weigh, f"run long, id array<{kind}>, n_bytes array<long>, sums binary")
     return sums.repartition("run").sortWithinPartitions("run").mapInArrow(
         lambda batches: sums_per_text(batches, ["id", "n_bytes"], {"n_tokens": "i8"}),

@@ -45,9 +45,9 @@ def test_token_counts_equal_sentencepiece(docs):
     import sentencepiece
     path = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    found = Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in count_tokens(docs, path).collect())
-    assert found == Counter((i, len((t or "").encode()), len(model.encode(t or "")))
-                            for i, t, _ in docs.collect())
+    expected = Counter((i, len((t or "").encode()), len(model.encode(t or ""))) for i, t, _ in docs.collect())
+    for buckets in (None, 1, 30):
+        assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in count_tokens(docs, path, buckets=buckets).collect()) == expected
 
 
 def test_packed_pieces_hold_every_token_once(docs):

@@ -83,6 +83,15 @@ def _measures(now_col: Column) -> dict[str, tuple[str, Column]]:
     }
 
 
+def warehouse_measures() -> dict[str, dict[str, Column]]:
+    """The measures taken from warehouse tables, by table. Each is a count."""
+    found: dict[str, dict[str, Column]] = {}
+    for name, (source, count) in _measures(_now_col(DEFAULT_NOW)).items():
+        if not source.startswith("stg."):
+            found.setdefault(source, {})[name] = count
+    return found
+
+
 @dataclass(frozen=True)
 class Check:
     name: str
@@ -179,8 +188,12 @@ def _now_col(now: dt.datetime) -> Column:
 
 
 def run_checks(wh: Warehouse, staging: Staging, now: dt.datetime = DEFAULT_NOW,
-               names: Sequence[str] | None = None) -> DataFrame:
-    """Result rows (RESULT_COLUMNS) of the named checks (default: the whole battery)."""
+               names: Sequence[str] | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """Result rows (RESULT_COLUMNS) of the named checks (default: the whole battery).
+
+    ``stored`` has counts of parts of the warehouse tables (``measure``, ``value``); with it,
+    only staged rows are scanned.
+    """
     now_col = _now_col(now)
     checks = [c for c in battery(now_col) if names is None or c.name in names]
     measures = _measures(now_col)
@@ -189,6 +202,10 @@ def run_checks(wh: Warehouse, staging: Staging, now: dt.datetime = DEFAULT_NOW,
                "stg.employee": staging.employee, "stg.donation": staging.donation,
                **{name: getattr(wh, name) for name in {measures[m][0] for m in needed}
                   if not name.startswith("stg.")}}
+    if stored is not None:
+        sources["stored"] = stored
+        measures |= {m: ("stored", F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("value"))), F.lit(0)))
+                     for m, (source, _) in measures.items() if not source.startswith("stg.")}
     by_source: dict[str, list[str]] = {}
     for m in needed:
         by_source.setdefault(measures[m][0], []).append(m)
@@ -222,9 +239,9 @@ class QualityGateError(RuntimeError):
 
 
 def run_quality_checks(wh: Warehouse, staging: Staging, batch_id: str,
-                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+                       now: dt.datetime = DEFAULT_NOW, stored: DataFrame | None = None) -> DataFrame:
     """The whole battery stamped with its batch id and check time."""
-    return run_checks(wh, staging, now).select(
+    return run_checks(wh, staging, now, stored=stored).select(
         F.lit(batch_id).alias("load_batch_id"), *RESULT_COLUMNS,
         _now_col(now).alias("checked_at_utc"))
 

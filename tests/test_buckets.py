@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starhouse.operators.buckets import KeyedTable, save_tables, saved_tables
 from starhouse.operators.merge import latest_per_key, upsert
 from starhouse.plans import refresh as rf
+from starhouse.plans.bucket_measures import measure_buckets, stored_measures
 from starhouse.plans.donor_reach import donor_bitmaps, donor_reach, refresh_donor_bitmaps, touched_years
 from starhouse.plans.history import latest_run_rows
 from starhouse.plans.members import member_load_times
+from starhouse.plans.quality import run_checks, staging_for
 from starhouse.plans.validation import validate_changes, validate_warehouse
 from starhouse.plans.warehouse import BUCKETED, TABLES
 from starhouse.sources.runs import append_run, read_runs
@@ -99,6 +101,22 @@ def test_checking_what_changed_finds_what_a_full_check_finds(spark, tmp_path):
     assert validate_changes(wh, before).filter("column_name = 'donor_key'").first().violation_count > gifts.count() + 4
 
 
+def test_counts_for_the_quality_battery_follow_the_buckets_that_a_run_wrote(spark, tmp_path):
+    root, feeds, run1 = str(tmp_path), _feeds(spark), f"{RUN_TIMES['run1'].isoformat()}#run1"
+    rf.publish_warehouse(rf.load_for_publishing(spark, feeds, root, buckets=24, through=run1), root, "run1")
+    before = rf.published_warehouse(spark, root)
+    rf.publish_warehouse(rf.load_for_publishing(spark, feeds, root, current=before, after=run1), root, "run2")
+    wh = rf.published_warehouse(spark, root)
+    staging = staging_for(feeds, "run2")
+    stored = run_checks(wh, staging, stored=stored_measures(wh)).collect()
+    assert len(stored) == 13 and stored == run_checks(wh, staging).collect()
+
+    old = {f for name in BUCKETED for b, f in before.stored[name].folders.items() if wh.stored[name].folders[b] == f}
+    read = {os.path.dirname(f).removeprefix("file://") for f in measure_buckets(wh, before).inputFiles()}
+    assert old and not read & {f.removeprefix("file:") for f in old}
+    assert sorted(map(tuple, measure_buckets(wh, before).collect())) == sorted(map(tuple, measure_buckets(wh).collect()))
+
+
 def test_the_latest_run_reads_one_partition_of_its_history(spark, tmp_path):
     path = f"{tmp_path}/history"
     for n in range(5):

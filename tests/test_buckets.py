@@ -108,7 +108,7 @@ def test_counts_for_the_quality_battery_follow_the_buckets_that_a_run_wrote(spar
     rf.publish_warehouse(rf.load_for_publishing(spark, feeds, root, current=before, after=run1), root, "run2")
     wh = rf.published_warehouse(spark, root)
     staging = staging_for(feeds, "run2")
-    stored = run_checks(wh, staging, stored=stored_measures(wh)).collect()
+    stored = run_checks(wh, staging, stored=stored_measures(spark, wh)).collect()
     assert len(stored) == 13 and stored == run_checks(wh, staging).collect()
 
     old = {f for name in BUCKETED for b, f in before.stored[name].folders.items() if wh.stored[name].folders[b] == f}

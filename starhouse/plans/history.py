@@ -170,7 +170,8 @@ def risk_fairness_by_group(score_history: DataFrame, wh: Warehouse) -> DataFrame
     """
     scores = student_risk_latest(score_history, wh).filter(
         F.col("actual_outcome").isin("Dropout", "Graduate"))
-    groups = student_risk_features(wh).select("student_id", F.inline(F.array(*[
+    students = scores.join(student_risk_features(wh).select("student_id", *AUDITED_GROUPS), "student_id")
+    members = students.select("actual_outcome", "predicted_dropout", "dropout_probability", F.inline(F.array(*[
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("int").alias("attribute_value"))
         for c in AUDITED_GROUPS])))
     dropout, flagged = F.col("actual_outcome") == "Dropout", F.col("predicted_dropout") == 1
@@ -178,7 +179,7 @@ def risk_fairness_by_group(score_history: DataFrame, wh: Warehouse) -> DataFrame
     def share(part, whole):
         return F.coalesce(F.try_divide(F.count_if(part & whole), F.count_if(whole)), F.lit(0.0))
 
-    return scores.join(groups, "student_id").groupBy("attribute", "attribute_value").agg(
+    return members.groupBy("attribute", "attribute_value").agg(
         F.count(F.lit(1)).alias("students"), F.count_if(dropout).alias("dropouts"),
         F.count_if(flagged).alias("flagged"),
         F.avg(F.col("dropout_probability").cast("double")).alias("mean_probability"),

@@ -1,7 +1,15 @@
 """What large tables may cost: broadcasts, repeated work and shuffles."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from starhouse.plans import model as mdl
+from starhouse.plans.refresh import compare_warehouses
+from starhouse.plans.risk_job import append_scores
+from starhouse.plans.warehouse import load_warehouse
+from tests.builders import make_feeds
+
 
 def plan_of(df):
     return df._jdf.queryExecution().toString()
@@ -12,3 +20,11 @@ def test_a_small_file_with_many_rows_is_not_broadcast(spark, tmp_path):
     spark.range(500_000).select(F.pmod(F.xxhash64("id"), F.lit(500_000)).alias("id"), F.lit("x").alias("name")).coalesce(1).write.parquet(path)
     members = spark.read.parquet(path)
     assert "BroadcastHashJoin" not in plan_of(members.join(members.withColumnRenamed("name", "other"), "id"))
+
+
+def test_groups_are_listed_after_students_are_joined(spark):
+    from starhouse.plans.history import risk_fairness_by_group
+    wh = load_warehouse(spark, make_feeds(spark, students=[{"run": "run1", "student_id": "S1", "target": "Dropout"}]))
+    scores = spark.createDataFrame([], mdl.SCORE_HISTORY_SCHEMA)
+    plan = risk_fairness_by_group(scores, wh)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")

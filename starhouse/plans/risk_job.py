@@ -36,10 +36,10 @@ class RiskRun:
 
 
 def append_scores(rows: DataFrame, path: str) -> DataFrame:
-    """Validate score rows, give them fresh risk_score_key values, append them."""
-    bad = mdl.score_violations(rows).limit(5).collect()
-    if bad:
-        raise ScoreValidationError(f"invalid score rows, for example {bad[0]}")
+    """Give score rows fresh risk_score_key values, validate them, append them.
+
+    Numbering stores the rows, so the checks read them instead of scoring again.
+    """
     spark = rows.sparkSession
     top = 0
     if path_exists(spark, path):
@@ -48,6 +48,9 @@ def append_scores(rows: DataFrame, path: str) -> DataFrame:
             raise ScoreValidationError("this model run has already stored its scores")
         top = spark.read.parquet(path).agg(F.max("risk_score_key")).first()[0] or 0
     keyed = number_rows(rows, [F.col("student_id")], out="risk_score_key", start=int(top) + 1)
+    bad = mdl.score_violations(keyed.drop("risk_score_key")).limit(5).collect()
+    if bad:
+        raise ScoreValidationError(f"invalid score rows, for example {bad[0]}")
     out = keyed.select(*[f.name for f in mdl.SCORE_HISTORY_SCHEMA.fields])
     append_run(out, path, "model_run_id")
     return out

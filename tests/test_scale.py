@@ -28,3 +28,17 @@ def test_groups_are_listed_after_students_are_joined(spark):
     scores = spark.createDataFrame([], mdl.SCORE_HISTORY_SCHEMA)
     plan = risk_fairness_by_group(scores, wh)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Join")
+
+
+def test_scores_are_worked_out_twice_at_most_for_storing(spark, tmp_path):
+    worked = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(n):
+        worked.add(1)
+        return n / 100
+
+    scored = spark.range(100).select(F.col("id").cast("string").alias("student_id"), probability("id").alias("probability"))
+    rows = mdl.score_rows(scored, "run", mdl.LOGISTIC, dt.datetime(2026, 2, 10))
+    append_scores(rows, str(tmp_path / "scores"))
+    assert 100 <= worked.value <= 200

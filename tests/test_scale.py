@@ -42,3 +42,11 @@ def test_scores_are_worked_out_twice_at_most_for_storing(spark, tmp_path):
     rows = mdl.score_rows(scored, "run", mdl.LOGISTIC, dt.datetime(2026, 2, 10))
     append_scores(rows, str(tmp_path / "scores"))
     assert 100 <= worked.value <= 200
+
+
+def test_changes_deal_rows_out_before_they_are_sorted(spark):
+    from starhouse.plans.backout import table_changes
+    wh = load_warehouse(spark, make_feeds(spark, donors=[{"run": "run1", "donor_id": "D1", "donor_name": "Ada"}]))
+    changes = table_changes("dim_donor", wh, wh)
+    assert "RepartitionByExpression [donor_id" in plan_of(changes)
+    assert changes.first()[1:] == (1, 1, 0, 0, 0)

@@ -50,3 +50,16 @@ def test_changes_deal_rows_out_before_they_are_sorted(spark):
     changes = table_changes("dim_donor", wh, wh)
     assert "RepartitionByExpression [donor_id" in plan_of(changes)
     assert changes.first()[1:] == (1, 1, 0, 0, 0)
+
+
+def test_warehouses_are_compared_with_one_shuffle_of_each_table(spark):
+    donors = [{"run": "run1", "donor_id": f"D{i}", "donor_name": "Ada"} for i in range(3)]
+    a, b = (load_warehouse(spark, make_feeds(spark, donors=d)) for d in (donors, donors[:2]))
+    tracker = spark.sparkContext.statusTracker()
+    a.tables(), b.tables()
+    spark.sparkContext.setJobGroup("compare", "compare")
+    found = {r.table_name: r[1:] for r in compare_warehouses(a, b).collect()}
+    jobs = len(tracker.getJobIdsForGroup("compare"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found["dim_donor"] == (4, 3, False) and found["dim_date"][2]
+    assert jobs <= 5 * len(found)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import read_table
+from starhouse.llm.common import materialize, read_table
 from starhouse.llm.words import LETTERS, find_words, hash_spans, text_chunks
 
 STEM_BYTES = 5
@@ -17,7 +18,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 12
 EPOCHS = 8
-TRAINING_ROWS_PER_CLASS = 2000
+ROWS_PER_PART = 16_000
+PIECES = 16
 CUTOFF = 0.7
 
 
@@ -74,21 +76,25 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     found = []
     for data, offsets in text_chunks(texts):
         whole, stems, first = word_features(data, offsets)
-        rows = _known(model.keys, whole), _known(model.keys, stems)
-        counts = np.diff(first)
-        top = np.zeros((len(counts), len(model.weights)), np.float32)
-        some = np.flatnonzero(counts)
-        placed = [[np.where(_same_text(counts, j), ids[j:], 0) for ids in rows]
-                  for j in range(min(max(WIDTHS), len(whole)))]
-        for i, answers in enumerate(model.answers if len(some) else []):
-            made = np.zeros((len(whole), FILTERS), np.float32)
-            for j, (table, there) in enumerate(zip(answers, placed, strict=False)):
-                for ids in there:
-                    made[:len(made) - j] += table[ids]
-            span = slice(i * FILTERS, (i + 1) * FILTERS)
-            top[some, span] = np.maximum.reduceat(made, first[some], axis=0) + model.filter_bias[span]
-        found.append(np.maximum(top, 0) @ model.weights + model.bias)
-    return 1 / (1 + np.exp(-np.concatenate([*found, np.zeros(0)]).astype(np.float64)))
+        found.append(_score_words(model, (_known(model.keys, whole), _known(model.keys, stems)), np.diff(first)))
+    return np.concatenate([*found, np.zeros(0)])
+
+
+def _score_words(model: ToxicityModel, rows: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """Probabilities of texts of ``counts`` words, given the rows of their words and stems."""
+    first, whole = np.cumsum(counts) - counts, rows[0]
+    top = np.zeros((len(counts), len(model.weights)), np.float32)
+    some = np.flatnonzero(counts)
+    placed = [[np.where(_same_text(counts, j), ids[j:], 0) for ids in rows]
+              for j in range(min(max(WIDTHS), len(whole)))]
+    for i, answers in enumerate(model.answers if len(some) else []):
+        made = np.zeros((len(whole), FILTERS), np.float32)
+        for j, (table, there) in enumerate(zip(answers, placed, strict=False)):
+            for ids in there:
+                made[:len(made) - j] += table[ids]
+        span = slice(i * FILTERS, (i + 1) * FILTERS)
+        top[some, span] = np.maximum.reduceat(made, first[some], axis=0) + model.filter_bias[span]
+    return 1 / (1 + np.exp(-(np.maximum(top, 0) @ model.weights + model.bias).astype(np.float64)))
 
 
 def train(texts: pa.Array, labels: np.ndarray, langs: list[str | None], toxic_share: float,
@@ -109,47 +115,70 @@ def train(texts: pa.Array, labels: np.ndarray, langs: list[str | None], toxic_sh
     keys, spread = np.unique(np.concatenate(per_text), return_counts=True)
     keys = np.append(keys[spread >= 3], np.uint64(2**64 - 1))
     ids = np.stack([_known(keys, whole), _known(keys, stems)], 1)
-    begin = np.concatenate(([0], np.cumsum(counts)))
-    labels, usable = labels.astype(np.float32), np.flatnonzero(counts)
+    labels = labels.astype(np.float32)
 
     rng = np.random.default_rng(seed)
-    values = {"embed": rng.normal(0, 0.1, (len(keys) + 1, DIMENSIONS)),
-              "bias": np.zeros(len(WIDTHS) * FILTERS), "out": rng.normal(0.3, 0.1, len(WIDTHS) * FILTERS),
-              "base": np.zeros(1)} | {
-        f"w{w}": rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)) for w in WIDTHS}
-    values = {k: v.astype(np.float32) for k, v in values.items()}
-    values["embed"][0] = 0
+    values = _start(len(keys), rng)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in values.items()}
     step = 0
     for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(usable), max(1, len(usable) // 64)):
-            if not len(batch):
-                continue
-            step += 1
-            rows = np.concatenate([np.arange(begin[t], begin[t + 1]) for t in batch])
-            first = np.concatenate(([0], np.cumsum(counts[batch])[:-1]))
-            _learn(values, moments, step, ids[rows], first, labels[batch])
+        step = _learn_all(values, moments, step, ids, counts, labels, rng)
 
-    answers = [[(values["embed"] @ values[f"w{w}"][j]).astype(np.float32) for j in range(w)]
-               for w in WIDTHS]
     share = np.clip(labels.mean(), 0.01, 0.99) if len(labels) else 0.5
     toxic_share = np.clip(toxic_share, 0.01, 0.99)
     shift = np.log(toxic_share / (1 - toxic_share)) - np.log(share / (1 - share))
-    model = ToxicityModel(keys, answers, values["bias"].astype(np.float32), values["out"].astype(np.float32),
-                          float(values["base"][0] + shift), {})
+    model = _finished(keys, values, shift)
     scores, langs = score_texts(model, texts), np.array([x or "" for x in langs], object)
     for lang in set(langs):
         clean, toxic = (np.sort(scores[(langs == lang) & (labels == y)]) for y in (0, 1))
         if min(len(clean), len(toxic)) >= 20:
-            low, high = np.quantile(clean, 0.995), np.quantile(toxic, 0.05)
-            model.thresholds[lang] = float(np.clip((low + high) / 2, 0.3, 0.9))
+            model.thresholds[lang] = _threshold(np.quantile(clean, 0.995), np.quantile(toxic, 0.05))
     return model
 
 
+def _threshold(clean: float, toxic: float) -> float:
+    """Half-way between the highest clean and the lowest toxic scores, within bounds."""
+    return float(np.clip((clean + toxic) / 2, 0.3, 0.9))
+
+
+def _start(known: int, rng: np.random.Generator) -> dict:
+    """Random values of a model with ``known`` words and stems."""
+    values = {"embed": rng.normal(0, 0.1, (known + 1, DIMENSIONS)),
+              "bias": np.zeros(len(WIDTHS) * FILTERS), "out": rng.normal(0.3, 0.1, len(WIDTHS) * FILTERS),
+              "base": np.zeros(1)} | {
+        f"w{w}": rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)) for w in WIDTHS}
+    values = {k: v.astype(np.float32) for k, v in values.items()}
+    values["embed"][0] = 0
+    return values
+
+
+def _finished(keys: np.ndarray, values: dict, shift: float = 0.0) -> ToxicityModel:
+    answers = [[(values["embed"] @ values[f"w{w}"][j]).astype(np.float32) for j in range(w)]
+               for w in WIDTHS]
+    return ToxicityModel(keys, answers, values["bias"].astype(np.float32), values["out"].astype(np.float32),
+                         float(values["base"][0] + shift), {})
+
+
+def _learn_all(values: dict, moments: dict, step: int, ids: np.ndarray, counts: np.ndarray, labels: np.ndarray,
+               rng: np.random.Generator) -> int:
+    """Read every text once, in random batches; returns the steps taken so far."""
+    begin, usable = np.concatenate(([0], np.cumsum(counts))), np.flatnonzero(counts)
+    for batch in np.array_split(rng.permutation(usable), max(1, len(usable) // 64)):
+        if not len(batch):
+            continue
+        step += 1
+        rows = np.concatenate([np.arange(begin[t], begin[t + 1]) for t in batch])
+        first = np.concatenate(([0], np.cumsum(counts[batch])[:-1]))
+        _learn(values, moments, step, ids[rows], first, labels[batch])
+    return step
+
+
 def _learn(values: dict, moments: dict, step: int, ids: np.ndarray, first: np.ndarray,
            labels: np.ndarray) -> None:
-    """One gradient step (Adam) on a batch of texts, in place."""
-    vectors = values["embed"][ids].sum(1)
+    """One gradient step (Adam) on a batch of texts, in place. Only embeddings of its own words move."""
+    rows, ids = np.unique(ids, return_inverse=True)
+    own_words, ids = values["embed"][rows], ids.reshape(-1, 2)
+    vectors = own_words[ids].sum(1)
     ends = np.append(first[1:], len(vectors))
     tops, places = [], []
     for w in WIDTHS:
@@ -165,7 +194,7 @@ def _learn(values: dict, moments: dict, step: int, ids: np.ndarray, first: np.nd
     error = (1 / (1 + np.exp(-(active @ values["out"] + values["base"]))) - labels) / len(labels)
     back = np.outer(error, values["out"]) * (top > 0)
     grads = {"out": active.T @ error, "base": error.sum(keepdims=True), "bias": back.sum(0)}
-    grads["embed"] = np.zeros_like(values["embed"])
+    grads["embed"] = np.zeros_like(own_words)
     for i, w in enumerate(WIDTHS):
         own = back[:, i * FILTERS:(i + 1) * FILTERS]
         grads[f"w{w}"] = np.zeros_like(values[f"w{w}"])
@@ -177,38 +206,146 @@ def _learn(values: dict, moments: dict, step: int, ids: np.ndarray, first: np.nd
             moved = np.einsum("tf,df->tfd", pull, values[f"w{w}"][j])
             for column in (0, 1):
                 np.add.at(grads["embed"], ids[at, column], moved)
-    grads["embed"][0] = 0
+    grads["embed"][rows == 0] = 0
     for k, g in grads.items():
-        g = g + 1e-5 * values[k]
-        mean, square = moments[k]
-        mean += 0.1 * (g - mean)
-        square += 0.01 * (g * g - square)
-        values[k] -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        at = rows if k == "embed" else slice(None)
+        g = g + 1e-5 * values[k][at]
+        mean, square = (m[at] for m in moments[k])
+        mean = mean + 0.1 * (g - mean)
+        square = square + 0.01 * (g * g - square)
+        moments[k][0][at], moments[k][1][at] = mean, square
+        values[k][at] -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+
+def _words_in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word and stem of some texts, and in how many of them it is."""
+    for batch in batches:
+        for chunk in text_chunks(batch.column("text")):
+            whole, stems, first = word_features(*chunk)
+            owner = np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64)
+            each = [np.unique(np.stack([h, owner]), axis=1)[0] for h in (whole, stems)]
+            keys, spread = np.unique(np.concatenate(each), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(spread)], ["word", "n"])
+
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, word rows, word counts and labels of each part; a part's rows follow each other."""
+    held: list[dict] = []
+    for row in (r for batch in batches for r in batch.to_pylist()):
+        if held and held[0]["part"] != row["part"]:
+            yield _joined(held)
+            held = []
+        held.append(row)
+    if held:
+        yield _joined(held)
 
-def training_rows(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_ROWS_PER_CLASS) -> DataFrame:
-    """``doc_id``, ``toxic`` of at most ``per_class`` labelled documents of each class, in a fixed random order."""
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    order = F.xxhash64("doc_id", F.lit(3))
-    return known.where("toxic = 1").orderBy(order, "doc_id").limit(per_class).unionByName(
-        known.where("toxic = 0").orderBy(order, "doc_id").limit(per_class))
 
+def _joined(rows: list[dict]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(r["ids"] for r in rows), "<i4").reshape(-1, 2)
+    return (rows[0]["part"], ids, np.array([len(r["ids"]) // 8 for r in rows]), np.array([r["toxic"] for r in rows], np.float32))
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_ROWS_PER_CLASS) -> ToxicityModel | None:
-    """Train on a bounded sample of ``labels`` (``doc_id``, ``toxic``) joined to ``docs`` (``doc_id``, ``text``, ``lang``).
 
+def _packed(values: dict) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in values.values()])
+
+
+def _unpacked(packed: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict:
+    parts = np.split(packed, np.cumsum([np.prod(s, dtype=int) for s in shapes.values()])[:-1])
+    return {k: p.reshape(s).copy() for (k, s), p in zip(shapes.items(), parts, strict=True)}
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_part: int = ROWS_PER_PART, seed: int = 1) -> ToxicityModel | None:
+    """Train on all of ``labels`` (``doc_id``, ``toxic``) joined to ``docs`` (``doc_id``, ``text``, ``lang``).
+
+    Texts are dealt into parts of about ``rows_per_part``. In each pass every part goes on learning from
+    the same values, and the mean of what the parts made of them starts the next pass. Known are
+    words and stems in at least three texts, and in three of 4,000, so the model doesn't grow with the tables.
     None if there isn't at least one example of each class. Documents count once per id.
     """
-    chosen = training_rows(docs, labels, per_class)
-    rows = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
-            .agg(F.max(F.col("text").cast("binary")).alias("text"), F.max("lang").alias("lang"))
-            .orderBy("doc_id").toArrow().combine_chunks())
-    toxic = rows["toxic"].to_numpy()
-    if len(set(toxic.tolist())) < 2:
+    spark = docs.sparkSession
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    rows = materialize(
+        docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang").join(known, "doc_id").groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"), F.max("lang").alias("lang"))
+        .select(F.xxhash64("doc_id", F.lit(3)).alias("place"), "toxic", "text", "lang"), "toxicity-texts")
+    total, toxic = rows.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if toxic in (0, total):
         return None
-    share = labels.agg(F.avg(F.when(F.col("toxic").isin(0, 1), F.col("toxic")))).first()[0]
-    return train(rows["text"].combine_chunks(), toxic, rows["lang"].to_pylist(), share)
+    words = rows.select("text").mapInArrow(_words_in_texts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = words.where(F.col("n") >= max(3, total * 3 // 4000)).select("word").toArrow()["word"].to_numpy()
+    keys = np.append(np.sort(found.view(np.uint64)), np.uint64(2**64 - 1))
+    shared_keys = spark.sparkContext.broadcast(keys)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = []
+            for chunk in text_chunks(batch.column("text")):
+                whole, stems, first = word_features(*chunk)
+                both = np.stack([_known(shared_keys.value, h) for h in (whole, stems)], 1).astype("<i4")
+                ids += [both[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("part", "place", "toxic", "lang")), pa.array(ids, pa.binary())],
+                ["part", "place", "toxic", "lang", "ids"])
+
+    parts = -(-total // rows_per_part)
+    dealt = materialize(
+        rows.withColumn("part", F.pmod("place", F.lit(parts)).cast("int"))
+        .mapInArrow(look_up, "part int, place long, toxic int, lang string, ids binary")
+        .repartition(parts, "part").sortWithinPartitions("part", "place", "ids"), "toxicity-words")
+    values = _start(len(keys), np.random.default_rng(seed))
+    state, shapes = _packed(values), {k: v.shape for k, v in values.items()}
+    for turn in range(EPOCHS):
+        state = _mean_of_parts(dealt, spark.sparkContext.broadcast((state, shapes)), (seed, turn))
+    model = _finished(keys, _unpacked(state, shapes))
+    model.thresholds.update(_language_thresholds(dealt, spark.sparkContext.broadcast(tuple(model))))
+    return model
+
+
+def _mean_of_parts(dealt: DataFrame, shared, seed: tuple[int, int]) -> np.ndarray:
+    """One pass over all parts. What they learn is averaged in pieces, so only the mean comes to the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ids, counts, labels in _parts(batches):
+            values = _unpacked(*shared.value)
+            moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in values.items()}
+            _learn_all(values, moments, 0, ids, counts, labels, np.random.default_rng((*seed, part)))
+            pieces = [p.tobytes() for p in np.array_split(_packed(values), PIECES)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(PIECES, part, np.int32)), pa.array(np.arange(PIECES, dtype=np.int32)), pa.array(pieces, pa.binary())],
+                ["part", "piece", "learnt"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, int]] = {}
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            total, n = sums.get(row["piece"], (0.0, 0))
+            sums[row["piece"]] = total + np.frombuffer(row["learnt"], np.float32).astype(np.float64), n + 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([(t / n).astype(np.float32).tobytes() for t, n in sums.values()], pa.binary())],
+            ["piece", "learnt"])
+
+    learnt = dealt.select("part", "toxic", "ids").mapInArrow(learn, "part int, piece int, learnt binary")
+    found = learnt.repartition(PIECES, "piece").sortWithinPartitions("piece", "part").mapInArrow(
+        average, "piece int, learnt binary").toArrow().sort_by("piece")
+    return np.frombuffer(b"".join(found["learnt"].to_pylist()), np.float32)
+
+
+def _language_thresholds(dealt: DataFrame, shared) -> dict[str, float]:
+    """Thresholds between all clean and toxic training texts of each language that has 20 of both."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(i, "<i4").reshape(-1, 2) for i in batch.column("ids").to_pylist()]
+            rows = np.concatenate([*ids, np.zeros((0, 2), np.int32)])
+            scores = _score_words(ToxicityModel(*shared.value), (rows[:, 0], rows[:, 1]), np.array([len(i) for i in ids], int))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("toxic"), pa.array(scores.round(4))], ["lang", "toxic", "score"])
+
+    scored = dealt.select("lang", "toxic", "ids").mapInArrow(score, "lang string, toxic int, score double")
+    clean, toxic = (F.when(F.col("toxic") == y, F.col("score")) for y in (0, 1))
+    found = scored.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(
+        F.percentile(clean, F.lit(0.995)).alias("clean"), F.percentile(toxic, F.lit(0.05)).alias("toxic"),
+        F.least(F.count(clean), F.count(toxic)).alias("n")).where("n >= 20").collect()
+    return {r["lang"]: _threshold(r["clean"], r["toxic"]) for r in found}
 
 
 def toxicity_score(model: ToxicityModel | None, text: Column, spark: SparkSession) -> Column:

@@ -21,6 +21,7 @@ EPOCHS = 8
 ROWS_PER_PART = 16_000
 PIECES = 16
 CUTOFF = 0.7
+SCORED_WORDS = 1 << 18
 
 
 class ToxicityModel(NamedTuple):
@@ -61,6 +62,15 @@ def _same_text(counts: np.ndarray, ahead: int) -> np.ndarray:
     return owner[:max(len(owner) - ahead, 0)] == owner[ahead:]
 
 
+def _once_per_text(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The hashes in ascending order, each as often as there are texts with it; texts have ``counts`` words."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], np.repeat(np.arange(len(counts)), counts)[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new]
+
+
 def _pooled(filters: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Largest value of each filter within each text, and its place; texts have a word each at least."""
     top = np.maximum.reduceat(filters, first, axis=0)
@@ -104,15 +114,13 @@ def train(texts: pa.Array, labels: np.ndarray, langs: list[str | None], toxic_sh
     Words and stems that occur in at least three texts get an embedding. Filters of several
     widths slide over the summed embeddings; each keeps its largest answer per text, and a
     logistic layer weighs them. ``toxic_share`` is the share of toxic texts where the model
-    will be used; the sample may have another. A language's threshold lies between its
+    will be used; the examples may have another. A language's threshold lies between its
     clean and toxic training texts, and is ``CUTOFF`` for languages with few examples.
     """
     parts = [word_features(*chunk) for chunk in text_chunks(texts)]
     counts = np.concatenate([np.diff(p[2]) for p in parts])
     whole, stems = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    owner = np.repeat(np.arange(len(counts)), counts)
-    per_text = [np.unique(np.stack([h, owner.astype(np.uint64)]), axis=1)[0] for h in (whole, stems)]
-    keys, spread = np.unique(np.concatenate(per_text), return_counts=True)
+    keys, spread = np.unique(np.concatenate([_once_per_text(h, counts) for h in (whole, stems)]), return_counts=True)
     keys = np.append(keys[spread >= 3], np.uint64(2**64 - 1))
     ids = np.stack([_known(keys, whole), _known(keys, stems)], 1)
     labels = labels.astype(np.float32)
@@ -178,14 +186,14 @@ def _learn(values: dict, moments: dict, step: int, ids: np.ndarray, first: np.nd
     """One gradient step (Adam) on a batch of texts, in place. Only embeddings of its own words move."""
     rows, ids = np.unique(ids, return_inverse=True)
     own_words, ids = values["embed"][rows], ids.reshape(-1, 2)
-    vectors = own_words[ids].sum(1)
+    vectors = own_words[ids[:, 0]] + own_words[ids[:, 1]]
     ends = np.append(first[1:], len(vectors))
+    same = [_same_text(ends - first, j)[:, None] for j in range(min(max(WIDTHS), len(vectors)))]
     tops, places = [], []
     for w in WIDTHS:
-        made = np.zeros((len(vectors), FILTERS), np.float32)
-        for j in range(min(w, len(vectors))):
-            same = _same_text(ends - first, j)[:, None]
-            made[:len(made) - j] += (vectors[j:] * same) @ values[f"w{w}"][j]
+        made = vectors @ values[f"w{w}"][0]
+        for j in range(1, min(w, len(vectors))):
+            made[:len(made) - j] += (vectors[j:] @ values[f"w{w}"][j]) * same[j]
         top, place = _pooled(made, first)
         tops.append(top)
         places.append(place)
@@ -222,8 +230,7 @@ def _words_in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
             whole, stems, first = word_features(*chunk)
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64)
-            each = [np.unique(np.stack([h, owner]), axis=1)[0] for h in (whole, stems)]
+            each = [_once_per_text(h, np.diff(first)) for h in (whole, stems)]
             keys, spread = np.unique(np.concatenate(each), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(spread)], ["word", "n"])
 
@@ -245,6 +252,19 @@ def _joined(rows: list[dict]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     return (rows[0]["part"], ids, np.array([len(r["ids"]) // 8 for r in rows]), np.array([r["toxic"] for r in rows], np.float32))
 
 
+def _word_runs(texts: pa.Array, words: int = SCORED_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word rows and word counts of whole texts, about ``words`` at a time, since scores take room for every word."""
+    held, size = [], 0
+    for text in texts:
+        held.append(np.frombuffer(text.as_py(), "<i4").reshape(-1, 2))
+        size += len(held[-1])
+        if size >= words:
+            yield np.concatenate(held), np.array([len(t) for t in held])
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held), np.array([len(t) for t in held])
+
+
 def _packed(values: dict) -> np.ndarray:
     return np.concatenate([v.ravel() for v in values.values()])
 
@@ -333,12 +353,12 @@ def _language_thresholds(dealt: DataFrame, shared) -> dict[str, float]:
     """Thresholds between all clean and toxic training texts of each language that has 20 of both."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ToxicityModel(*shared.value)
         for batch in batches:
-            ids = [np.frombuffer(i, "<i4").reshape(-1, 2) for i in batch.column("ids").to_pylist()]
-            rows = np.concatenate([*ids, np.zeros((0, 2), np.int32)])
-            scores = _score_words(ToxicityModel(*shared.value), (rows[:, 0], rows[:, 1]), np.array([len(i) for i in ids], int))
+            scores = [_score_words(model, (rows[:, 0], rows[:, 1]), counts) for rows, counts in _word_runs(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), batch.column("toxic"), pa.array(scores.round(4))], ["lang", "toxic", "score"])
+                [batch.column("lang"), batch.column("toxic"), pa.array(np.concatenate([*scores, np.zeros(0)]).round(4))],
+                ["lang", "toxic", "score"])
 
     scored = dealt.select("lang", "toxic", "ids").mapInArrow(score, "lang string, toxic int, score double")
     clean, toxic = (F.when(F.col("toxic") == y, F.col("score")) for y in (0, 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from heapq import heappop, heappush
 
@@ -15,6 +16,8 @@ from starhouse.llm.common import kept_in_worker, read_table, tokenizer_file
 
 # How text is cut before merging: contractions, letters, digits and signs with a blank before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII only, which the built-in module cuts several times faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 KNOWN_PRETOKENS = 500_000
 
 
@@ -105,10 +108,11 @@ class ByteEncoder:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
+        self.ascii_pattern = re.compile(ASCII_PATTERN) if pattern == SPLIT_PATTERN else self.pattern
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        parts = self.pattern.findall(text)
+        parts = (self.ascii_pattern if text.isascii() else self.pattern).findall(text)
         if len(self.known) > KNOWN_PRETOKENS:
             self.known.clear()
         for part in set(parts).difference(self.known):

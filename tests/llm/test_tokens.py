@@ -2,15 +2,17 @@ import base64
 import math
 import os
 import random
+import re
 from array import array
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from starhouse.llm.bpe import SPLIT_PATTERN, decode_ids, encode_text, merge_bytes
+from starhouse.llm.bpe import ASCII_PATTERN, SPLIT_PATTERN, decode_ids, encode_text, merge_bytes
 from starhouse.llm.common import tokenizer_file
 from starhouse.llm.language_model import score_grams, score_texts, split_units
 from starhouse.llm.packing import pack_documents, plan_sequences
@@ -154,3 +156,11 @@ def test_language_model_prefers_text_like_its_training(spark):
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
     assert tokenizer_file("x", "/models") == "/models/x"
+
+
+def test_ascii_texts_are_cut_like_all_others():
+    rng = random.Random(1)
+    signs = [*map(chr, range(128)), *"    ''\n\t\x1c", *["'ll", "'s", "ab", "12"]]
+    for _ in range(20_000):
+        text = "".join(rng.choices(signs, k=12))
+        assert re.findall(ASCII_PATTERN, text) == regex.findall(SPLIT_PATTERN, text)

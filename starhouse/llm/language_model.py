@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,49 +11,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import materialize, read_table, shuffle_partitions, text_runs
-from starhouse.llm.frequencies import COLUMNS, FREQUENCIES, deal_words, pack_words, sums_per_text, unpack_words
+from starhouse.llm.common import materialize, read_table, shuffle_partitions
+from starhouse.llm.frequencies import sums_per_text
+from starhouse.llm.words import LOWER, NOT_SPACE, find_words, hash_spans, text_chunks
 
-RUN_CHARACTERS = 1 << 22
+COUNTED_BYTES = 1 << 23     # texts that are counted together: the more, the fewer distinct grams a byte
+SCORED_BYTES = 1 << 21
+MOST_TEXTS = 1 << 16
 DEPTH = 7
 TOP = 2                     # subtrees of contexts that agree in this many bytes are weighed apart
-TREE_ROWS = 1 << 17
+OUTSIDE = 255               # stands before and after a text; UTF-8 never has this byte
 LOG_2 = np.log(2)
-
-# A text is read as words and the blanks between them, in turn, then an end. A word or run of
-# blanks is a unit; the bytes before a unit's first one are the same for all of its kind.
-BLANKS = re.compile(rb"[\x20\x09-\x0D]+")
-END, NO_WORD = b"", b"\xff"
-WORD_START, WORD_END = b" " * DEPTH, b" "
-GAP_START, GAP_END = b"\xfe" * DEPTH, b"\xff"
-
-
-def split_units(text: bytes) -> list[bytes]:
-    """Words, runs of blanks and the end of a lower-case text, in any order; an empty word where one lacks."""
-    words, gaps = text.split(), BLANKS.findall(text)
-    return [*words, END, *gaps, *[NO_WORD] * (len(gaps) + 1 - len(words))]
-
-
-def is_word(unit: bytes) -> bool:
-    """Whether the word model counts a unit: words and the end."""
-    return unit != NO_WORD and not unit[:1].isspace()
-
-
-def unit_grams(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of some units and their ends: the unit's number, and a gram.
-
-    A gram is the seven bytes before a byte, the latest first and highest, and the byte itself.
-    """
-    parts = [GAP_START + u + GAP_END if u == END or u[:1].isspace() else WORD_START + (b"" if u == NO_WORD else u) + WORD_END
-             for u in units]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    line = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(parts)), sizes)
-    used = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= DEPTH
-    gram = line.copy()
-    for back in range(1, DEPTH + 1):
-        gram[back:] |= line[:-back] << np.uint64(8 * (DEPTH + 1 - back))
-    return owner[used], gram[used]
+U = np.uint64
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -64,43 +33,93 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(low)
 
 
+SMALL = {shift: log_gamma(np.arange(1 << 12) + shift) for shift in (0.5, 1.0)}
+
+
+def log_gamma_of_counts(count: np.ndarray, shift: float) -> np.ndarray:
+    """``log_gamma(count + shift)`` for whole numbers; most are small and looked up."""
+    table = SMALL[shift]
+    found = table[np.minimum(count, len(table) - 1).astype(np.int64)]
+    large = count >= len(table)
+    found[large] = log_gamma(count[large] + shift)
+    return found
+
+
 def weigh(zero: np.ndarray, one: np.ndarray, longer: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Log weight of contexts, and the share of it that their own Krichevsky-Trofimov estimate has.
 
     ``longer`` is the sum of the log weights of the contexts that are a byte longer.
     """
-    own = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
+    own = log_gamma_of_counts(zero, 0.5) + log_gamma_of_counts(one, 0.5) - log_gamma_of_counts(zero + one, 1.0) - np.log(np.pi)
     if longer is None:
         return own, np.ones_like(own)
     weight = np.logaddexp(own, longer) - LOG_2
     return weight, np.exp(own - LOG_2 - weight)
 
 
-def weigh_subtrees(gram: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """Context-tree weighting of whole subtrees, from distinct grams and how often each occurs in training.
+class Subtrees:
+    """Context trees below contexts of ``TOP`` bytes, from sorted distinct grams and how often each occurs in training.
 
-    A byte is eight binary decisions, and each has a tree of its own. Returned are per gram its
-    decisions (1 or 0) and the chance of a 1 in each, mixed over contexts of ``TOP`` to
-    ``DEPTH`` bytes; and per context of ``TOP`` bytes and decision: its key, log weight, zeros and ones.
+    A gram is the seven bytes before a byte, the latest first and highest, and the byte itself.
+    A byte is eight binary decisions, and each has a tree of its own.
     """
-    place = np.arange(8, dtype=np.uint64)
-    byte = (gram & np.uint64(255))[:, None]
-    bit = (byte >> (np.uint64(7) - place) & np.uint64(1)).astype(np.int64)
-    keys = gram[:, None] & ~np.uint64(255) | np.uint64(1) << place | byte >> (np.uint64(8) - place)
-    key, at = np.unique(keys.ravel(), return_inverse=True)
-    at = at.ravel()
-    seen = np.repeat(times.astype(np.float64), 8)
-    one, total = np.bincount(at, seen * bit.ravel(), len(key)), np.bincount(at, seen, len(key))
-    zero, longer, chance = total - one, None, np.zeros(len(at))
-    for depth in range(DEPTH, TOP - 1, -1):
-        weight, share = weigh(zero, one, longer)
-        chance = (share * (one + 0.5) / (zero + one + 1))[at] + (1 - share)[at] * chance
-        if depth > TOP:
-            mask = np.uint64((1 << 64) - (1 << 8 * (DEPTH + 2 - depth)) | 255)
-            key, parent = np.unique(key & mask, return_inverse=True)
-            longer, zero, one = (np.bincount(parent, x, len(key)) for x in (weight, zero, one))
-            at = parent[at]
-    return bit, chance.reshape(-1, 8), (key, weight, zero, one)
+
+    def __init__(self, gram: np.ndarray, times: np.ndarray):
+        self.levels, self.up = [(gram, times.astype(np.float64))], []
+        for depth in range(DEPTH - 1, TOP - 1, -1):
+            key, times = self.levels[-1]
+            shorter, up = np.unique(key & U((1 << 64) - (1 << 8 * (8 - depth)) | 255), return_inverse=True)
+            self.levels.append((shorter, np.bincount(up, times, len(shorter))))
+            self.up.append(up)
+
+    def weigh(self, place: int) -> tuple[tuple[np.ndarray, ...], list[tuple[np.ndarray, ...]]]:
+        """Weigh the contexts of one decision.
+
+        Returned are, for each context of ``TOP`` bytes, its slot (last byte and decision), log weight, zeros
+        and ones; and per level, longest contexts first, the contexts' shares and estimates, the context
+        of each gram, and the context that is a byte shorter.
+        """
+        steps, weight = [], None
+        for i, (key, times) in enumerate(self.levels):
+            prefix = key >> U(8 - place)
+            new = np.append(True, prefix[1:] != prefix[:-1])
+            start, context = np.flatnonzero(new), np.cumsum(new) - 1
+            total = np.add.reduceat(times, start)
+            one = np.add.reduceat(times * (key >> U(7 - place) & U(1)), start)
+            longer = None
+            if i:
+                shorter = context[self.up[i - 1][before]]
+                steps[-1] = (*steps[-1][:3], shorter)
+                longer = np.bincount(shorter, weight, len(start))
+            weight, share = weigh(total - one, one, longer)
+            steps.append((share, (one + 0.5) / (total + 1), context, None))
+            before = start
+        first = key[start]
+        slot = first >> U(56) << U(8) | U(1 << place) | (first & U(255)) >> U(8 - place)
+        return (slot.astype(np.int64), weight, total - one, one), steps
+
+    def roots(self) -> np.ndarray:
+        """Sums of log weights, zeros and ones by slot."""
+        sums = np.zeros((3, 1 << 16))
+        for place in range(8):
+            slot, *values = self.weigh(place)[0]
+            for total, value in zip(sums, values, strict=True):
+                total += np.bincount(slot, value, 1 << 16)
+        return sums
+
+    def scores(self, base: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's byte after its context; ``base`` and ``slope`` close the trees."""
+        gram, chance = self.levels[0][0], 1.0
+        for place in range(8):
+            (slot, *_), steps = self.weigh(place)
+            fixed, rest = base[slot], slope[slot]
+            for share, estimate, context, shorter in reversed(steps):
+                if shorter is not None:
+                    fixed, rest = fixed[shorter], rest[shorter]
+                fixed, rest = fixed + rest * share * estimate, rest * (1 - share)
+            one = fixed[context]
+            chance = chance * np.where(gram >> U(7 - place) & U(1), one, 1 - one)
+        return np.log10(chance)
 
 
 def weigh_top(longer: np.ndarray, zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,81 +130,121 @@ def weigh_top(longer: np.ndarray, zero: np.ndarray, one: np.ndarray) -> tuple[np
     return by_root + (1 - root) * share * (one + 0.5) / (zero + one + 1), (1 - root) * (1 - share)
 
 
-def whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams and their counts from sorted rows, cut only between grams whose last ``TOP`` bytes differ."""
-    held, size = [], 0
-    for batch in batches:
-        held.append((batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
-        size += batch.num_rows
-        if size < TREE_ROWS:
-            continue
-        gram, times = (np.concatenate(x) for x in zip(*held, strict=True))
-        tree = gram >> np.uint64(64 - 8 * TOP)
-        cut = int(np.flatnonzero(tree != tree[-1])[-1]) + 1 if tree[0] != tree[-1] else 0
-        if cut:
-            yield gram[:cut], times[:cut]
-        held, size = [(gram[cut:], times[cut:])], 0
-    if held:
-        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
-
-
-def score_grams(grams: DataFrame) -> DataFrame:
-    """``gram`` and ``score``, the log10 probability of its byte after its context, from ``gram`` and ``n``.
-
-    Subtrees are weighed where their grams are dealt to. Only the sums by last byte, 65,536
-    at most, come to the driver, which closes the trees with them.
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: first the lowest byte of each, then the next."""
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return raw.size.to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    """The numbers that ``pack`` was given, of type ``kind``."""
+    raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def bucket_of_trees(buckets: int) -> np.ndarray:
+    """Bucket of each key by its highest 16 bits, so that subtrees stay whole."""
+    return ((np.arange(1 << 16, dtype=np.uint64) * U(0x9E3779B97F4A7C15) >> U(32)) % U(buckets)).astype(np.uint16)
+
+
+def count_keys(key: np.ndarray, doc: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per bucket its distinct keys, ascending, and ``posts``, the number of texts that hold each.
+
+    For each of those come the text's number and how often it holds the key. Keys are grouped by their highest
+    16 bits first; then the rest and the text's number fit into one number, which sorts fast.
+    """
+    trees = np.argsort(bucket, kind="stable")
+    rank = np.empty(1 << 16, np.uint64)
+    rank[trees] = np.arange(1 << 16, dtype=np.uint64)
+    grouped = np.sort(rank[key >> U(48)] << U(32) | np.arange(len(key), dtype=np.uint64))
+    rest = (key << U(16) | doc)[grouped & U((1 << 32) - 1)]
+    grouped >>= U(32)
+    edges = np.flatnonzero(np.diff(grouped, prepend=U(1 << 20)))
+    for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(rest)], strict=True):
+        rest[a:b].sort()
+    new = np.append(True, rest[1:] != rest[:-1])
+    new[edges] = True
+    pair = np.flatnonzero(new)
+    times = np.diff(pair, append=len(rest))
+    rest, tree = rest[pair], trees[grouped[pair]]
+    new = np.append(True, (rest[1:] >> U(16) != rest[:-1] >> U(16)) | (tree[1:] != tree[:-1]))
+    first = np.flatnonzero(new)
+    keys = tree[first].astype(np.uint64) << U(48) | rest[first] >> U(16)
+    own = bucket[tree[first]]
+    cuts = [*np.flatnonzero(np.diff(own, prepend=-1)).tolist(), len(first)]
+    ends = np.append(first, len(rest))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        part = slice(ends[a], ends[b])
+        yield int(own[a]), keys[a:b], np.diff(ends[a:b + 1]), (rest[part] & U(0xFFFF)).astype(np.int64), times[part]
+
+
+def byte_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all bytes of some texts and of their ends, and the number of each one's text."""
+    sizes = np.diff(offsets)
+    starts = np.cumsum(sizes + DEPTH + 1) - sizes - 1
+    line = np.full(len(data) + len(sizes) * (DEPTH + 1), OUTSIDE, np.uint8)
+    own = np.ones(len(line), bool)
+    own[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    text = own.copy()
+    text[starts + sizes] = False
+    line[text] = LOWER[data]
+    # Eight bytes read as one number, of which the last is the highest.
+    gram = np.ndarray(len(line) - DEPTH, "<u8", line, strides=(1,))[own[DEPTH:]]
+    return gram << U(8) | gram >> U(56), np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes + 1)
+
+
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """60-bit hashes of all words of some texts and of an end for each, the texts' numbers, and how many each text has."""
+    found, counts = [], []
+    for data, offsets in text_chunks(texts):
+        words = find_words(data, offsets, NOT_SPACE)
+        found += hash_spans(words.data, [(words.start, words.end)])
+        counts.append(np.diff(words.first))
+    counts = np.concatenate(counts)
+    number = np.arange(len(counts), dtype=np.uint16)
+    return np.concatenate([*found, np.zeros(len(counts), np.uint64)]) >> U(4), np.append(np.repeat(number, counts), number), counts + 1
+
+
+def distinct_keys(key: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per bucket its distinct keys, ascending, and how often each occurs."""
+    key = np.sort(key)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    key, n = key[first], np.diff(first, append=len(key))
+    own = bucket[key >> U(48)]
+    order = np.argsort(own, kind="stable")
+    cuts = np.searchsorted(own[order], np.unique(own))
+    for part in np.split(order, cuts[1:]) if len(order) else []:
+        yield int(own[part[0]]), key[part], n[part]
+
+
+def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several ascending lists, and the sums of their counts."""
+    keys = np.sort(np.concatenate([k for k, _ in parts]))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    total = np.zeros(len(keys), np.int64)
+    for k, n in parts:
+        total[np.searchsorted(keys, k)] += n
+    return keys, total
+
+
+def close_trees(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What turns the chances of subtrees into those of whole trees, from packed ``keys`` and ``n`` of whole subtrees.
+
+    Only the sums by last byte, 65,536 at most, come to the driver.
     """
-    dealt = grams.repartition(F.shiftrightunsigned("gram", 64 - 8 * TOP)).sortWithinPartitions("gram")
 
     def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((3, 1 << 16))
-        for tree in whole_subtrees(batches):
-            key, *values = weigh_subtrees(*tree)[2]
-            slot = (key >> np.uint64(56) << np.uint64(8) | key & np.uint64(255)).astype(np.int64)
-            for total, value in zip(sums, values, strict=True):
-                total += np.bincount(slot, value, 1 << 16)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            sums += Subtrees(unpack(row["keys"], "<u8"), unpack(row["n"], "<i8")).roots()
         some = np.flatnonzero(sums.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums[:, some])], ["slot", "weight", "zero", "one"])
 
-    found = dealt.mapInArrow(roots, "slot long, weight double, zero double, one double").groupBy("slot").agg(
+    found = counts.select("keys", "n").mapInArrow(roots, "slot long, weight double, zero double, one double").groupBy("slot").agg(
         *[F.sum(c).alias(c) for c in ("weight", "zero", "one")]).toArrow()
     top = np.zeros((3, 1 << 16))
     top[:, found["slot"].to_numpy()] = [found[c].to_numpy() for c in ("weight", "zero", "one")]
-    base, slope = weigh_top(*top.reshape(3, 256, 256))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, times in whole_subtrees(batches):
-            bit, chance, _ = weigh_subtrees(gram, times)
-            place = np.arange(8, dtype=np.uint64)
-            node = np.uint64(1) << place | (gram & np.uint64(255))[:, None] >> (np.uint64(8) - place)
-            last = (gram >> np.uint64(56))[:, None]
-            chance = base[last, node] + slope[last, node] * chance
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(np.log10(np.where(bit, chance, 1 - chance)).sum(1))], ["gram", "score"])
-
-    return dealt.mapInArrow(score, "gram long, score double")
-
-
-def score_units(units: DataFrame) -> DataFrame:
-    """``units`` (``id``, ``unit``, ``n`` in training and other columns) with ``score``, the log10 probability of each."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, size, texts = 0, 0, batch.column("unit").to_pylist()
-            for i, text in enumerate(texts, 1):
-                size += len(text) + DEPTH
-                if size > 1 << 20 or i == len(texts):
-                    owner, gram = unit_grams(texts[start:i])
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch.column(c).slice(start, i - start).take(pa.array(owner)) for c in ("id", "n")),
-                         pa.array(gram.view(np.int64))], ["id", "n", "gram"])
-                    start, size = i, 0
-
-    spelt = units.select("id", "n", "unit").mapInArrow(spell, "id long, n long, gram long")
-    grams = materialize(spelt.groupBy("gram").agg(F.sum("n").alias("n")), "language-model-grams")
-    # The files of these tables are much smaller than their rows, so their size must not decide on a broadcast.
-    scores = spelt.join(score_grams(grams).hint("merge"), "gram").groupBy("id").agg(F.sum("score").alias("score"))
-    return units.join(scores.hint("merge"), "id")
+    return tuple(x.ravel() for x in weigh_top(*top.reshape(3, 256, 256)))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -193,86 +252,107 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """One row per row of ``docs``: its id, ``training``, and scores from the rows where that is true.
 
     ``score`` is the log10 probability of the whole text, its end included, under the byte
-    model; ``bits_per_byte`` is its code length in bits per byte. A byte's context is up to
-    seven bytes before it, back to the start of its word. So a word has one score, which is worked out
-    once and joined to the words of each text; the contexts stay distributed and grow with the corpus.
+    model; ``bits_per_byte`` is its code length in bits per byte. A byte's context is the seven bytes
+    before it, across words, back to the start of the text. Runs of texts send their distinct contexts to
+    ``buckets``, where these are counted, weighed and added up per text, so the model stays distributed and
+    grows with the corpus.
     ``base_score`` adds up log10((c + 1) / (N + V + 1)) over the words and one end, with c a
     word's count, N (``train_tokens``) all and V the distinct training tokens; ``n_tokens`` and
-    ``n_known`` count the text's tokens and those with c > 0. A-Z count as lower case. Null
-    texts count as empty: they have an end only. Null and repeated ids are kept; other columns are not.
-    Words are dealt to ``buckets``, by default as many as the session has shuffle partitions.
+    ``n_known`` count the text's tokens and those with c > 0. Words are told apart by 60-bit hashes. A-Z count
+    as lower case. Null texts count as empty: they have an end only. Null and repeated ids are kept; other columns are not.
+    By default there are as many buckets as the session has shuffle partitions, and a quarter as many for words.
     """
-    buckets = buckets or shuffle_partitions(docs.sparkSession)
+    buckets = min(buckets or shuffle_partitions(docs.sparkSession), 1 << 14)
+    for_words = -(-buckets // 4)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
-                       F.col(text_col).alias("text"))
+                       F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     kept = ["id", "training", "n_bytes", "n_tokens"]
     head = f"id array<{kind}>, training array<boolean>, n_bytes array<long>, n_tokens array<long>"
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, texts in text_runs(batch, "text", RUN_CHARACTERS):
-                raw = [t.encode().lower() for t in texts]
-                learnt = batch.column("training").slice(first, len(texts)).to_numpy(zero_copy_only=False)
-                made = []
-                for b, words, posts, doc, times in deal_words(map(split_units, raw), buckets):
-                    known = np.bincount(np.repeat(np.arange(len(words)), posts), times * learnt[doc], len(words))
-                    made.append((b, known.astype("<u4").tobytes(), *pack_words(words, posts, doc, times)))
-                bucket, known, *packed = zip(*made, strict=True)
-                values = [batch.column("id").slice(first, len(texts)).to_pylist(), learnt.tolist(),
-                          [len(t) for t in raw], [len(t.split()) + 1 for t in raw]]
-                types = [batch.schema.field("id").type, pa.bool_(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([run] * len(made), pa.int64()), pa.array([len(texts)] * len(made), pa.int32()),
-                     *(pa.array([v] + [None] * (len(made) - 1), pa.list_(t)) for v, t in zip(values, types, strict=True)),
-                     pa.array(bucket, pa.int32()), pa.array(known, pa.binary()), *(pa.array(p, pa.binary()) for p in packed)],
-                    ["run", "texts", *kept, "bucket", "known", *COLUMNS])
-                run += 1
+    trees, word_trees = bucket_of_trees(buckets), bucket_of_trees(for_words)
+
+    def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, MOST_TEXTS):
+                batch, first = whole.slice(start, MOST_TEXTS), 0
+                for data, offsets in text_chunks(batch.column("text"), size):
+                    yield batch.slice(first, len(offsets) - 1), data, offsets
+                    first += len(offsets) - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Training texts count; keys of the others come with a zero."""
+        for run, data, offsets in runs(batches, COUNTED_BYTES):
+            learnt = run.column("training").to_numpy(zero_copy_only=False)
+            words, of_word, _ = word_keys(run.column("text"))
+            key, doc = byte_keys(data, offsets)
+            for chosen in (True, False):
+                found = [(bucket, *f) for bucket, *f in distinct_keys(key[learnt[doc] == chosen], trees)]
+                found += [(buckets + bucket, *f) for bucket, *f in distinct_keys(words[learnt[of_word] == chosen], word_trees)]
+                for bucket, keys, n in found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([bucket], pa.int32()), pa.array([pack(keys)]), pa.array([pack(n * chosen)])], ["bucket", "keys", "n"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            parts = held.setdefault(row["bucket"], [])
+            parts.append((unpack(row["keys"], "<u8"), unpack(row["n"], "<i8")))
+            if len(parts) > 1 and sum(len(k) for k, _ in parts[1:]) > max(len(parts[0][0]), 1 << 20):
+                parts[:] = [merge_counts(parts)]
+        for bucket, parts in held.items():
+            keys, n = merge_counts(parts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bucket], pa.int32()), pa.array([pack(keys)]), pa.array([pack(n)]),
+                 pa.array([int((n > 0).sum())]), pa.array([int(n.sum())])], ["bucket", "keys", "n", "distinct", "total"])
 
-    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ends = np.cumsum(np.frombuffer(row["sizes"], "<u4"), dtype=np.int32)
-                words = pa.Array.from_buffers(pa.binary(), len(ends), [
-                    None, pa.py_buffer(np.append(np.int32(0), ends).astype(np.int32)), pa.py_buffer(row["words"])])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for run, data, offsets in runs(batches, SCORED_BYTES):
+            words, of_word, n_tokens = word_keys(run.column("text"))
+            found = chain(count_keys(*byte_keys(data, offsets), trees),
+                          ((buckets + bucket, *f) for bucket, *f in count_keys(words, of_word, word_trees)))
+            values = [run.column("id"), run.column("training"), pa.array(np.diff(offsets)), pa.array(n_tokens)]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
+            for bucket, keys, *posted in found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ends), row["bucket"], np.int32)), words,
-                     pa.array(np.frombuffer(row["known"], "<u4").astype(np.int64))], ["bucket", "unit", "n"])
+                    [pa.array([number]), pa.array([run.num_rows], pa.int32()), *lists, pa.array([bucket], pa.int32()),
+                     pa.array([pack(keys)]), *(pa.array([pack(p.astype(t))]) for p, t in zip(posted, ("<u4", "<u2", "<u4"), strict=True))],
+                    ["run", "texts", *kept, "bucket", "keys", "posts", "docs", "times"])
+                lists = [pa.nulls(1, v.type) for v in lists]
+            number += 1
+
+    # Texts are read twice: counting their grams again costs less than storing them.
+    counts = materialize(
+        rows.mapInArrow(count, "bucket int, keys binary, n binary").repartitionById(buckets + for_words, "bucket")
+        .mapInArrow(merge, "bucket int, keys binary, n binary, distinct long, total long"), "language-model-counts")
+    distinct, total = counts.where(F.col("bucket") >= buckets).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "total")]).first()
+    closing = docs.sparkSession.sparkContext.broadcast(close_trees(counts.where(F.col("bucket") < buckets)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A bucket's units come first; then their counts and scores are summed per text."""
-        bucket, known = None, {}
+        """A bucket's counts come first; then the scores of its keys are summed per text."""
         for batch in batches:
-            sums = []
-            for row in batch.select(["texts", "bucket", "unit", "n", "unit_score", *COLUMNS]).to_pylist():
-                if row["bucket"] != bucket:
-                    bucket, known = row["bucket"], {}
-                if row["unit"] is not None:
-                    n = row["n"] if is_word(row["unit"]) else 0
-                    known[row["unit"]] = (n > 0, np.log10(n + 1), row["unit_score"])
-                    sums.append(None)
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].as_py() for c in ("run", "texts", "bucket", "keys", "n", "posts", "docs", "times")}
+                keys = unpack(row["keys"], "<u8")
+                if row["run"] is None:
+                    known, n = keys, unpack(row["n"], "<i8")
+                    values = ([None, None, Subtrees(known, n).scores(*closing.value)] if row["bucket"] < buckets
+                              else [n > 0, np.log10(n + 1), None])
                     continue
-                words, posts, doc, times = unpack_words(row)
-                each = np.array([known[w] for w in words], np.float64).reshape(-1, 3)
-                sums.append(np.concatenate([np.bincount(doc, np.repeat(x, posts) * times, row["texts"])
-                                            for x in each.T]).astype("<f8").tobytes())
-            full = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("run", *kept)), pa.array(sums, pa.binary())],
-                                              ["run", *kept, "sums"])
-            yield full.filter(pa.array([s is not None for s in sums], pa.bool_()))
-
-    # Read twice: splitting texts again costs less than storing their words, which take more room than the texts.
-    dealt = rows.mapInArrow(deal, f"run long, texts int, {head}, bucket int, known binary, {FREQUENCIES}")
-    listed = dealt.select("bucket", "known", "words", "sizes").mapInArrow(list_units, "bucket int, unit binary, n long")
-    units = materialize(listed.groupBy("bucket", "unit").agg(F.sum("n").alias("n")).withColumn(
-        "id", F.monotonically_increasing_id()), "language-model-units")
-    blank = F.col("unit").isin(NO_WORD) | F.substring("unit", 1, 1).isin([bytes([b]) for b in b" \t\n\v\f\r"])
-    distinct, total = units.where((F.col("n") > 0) & ~blank).agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # Empty arrays, since null ones take Arrow's writer time in the square of a batch's rows.
-    scored = score_units(units).select("bucket", "unit", "n", F.col("score").alias("unit_score"),
-                                       *[F.array().cast(dealt.schema[c].dataType).alias(c) for c in kept])
-    both = scored.unionByName(dealt.drop("known"), allowMissingColumns=True)
-    summed = both.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", F.col("unit").isNull()).mapInArrow(
+                at = np.repeat(np.searchsorted(known, keys), unpack(row["posts"], "<u4"))
+                doc, times = unpack(row["docs"], "<u2"), unpack(row["times"], "<u4")
+                sums = np.concatenate([np.zeros(row["texts"]) if v is None else np.bincount(doc, v[at] * times, row["texts"])
+                                       for v in values])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(i, 1) for c in ("run", *kept)), pa.array([sums.astype("<f8").tobytes()])],
+                    ["run", *kept, "sums"])
+
+    dealt = rows.mapInArrow(
+        deal, f"run long, texts int, {head}, bucket int, keys binary, posts binary, docs binary, times binary")
+    both = counts.select("bucket", "keys", "n").unionByName(dealt, allowMissingColumns=True)
+    summed = both.repartitionById(buckets + for_words, "bucket").sortWithinPartitions("bucket", F.col("run").asc_nulls_first()).mapInArrow(
         add_up, f"run long, {head}, sums binary").repartition("run").sortWithinPartitions("run").mapInArrow(
         lambda batches: sums_per_text(batches, kept, {"n_known": "i8", "logs": "f8", "score": "f8"}),
         f"{head.replace('array<', '').replace('>', '')}, n_known long, logs double, score double")

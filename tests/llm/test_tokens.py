@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.bpe import ASCII_PATTERN, SPLIT_PATTERN, decode_ids, encode_text, merge_bytes
 from starhouse.llm.common import tokenizer_file
-from starhouse.llm.language_model import score_grams, score_texts, split_units
+from starhouse.llm.language_model import Subtrees, close_trees, pack, score_texts
 from starhouse.llm.packing import pack_documents, plan_sequences
 from starhouse.llm.token_counts import count_tokens
 
@@ -84,19 +84,18 @@ def test_plan_places_every_piece():
     assert len(filled) <= 1.02 * total / 100 + 1
 
 
-def _plain_score(units, trained):
-    """log10 probability of units by recursion over the whole context tree; all texts here are made up."""
-    def decisions(unit):
-        gap = unit == b"" or unit[:1].isspace()
-        line = (b"\xfe" if gap else b" ") * 7 + (b"" if unit == b"\xff" else unit) + (b"\xff" if gap else b" ")
+def _plain_score(text, trained):
+    """log10 probability of a text by recursion over the whole context tree; all texts here are made up."""
+    def decisions(text):
+        line = b"\xff" * 7 + text.encode().lower() + b"\xff"
         for i in range(7, len(line)):
             bits = f"{line[i]:08b}"
             for k in range(8):
                 yield line[i - 7:i], bits[:k], int(bits[k])
 
     counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
-    for unit in trained:
-        for context, node, bit in decisions(unit):
+    for known in trained:
+        for context, node, bit in decisions(known):
             for depth in range(8):
                 counts[context[7 - depth:], node][bit] += 1
                 if depth:
@@ -121,25 +120,33 @@ def _plain_score(units, trained):
         share = math.exp(own(here, node) - math.log(2) - weight(here, node))
         return share * estimate + (1 - share) * chance(context, node, bit, depth + 1)
 
-    return sum(math.log10(chance(*d)) for unit in units for d in decisions(unit))
+    return sum(math.log10(chance(*d)) for d in decisions(text))
 
 
 def test_byte_model_equals_a_plain_recursion(spark):
     texts = ["the cat sat on the mat", "A cat,  the hat\n", "", "über the the", " that"]
     held = ["the hat sat ", "zebra Ünder", None]
     docs = spark.createDataFrame(list(enumerate(texts + held)), "doc_id long, text string")
-    trained = [u for t in texts for u in split_units(t.encode().lower())]
     for buckets in (1, 5):
         found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(texts), buckets=buckets).collect()}
-        expected = [_plain_score(split_units((t or "").encode().lower()), trained) for t in texts + held]
+        expected = [_plain_score(t or "", texts) for t in texts + held]
         assert np.allclose([found[n] for n in range(len(expected))], expected, rtol=1e-7)
 
 
 def test_bytes_after_a_context_have_chances_that_sum_to_one(spark):
     context = int.from_bytes(b"tac eht", "big")
-    grams = [((context << 8 | byte), 5 if byte in (32, 115) else 0) for byte in range(256)]
-    scores = score_grams(spark.createDataFrame(grams, "gram long, n long")).collect()
-    assert len(scores) == 256 and abs(sum(10**r.score for r in scores) - 1) < 1e-9
+    grams = np.array([context << 8 | byte for byte in range(256)], np.uint64)
+    times = np.array([5 if byte in (32, 115) else 0 for byte in range(256)])
+    closing = close_trees(spark.createDataFrame([(pack(grams), pack(times))], "keys binary, n binary"))
+    scores = Subtrees(grams, times).scores(*closing)
+    assert len(scores) == 256 and abs(sum(10**scores) - 1) < 1e-9
+
+
+def test_language_model_reads_the_word_before(spark):
+    docs = spark.createDataFrame(
+        [*((n, text) for n in range(20) for text in ("red cat", "big dog")), (100, "red cat"), (101, "red dog")], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 100).collect() if r.doc_id >= 100}
+    assert found[100].base_score == found[101].base_score and found[100].score > found[101].score + 1
 
 
 def test_language_model_prefers_text_like_its_training(spark):

@@ -236,20 +236,22 @@ def _words_in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number, word rows, word counts and labels of each part; a part's rows follow each other."""
-    held: list[dict] = []
-    for row in (r for batch in batches for r in batch.to_pylist()):
-        if held and held[0]["part"] != row["part"]:
-            yield _joined(held)
-            held = []
-        held.append(row)
-    if held:
-        yield _joined(held)
-
+    """Number, word rows, word counts and labels of each part; a part's rows follow each other.
 
-def _joined(rows: list[dict]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(r["ids"] for r in rows), "<i4").reshape(-1, 2)
-    return (rows[0]["part"], ids, np.array([len(r["ids"]) // 8 for r in rows]), np.array([r["toxic"] for r in rows], np.float32))
+    Word rows are gathered in one growing buffer, so that a part is in memory once.
+    """
+    part, ids, counts, labels = None, bytearray(), [], []
+    for batch in batches:
+        for now, text, toxic in zip(*(batch.column(c) for c in ("part", "ids", "toxic")), strict=True):
+            if counts and now.as_py() != part:
+                yield part, np.frombuffer(ids, "<i4").reshape(-1, 2), np.array(counts), np.array(labels, np.float32)
+                ids, counts, labels = bytearray(), [], []
+            part, words = now.as_py(), text.as_buffer()
+            ids += words
+            counts.append(words.size // 8)
+            labels.append(toxic.as_py())
+    if counts:
+        yield part, np.frombuffer(ids, "<i4").reshape(-1, 2), np.array(counts), np.array(labels, np.float32)
 
 
 def _word_runs(texts: pa.Array, words: int = SCORED_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -298,14 +300,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_part: int = ROWS_P
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = []
+            begin = 0
             for chunk in text_chunks(batch.column("text")):
                 whole, stems, first = word_features(*chunk)
                 both = np.stack([_known(shared_keys.value, h) for h in (whole, stems)], 1).astype("<i4")
-                ids += [both[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("part", "place", "toxic", "lang")), pa.array(ids, pa.binary())],
-                ["part", "place", "toxic", "lang", "ids"])
+                texts = batch.slice(begin, len(first) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(texts.column(c) for c in ("part", "place", "toxic", "lang")),
+                     pa.array([both[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
+                    ["part", "place", "toxic", "lang", "ids"])
+                begin += len(first) - 1
 
     parts = -(-total // rows_per_part)
     dealt = materialize(
@@ -329,6 +333,7 @@ def _mean_of_parts(dealt: DataFrame, shared, seed: tuple[int, int]) -> np.ndarra
             values = _unpacked(*shared.value)
             moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in values.items()}
             _learn_all(values, moments, 0, ids, counts, labels, np.random.default_rng((*seed, part)))
+            del ids     # before the next part is read
             pieces = [p.tobytes() for p in np.array_split(_packed(values), PIECES)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(PIECES, part, np.int32)), pa.array(np.arange(PIECES, dtype=np.int32)), pa.array(pieces, pa.binary())],

@@ -15,8 +15,8 @@ from starhouse.llm.common import materialize, read_table, shuffle_partitions
 from starhouse.llm.frequencies import sums_per_text
 from starhouse.llm.words import LOWER, NOT_SPACE, find_words, hash_spans, text_chunks
 
-COUNTED_BYTES = 1 << 23     # texts that are counted together: the more, the fewer distinct grams a byte
-SCORED_BYTES = 1 << 21
+RUN_BYTES = 3 << 22         # texts that are counted together: the more, the fewer distinct grams a byte
+PART_KEYS = 1 << 21
 MOST_TEXTS = 1 << 16
 DEPTH = 7
 TOP = 2                     # subtrees of contexts that agree in this many bytes are weighed apart
@@ -147,7 +147,7 @@ def bucket_of_trees(buckets: int) -> np.ndarray:
     return ((np.arange(1 << 16, dtype=np.uint64) * U(0x9E3779B97F4A7C15) >> U(32)) % U(buckets)).astype(np.uint16)
 
 
-def count_keys(key: np.ndarray, doc: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def count_keys(key: np.ndarray, doc: np.ndarray, bucket: np.ndarray) -> Iterator[tuple]:
     """Per bucket its distinct keys, ascending, and ``posts``, the number of texts that hold each.
 
     For each of those come the text's number and how often it holds the key. Keys are grouped by their highest
@@ -190,7 +190,9 @@ def byte_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     line[text] = LOWER[data]
     # Eight bytes read as one number, of which the last is the highest.
     gram = np.ndarray(len(line) - DEPTH, "<u8", line, strides=(1,))[own[DEPTH:]]
-    return gram << U(8) | gram >> U(56), np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes + 1)
+    gram <<= U(8)
+    gram |= line[own]
+    return gram, np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes + 1)
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,9 +207,23 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([*found, np.zeros(len(counts), np.uint64)]) >> U(4), np.append(np.repeat(number, counts), number), counts + 1
 
 
+def count_in_parts(key: np.ndarray, doc: np.ndarray, bucket: np.ndarray) -> Iterator[tuple]:
+    """``count_keys`` for some buckets at a time, since it takes much more room than the keys."""
+    own = bucket[key.view(np.uint16)[3::4]]
+    ahead = np.cumsum(np.bincount(own))
+    low = 0
+    while low < len(ahead):
+        before = ahead[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ahead, before + PART_KEYS, "right")))
+        if ahead[min(high, len(ahead)) - 1] > before:
+            part = np.flatnonzero((own >= low) & (own < high))
+            yield from count_keys(key[part], doc[part], bucket)
+        low = high
+
+
 def distinct_keys(key: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per bucket its distinct keys, ascending, and how often each occurs."""
-    key = np.sort(key)
+    """Per bucket its distinct keys, ascending, and how often each occurs. Sorts ``key`` in place."""
+    key.sort()
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
     key, n = key[first], np.diff(first, append=len(key))
     own = bucket[key >> U(48)]
@@ -272,17 +288,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     trees, word_trees = bucket_of_trees(buckets), bucket_of_trees(for_words)
 
-    def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for whole in batches:
             for start in range(0, whole.num_rows, MOST_TEXTS):
                 batch, first = whole.slice(start, MOST_TEXTS), 0
-                for data, offsets in text_chunks(batch.column("text"), size):
+                for data, offsets in text_chunks(batch.column("text"), RUN_BYTES):
                     yield batch.slice(first, len(offsets) - 1), data, offsets
                     first += len(offsets) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Training texts count; keys of the others come with a zero."""
-        for run, data, offsets in runs(batches, COUNTED_BYTES):
+        for run, data, offsets in runs(batches):
             learnt = run.column("training").to_numpy(zero_copy_only=False)
             words, of_word, _ = word_keys(run.column("text"))
             key, doc = byte_keys(data, offsets)
@@ -292,6 +308,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 for bucket, keys, n in found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([bucket], pa.int32()), pa.array([pack(keys)]), pa.array([pack(n * chosen)])], ["bucket", "keys", "n"])
+            del key, doc, found     # before the next run takes as much room
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -308,9 +325,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for run, data, offsets in runs(batches, SCORED_BYTES):
+        for run, data, offsets in runs(batches):
             words, of_word, n_tokens = word_keys(run.column("text"))
-            found = chain(count_keys(*byte_keys(data, offsets), trees),
+            found = chain(count_in_parts(*byte_keys(data, offsets), trees),
                           ((buckets + bucket, *f) for bucket, *f in count_keys(words, of_word, word_trees)))
             values = [run.column("id"), run.column("training"), pa.array(np.diff(offsets)), pa.array(n_tokens)]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]

@@ -16,7 +16,7 @@ from starhouse.llm.frequencies import sums_per_text
 from starhouse.llm.words import LOWER, NOT_SPACE, find_words, hash_spans, text_chunks
 
 RUN_BYTES = 3 << 22         # texts that are counted together: the more, the fewer distinct grams a byte
-PART_KEYS = 1 << 21
+PART_KEYS = 1 << 20
 MOST_TEXTS = 1 << 16
 DEPTH = 7
 TOP = 2                     # subtrees of contexts that agree in this many bytes are weighed apart

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,43 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a form of :func:`materialize` whose tables last until the end of the block.
+
+    For work that ends with a result on the driver; its tables would take disk for nothing later.
+    """
+    made = []
+
+    def write(df: DataFrame, purpose: str) -> DataFrame:
+        made.append(new_output_dir(spark, purpose))
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield write
+    finally:
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Spark actions inside hand rows to Python in Arrow batches of about ``size``.
+
+    Batches are otherwise limited by their rows, so long rows make large ones, and each is in
+    memory several times while it is built, sent and read.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, the unit in which keyed work is dealt out."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

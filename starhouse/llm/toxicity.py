@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import materialize, read_table
+from starhouse.llm.common import passing_tables, read_table, small_batches
 from starhouse.llm.words import LETTERS, find_words, hash_spans, text_chunks
 
 STEM_BYTES = 5
@@ -284,9 +284,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_part: int = ROWS_P
     words and stems in at least three texts, and in three of 4,000, so the model doesn't grow with the tables.
     None if there isn't at least one example of each class. Documents count once per id.
     """
+    with passing_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
+        return _fit(docs, labels, rows_per_part, seed, keep)
+
+
+def _fit(docs: DataFrame, labels: DataFrame, rows_per_part: int, seed: int,
+         keep: Callable[[DataFrame, str], DataFrame]) -> ToxicityModel | None:
+    """:func:`fit_toxicity`, with ``keep`` to write tables that are read several times."""
     spark = docs.sparkSession
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = materialize(
+    rows = keep(
         docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang").join(known, "doc_id").groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"), F.max("lang").alias("lang"))
         .select(F.xxhash64("doc_id", F.lit(3)).alias("place"), "toxic", "text", "lang"), "toxicity-texts")
@@ -312,10 +319,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_part: int = ROWS_P
                 begin += len(first) - 1
 
     parts = -(-total // rows_per_part)
-    dealt = materialize(
+    dealt = keep(
         rows.withColumn("part", F.pmod("place", F.lit(parts)).cast("int"))
         .mapInArrow(look_up, "part int, place long, toxic int, lang string, ids binary")
-        .repartition(parts, "part").sortWithinPartitions("part", "place", "ids"), "toxicity-words")
+        .repartitionById(parts, "part").sortWithinPartitions("part", "place", "ids"), "toxicity-words")
     values = _start(len(keys), np.random.default_rng(seed))
     state, shapes = _packed(values), {k: v.shape for k, v in values.items()}
     for turn in range(EPOCHS):
